@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webtraffic.schema import HIT_COLUMNS
+from webtraffic.session import new_work_dir
 from webtraffic.sources.tables import read_hits
 
 
@@ -24,10 +25,13 @@ def write_quarantine(rows: DataFrame, path: str) -> None:
 
 
 def merge_hits(spark: SparkSession, store_path: str, new_hits: DataFrame) -> DataFrame:
-    """Insert new hits whose request id is not yet stored; return the new rows.
+    """Insert new hits whose request id is not yet stored; return the rows added.
 
     Stored rows are never updated or deleted, so a rerun with the same input
-    adds nothing.  The anti-join reads only the store's ``request_id`` column.
+    adds nothing.  The anti-join reads only the store's ``request_id``
+    column.  The rows to add are first written to a staging table: that fixes
+    them before the store changes (re-evaluating the anti-join afterwards
+    would find them already stored) and cuts the lineage of the append.
     """
     stored_ids = (
         read_hits(spark, store_path, missing_ok=True)
@@ -35,19 +39,47 @@ def merge_hits(spark: SparkSession, store_path: str, new_hits: DataFrame) -> Dat
         .where(F.col("request_id").isNotNull())
     )
     fresh = new_hits.join(stored_ids, "request_id", "left_anti").select(*HIT_COLUMNS)
-    append_hits(fresh, store_path)
-    return fresh
+    staged = new_work_dir(spark, "hit-staging")
+    fresh.write.parquet(staged)
+    added = spark.read.schema(fresh.schema).parquet(staged).select(*HIT_COLUMNS)
+    append_hits(added, store_path)
+    return added
 
 
 def erase_domain(spark: SparkSession, store_path: str, domain: str, out_path: str) -> DataFrame:
-    """Write the store without one domain's rows, rewriting only affected days.
+    """Write the next version of the store without one domain's rows.
 
-    Days that hold a row of the domain are rewritten without them into
-    ``out_path``; the other days are written there unchanged.  Matching is on
-    exact text, and rows with a null domain always stay.  The result is the
-    store as read back from ``out_path``.
+    Stores are copy-on-write: the new version goes to ``out_path`` and the
+    old one is left for its owner to retire, so a failed run never loses
+    data.  Day partitions that hold the domain are rewritten without its
+    rows; the others are carried over unchanged.  Matching is on exact text,
+    and rows with a null domain always stay.  Returns the new version.
     """
     hits = read_hits(spark, store_path)
     keep = F.col("domain").isNull() | (F.col("domain") != F.lit(domain))
     hits.where(keep).write.partitionBy("day").parquet(out_path)
     return read_hits(spark, out_path)
+
+
+def touched_days(fresh: DataFrame) -> DataFrame:
+    """The (domain, day) keys that new hits add rows to."""
+    return fresh.select("domain", "day").distinct()
+
+
+def refresh_daily(store_hits: DataFrame, daily: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The daily table after new hits: touched (domain, day) rows recomputed.
+
+    Only the touched days are read again from the store (the join on ``day``
+    lets Spark prune the store's day partitions); every other row of the
+    daily table is kept as it was.
+    """
+    from webtraffic.operators.reports import daily_visitors
+
+    keys = touched_days(fresh)
+    touched = keys.select(F.col("domain").alias("_t_domain"), F.col("day").alias("_t_day"))
+    match_store = store_hits["domain"].eqNullSafe(touched["_t_domain"]) & (store_hits["day"] == touched["_t_day"])
+    affected = store_hits.join(touched, match_store, "left_semi")
+    recomputed = daily_visitors(affected, ("domain",))
+    match_daily = daily["domain"].eqNullSafe(touched["_t_domain"]) & (daily["day"] == touched["_t_day"])
+    kept = daily.join(touched, match_daily, "left_anti")
+    return kept.unionByName(recomputed)
