@@ -18,12 +18,12 @@ from webtraffic.schema import EXPORT_DAYS, HIT_COLUMNS, REQUEST_COLUMNS
 from webtraffic.session import new_work_dir
 from webtraffic.sources import export, store
 from webtraffic.sources.log_lines import parse_log_lines as split_log_lines
+from webtraffic.sources import tables
 from webtraffic.sources.tables import (
     read_domains,
     read_hits,
     read_log_lines,
     read_marketplaces,
-    read_requests,
     table_path,
 )
 
@@ -35,7 +35,7 @@ def _hits(spark, d):
 
 
 def _requests(spark, d):
-    return read_requests(spark, table_path(d, "requests"))
+    return tables.read_requests(spark, table_path(d, "requests"))
 
 
 def _domains(spark, d):
@@ -58,7 +58,7 @@ def _single_domain(spark, d) -> str:
 # ---------------------------------------------------------------- request log
 
 
-def read_request_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+def read_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The request log in the fixed request schema."""
     return _requests(spark, tables_dir)
 
