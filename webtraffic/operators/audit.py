@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from webtraffic.functions.bots import is_bot
+from webtraffic.functions.bots import with_bot_flag
 
 USER_AGENT_CAP = 500
 
@@ -17,14 +17,15 @@ def bot_flag_audit(hits: DataFrame) -> DataFrame:
     where a split character was dropped): a crawler word past the cap may
     explain a stored ``true`` there.  No row is changed.
     """
-    rule = is_bot(F.col("user_agent"))
+    rule = F.col("rule_is_bot")
     size = F.octet_length(F.col("user_agent"))
-    return hits.where(~rule.eqNullSafe(F.col("is_bot"))).select(
+    checked = with_bot_flag(hits, name="rule_is_bot")
+    return checked.where(~rule.eqNullSafe(F.col("is_bot"))).select(
         "request_id",
         "domain",
         "day",
         "user_agent",
         "is_bot",
-        rule.alias("rule_is_bot"),
+        "rule_is_bot",
         F.coalesce(size.between(USER_AGENT_CAP - 3, USER_AGENT_CAP), F.lit(False)).alias("cut"),
     )

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from webtraffic.functions.bots import is_bot
+from webtraffic.functions.bots import with_bot_flag
 from webtraffic.functions.hashing import PLACEHOLDER_PREFIX, validate_salt, visitor_id
 from webtraffic.functions.text import last_query_param, utf8_prefix
 from webtraffic.functions.timefn import utc_day, utc_hour, whole_second
@@ -112,7 +112,7 @@ def utc_day_and_second(requests: DataFrame) -> DataFrame:
 
 def classify_bots(requests: DataFrame) -> DataFrame:
     """Add ``is_bot`` from the whole user agent."""
-    return requests.withColumn("is_bot", is_bot(F.col("user_agent")))
+    return with_bot_flag(requests)
 
 
 def flag_direct(requests: DataFrame) -> DataFrame:
@@ -174,9 +174,9 @@ def build_hits(
     key = validate_salt(salt)
     df = with_domain_settings(requests.where(F.col("ts").isNotNull()), domains)
     df = df.where(~is_report_view(F.col("request_uri"), F.col(_TOKEN)))
-    df = default_fields(df)
+    df = with_bot_flag(default_fields(df))
     day = utc_day(F.col("ts"))
-    bot = is_bot(F.col("user_agent"))
+    bot = F.col("is_bot")
     df = df.select(
         *carry,
         "request_id",

@@ -38,7 +38,9 @@ def with_parsed_line(lines: DataFrame) -> DataFrame:
     object whose ``ts`` is an integer and whose other known fields are absent,
     null or of their type.  Unknown fields and key order do not matter.
     """
-    v = F.try_parse_json(F.col("line"))
+    # Parse once into a column of its own; the checks below all read it.
+    lines = lines.withColumn("_v", F.try_parse_json(F.col("line")))
+    v = F.col("_v")
     is_object = F.try_variant_get(v, "$", "map<string,variant>").isNotNull()
     ts_secs = F.try_variant_get(v, "$.ts", "long")
     valid = (
@@ -49,8 +51,7 @@ def with_parsed_line(lines: DataFrame) -> DataFrame:
     )
     for name in _TEXT_FIELDS:
         valid = valid & _absent_null_or(v, name, "STRING")
-    parsed = lines.withColumn("_v", v).withColumn("_valid", F.coalesce(valid, F.lit(False)))
-    v = F.col("_v")
+    parsed = lines.withColumn("_valid", F.coalesce(valid, F.lit(False)))
     return parsed.select(
         "line_id",
         "collector",
