@@ -29,3 +29,109 @@ def bot_flag_audit(hits: DataFrame) -> DataFrame:
         "rule_is_bot",
         F.coalesce(size.between(USER_AGENT_CAP - 3, USER_AGENT_CAP), F.lit(False)).alias("cut"),
     )
+
+
+# Chi-square critical value for 23 degrees of freedom at the 5% level: a
+# 24-hour histogram whose statistic stays below it is indistinguishable from
+# a uniform spread of requests over the day.
+CHI_SQUARE_23_AT_5_PERCENT = 35.172
+MIN_HITS_FOR_FLATNESS = 48
+
+
+def histogram_flatness(hits: DataFrame, by=("domain",)) -> DataFrame:
+    """Judge per group whether the human hour-of-day histogram is flat.
+
+    People cluster around waking hours, while crawlers that pass the bot
+    filter spread evenly over the day.  ``chi_square`` compares the 24 hourly
+    counts with a uniform spread; ``flat`` is true when uniformity cannot be
+    rejected at the 5% level, and null with fewer than 48 human hits (two per
+    hour on average), where no judgment is sound.  ``entropy_ratio`` (1.0 for
+    a perfectly even day) and ``peak_hour_share`` describe the shape.
+    """
+    from webtraffic.operators.reports import _hour_counters
+
+    counts = _hour_counters(hits, by)
+    total = F.aggregate("_hours", F.lit(0).cast("long"), lambda acc, x: acc + x)
+    expected = total / F.lit(24.0)
+    chi = F.aggregate(
+        F.transform("_hours", lambda x: (x - expected) * (x - expected) / expected),
+        F.lit(0.0),
+        lambda acc, x: acc + x,
+    )
+    entropy = F.aggregate(
+        F.transform("_hours", lambda x: F.when(x > 0, -(x / total) * F.log(x / total)).otherwise(0.0)),
+        F.lit(0.0),
+        lambda acc, x: acc + x,
+    )
+    enough = total >= MIN_HITS_FOR_FLATNESS
+    return counts.select(
+        *by,
+        total.alias("human_hits"),
+        F.size(F.filter("_hours", lambda x: x > 0)).alias("active_hours"),
+        F.when(total > 0, F.array_max("_hours") / total).alias("peak_hour_share"),
+        F.when(total > 0, entropy / F.log(F.lit(24.0))).alias("entropy_ratio"),
+        F.when(total > 0, chi).alias("chi_square"),
+        F.when(enough, chi < F.lit(CHI_SQUARE_23_AT_5_PERCENT)).alias("flat"),
+    )
+
+
+# Paths that vulnerability scanners and crawlers request and people do not
+# type: crawler control files and well-known probe targets.
+PROBE_PATHS = [
+    "/robots.txt", "/sitemap.xml", "/.env", "/.git/config", "/wp-login.php",
+    "/xmlrpc.php", "/wp-admin/", "/admin", "/phpinfo.php", "/.well-known/security.txt",
+]
+MANY_DOMAINS = 3
+AROUND_THE_CLOCK_HOURS = 12
+BURST_PER_MINUTE = 20
+
+
+def impersonating_crawlers(hits: DataFrame) -> DataFrame:
+    """Visitor-days with a browser user agent that behave like a crawler.
+
+    Only hits that passed the bot rule are examined.  A visitor value is one
+    address on one day, the same on every domain, so it can be followed
+    across the portfolio for that day.  Reasons:
+
+    * ``many_domains``: it reached at least three domains; people rarely
+      type several parked names in a day.
+    * ``around_the_clock``: it was active in at least twelve UTC hours.
+    * ``probe_paths``: it asked for crawler control files or probe targets.
+    * ``burst``: at least twenty requests within one minute.
+
+    Output: one row per flagged visitor-day with its features and reasons.
+    All counts are exact; partial aggregation keeps a very busy address to
+    one row per task before any shuffle.
+    """
+    from webtraffic.functions.timefn import epoch_seconds, utc_hour
+
+    human = hits.where(~F.col("is_bot")).select(
+        "visitor",
+        "day",
+        "domain",
+        "path",
+        utc_hour(F.col("ts")).alias("hour"),
+        (epoch_seconds(F.col("ts")) - F.pmod(epoch_seconds(F.col("ts")), F.lit(60))).alias("minute"),
+    )
+    per_minute = human.groupBy("visitor", "day", "minute").agg(F.count(F.lit(1)).alias("_n"))
+    bursts = per_minute.groupBy("visitor", "day").agg(F.max("_n").alias("peak_minute_hits"))
+    features = human.groupBy("visitor", "day").agg(
+        F.count(F.lit(1)).alias("hits"),
+        F.count_distinct("domain").alias("domains"),
+        F.count_distinct("path").alias("paths"),
+        F.count_distinct("hour").alias("active_hours"),
+        F.count_if(F.col("path").isin(PROBE_PATHS)).alias("probe_hits"),
+    )
+    joined = features.join(bursts, ["visitor", "day"])
+    reasons = F.array_compact(
+        F.array(
+            F.when(F.col("domains") >= MANY_DOMAINS, F.lit("many_domains")),
+            F.when(F.col("active_hours") >= AROUND_THE_CLOCK_HOURS, F.lit("around_the_clock")),
+            F.when(F.col("probe_hits") > 0, F.lit("probe_paths")),
+            F.when(F.col("peak_minute_hits") >= BURST_PER_MINUTE, F.lit("burst")),
+        )
+    )
+    flagged = joined.withColumn("reasons", reasons).where(F.size("reasons") > 0)
+    return flagged.select(
+        "visitor", "day", "hits", "domains", "paths", "active_hours", "probe_hits", "peak_minute_hits", "reasons"
+    )

@@ -156,10 +156,14 @@ def split_invalid_requests(requests: DataFrame) -> DataFrame:
 def dedupe_requests(requests: DataFrame) -> DataFrame:
     """Keep one row per request id; repeated log lines are identical copies.
 
-    The shuffle is on the request id, which is unique per request, so no key
-    is hot; partial aggregation drops copies within a task first.
+    Because a repeated line is an exact copy, dropping repeated whole rows
+    keeps one row per request id and never merges two ids.  Grouping on the
+    whole row plans as a hash aggregation with map-side combining, where
+    ``dropDuplicates(["request_id"])`` would need ``first()`` over text
+    columns and fall back to sorting the entire log.  No key is hot: each
+    request id is one request.
     """
-    return requests.dropDuplicates(["request_id"])
+    return requests.distinct()
 
 
 def build_hits(

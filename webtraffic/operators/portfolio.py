@@ -87,3 +87,35 @@ def non_marketplace_referrers(hits: DataFrame, marketplaces: DataFrame, by=("dom
     matched = candidates.join(listed, F.col("_suffix") == F.col("_listed"), "left")
     flagged = matched.groupBy(*by, "value", "hits").agg(F.max(F.col("_listed").isNotNull()).alias("_market"))
     return flagged.where(~F.col("_market")).select(*by, "value", "hits")
+
+
+MEASURE_DAYS = 30
+HISTORY_RATE = 10.0
+
+
+def traffic_band(hits: DataFrame, as_of=None, by=("domain",)) -> DataFrame:
+    """Each domain's interpretation band, read from its direct hits per week.
+
+    * ``measuring``: fewer than 30 days measured; a shorter span is noise.
+    * ``no_type_ins``: a rate of 0.0; price it as a bare keyword or let it go.
+    * ``residual_awareness``: above 0 and below 10 per week.
+    * ``history``: 10 or more per week and human requests for paths other
+      than the root; research what the domain used to host.
+    * ``type_ins_without_deep_paths``: 10 or more per week, root only.
+    """
+    deep = ~F.col("is_bot") & (F.col("path") != "/")
+    per = hits.groupBy(*by).agg(
+        F.count_if(F.col("is_direct")).alias("direct"),
+        F.min("day").alias("first_day"),
+        F.count_if(deep).alias("deep_hits"),
+    )
+    days = days_measured(F.col("first_day"), as_of)
+    rate = rate_per_week(F.col("direct"), days)
+    band = (
+        F.when(days < MEASURE_DAYS, "measuring")
+        .when(rate == 0.0, "no_type_ins")
+        .when(rate < HISTORY_RATE, "residual_awareness")
+        .when(F.col("deep_hits") > 0, "history")
+        .otherwise("type_ins_without_deep_paths")
+    )
+    return per.select(*by, days.alias("days"), rate.alias("direct_per_week"), "deep_hits", band.alias("band"))

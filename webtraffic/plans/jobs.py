@@ -353,3 +353,18 @@ def approx_daily_uniques_by_domain(spark: SparkSession, tables_dir: str) -> Data
 def approx_top_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Paths holding at least 1% of a domain's human hits."""
     return approx.heavy_paths(_hits(spark, tables_dir), 0.01, BY_DOMAIN)
+
+
+def histogram_flatness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each domain's human hour-of-day histogram is flat."""
+    return audit.histogram_flatness(_hits(spark, tables_dir), BY_DOMAIN)
+
+
+def traffic_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each domain's interpretation band after its measurement span."""
+    return portfolio.traffic_band(_hits(spark, tables_dir), settings.as_of(spark), BY_DOMAIN)
+
+
+def impersonating_crawlers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visitor-days with a browser agent that behave like crawlers."""
+    return audit.impersonating_crawlers(_hits(spark, tables_dir))
