@@ -31,10 +31,21 @@ def read_fixed(spark: SparkSession, path: str, schema: T.StructType, format: str
 
     Parquet and JSON lines take the schema directly, so absent columns read as
     null.  CSV is read with a header and every field as text, then cast by
-    column name, so a file without an optional column still lines up.
+    column name, so a file without an optional column still lines up.  In
+    CSV an empty field is null and a quoted empty field is an empty string.
     """
     if format == "csv":
-        raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+        # An unquoted empty field is null and a quoted one ("") is an empty
+        # string, as Spark writes them; the null marker must not be "", or
+        # both would read as null.
+        raw = (
+            spark.read.option("header", True)
+            .option("inferSchema", False)
+            .option("nullValue", "\u0000")
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .csv(path)
+        )
         return _conform(raw, schema)
     if format == "json":
         return _conform(spark.read.schema(schema).json(path), schema)
