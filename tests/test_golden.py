@@ -112,3 +112,10 @@ def test_empty_store(spark, hits):
         0, 0, 0, 0, None, 1, 0.0,
     )
     assert [r.hits for r in reports.hour_histogram(empty).collect()] == [0] * 24
+
+
+def test_fill_hours_zero_fills_sparse_counts(spark):
+    sparse = spark.createDataFrame([("a", 3, 5), ("a", 23, 1), ("b", 0, 2)], "domain string, hour int, hits long")
+    filled = {(r.domain, r.hour): r.hits for r in reports.fill_hours(sparse, ("domain",)).collect()}
+    assert len(filled) == 48
+    assert (filled[("a", 3)], filled[("a", 23)], filled[("a", 4)], filled[("b", 0)], filled[("b", 1)]) == (5, 1, 0, 2, 0)

@@ -1,8 +1,13 @@
 """Approximate reports for very large portfolios.
 
-Distinct visitor counts use HyperLogLog++ (``approx_count_distinct``) with a
-relative standard deviation of 1%, so the stated 5% bound is five standard
-errors; small counts are counted almost exactly by its linear-counting range.
+Distinct visitor counts use DataSketches HLL sketches (``hll_sketch_agg``)
+with 2^14 buckets: a relative standard error under 1%, so the stated 5% bound
+is more than five standard errors.  Unlike ``approx_count_distinct``, whose
+buffer is a fixed register array of about 13 KB per group, a sketch starts as
+a short list of hashed values and only grows to its cap for large groups, so
+the many small (domain, day) groups of a parked portfolio stay cheap to
+shuffle, and small counts come out practically exact.  Sketches also merge,
+so daily sketches roll up to any span without rescanning hits.
 """
 
 from __future__ import annotations
@@ -13,7 +18,11 @@ from pyspark.sql import functions as F
 from webtraffic.operators.reports import human_hits
 from webtraffic.session import bounded_broadcast
 
-RSD = 0.01
+LG_BUCKETS = 14
+
+
+def _distinct_estimate(c) -> "F.Column":
+    return F.hll_sketch_estimate(F.hll_sketch_agg(c, LG_BUCKETS))
 
 
 def approx_humans(hits: DataFrame, by=("domain",)) -> DataFrame:
@@ -21,15 +30,15 @@ def approx_humans(hits: DataFrame, by=("domain",)) -> DataFrame:
     return hits.groupBy(*by).agg(
         F.count(F.lit(1)).alias("hits"),
         F.count_if(F.col("is_bot")).alias("bots"),
-        F.approx_count_distinct(F.when(~F.col("is_bot"), F.col("visitor")), RSD).alias("humans"),
+        _distinct_estimate(F.when(~F.col("is_bot"), F.col("visitor"))).alias("humans"),
     )
 
 
 def approx_daily_uniques(hits: DataFrame, by=("domain",)) -> DataFrame:
     """Per group and day: estimated direct and human uniques, exact bot hits."""
     return hits.groupBy(*by, "day").agg(
-        F.approx_count_distinct(F.when(F.col("is_direct"), F.col("visitor")), RSD).alias("direct_uniques"),
-        F.approx_count_distinct(F.when(~F.col("is_bot"), F.col("visitor")), RSD).alias("uniques"),
+        _distinct_estimate(F.when(F.col("is_direct"), F.col("visitor"))).alias("direct_uniques"),
+        _distinct_estimate(F.when(~F.col("is_bot"), F.col("visitor"))).alias("uniques"),
         F.count_if(F.col("is_bot")).alias("bot_hits"),
     )
 

@@ -115,6 +115,24 @@ def hour_histogram(hits: DataFrame, by: By = ()) -> DataFrame:
     )
 
 
+def fill_hours(counts: DataFrame, by: By = (), hour: str = "hour", value: str = "hits") -> DataFrame:
+    """Expand sparse per-hour counts to all 24 hours, zero where absent.
+
+    ``counts`` holds at most one row per group and hour, so each group
+    gathers at most 24 entries; the hours are then generated per group, with
+    no join against an hour table.
+    """
+    per_group = counts.groupBy(*by).agg(
+        F.map_from_entries(F.collect_list(F.struct(F.col(hour).cast("long"), F.col(value)))).alias("_m")
+    )
+    hours = per_group.select(*by, "_m", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("_h"))
+    return hours.select(
+        *by,
+        F.col("_h").cast("long").alias(hour),
+        F.coalesce(F.element_at("_m", F.col("_h").cast("long")), F.lit(0)).cast("long").alias(value),
+    )
+
+
 def hourly_share_of_peak(hits: DataFrame, by: By = ("domain",)) -> DataFrame:
     """The hour histogram with each hour as a percentage of the busiest one."""
     counters = _hour_counters(hits, by).withColumn(

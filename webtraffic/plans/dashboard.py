@@ -15,6 +15,17 @@ from webtraffic.operators.reports import (
 )
 
 
+def traffic_report(hits: DataFrame, as_of=None, days: int = 90, top: int = 25, by=("domain",)) -> dict[str, DataFrame]:
+    """The dashboard's five sections as named DataFrames over one ``hits`` frame."""
+    return {
+        "totals": totals(hits, as_of, by),
+        "daily": daily_share_of_peak(hits, days, by),
+        "referers": top_referers(hits, top, by),
+        "paths": top_paths(hits, top, by),
+        "hours": hourly_share_of_peak(hits, by),
+    }
+
+
 def _melt(df: DataFrame, section: str, item, metrics: list[str]) -> DataFrame:
     wide = df.select(
         F.lit(section).alias("section"),
@@ -32,23 +43,23 @@ def dashboard_report(hits: DataFrame, as_of=None, days: int = 90, top: int = 25)
     day), referers and paths (``top`` each) and hours.  All five read the same
     ``hits`` frame, so they describe one snapshot of the store.
     """
-    by = ("domain",)
+    report = traffic_report(hits, as_of, days, top)
     sections = [
         _melt(
-            totals(hits, as_of, by),
+            report["totals"],
             "totals",
             F.lit(None).cast("string"),
             ["hits", "bots", "direct", "humans", "days", "direct_per_week"],
         ),
         _melt(
-            daily_share_of_peak(hits, days, by),
+            report["daily"],
             "daily",
             F.date_format("day", "yyyy-MM-dd"),
             ["direct_uniques", "uniques", "bot_hits", "direct_pct", "uniques_pct"],
         ),
-        _melt(top_referers(hits, top, by), "referers", F.col("value"), ["hits"]),
-        _melt(top_paths(hits, top, by), "paths", F.col("value"), ["hits"]),
-        _melt(hourly_share_of_peak(hits, by), "hours", F.col("hour").cast("string"), ["hits", "hits_pct"]),
+        _melt(report["referers"], "referers", F.col("value"), ["hits"]),
+        _melt(report["paths"], "paths", F.col("value"), ["hits"]),
+        _melt(report["hours"], "hours", F.col("hour").cast("string"), ["hits", "hits_pct"]),
     ]
     out = sections[0]
     for s in sections[1:]:

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from webtraffic.functions.timefn import utc_hour
+from webtraffic.operators.reports import fill_hours
 from webtraffic.operators.ingest import build_hits
 from webtraffic.schema import HIT_COLUMNS, REQUESTS
 
@@ -166,16 +167,7 @@ def start_hour_histogram_stream(
 
 def hour_histogram_from_changelog(spark: SparkSession, path: str) -> DataFrame:
     """The 24-hour histogram of every domain seen so far, zero-filled."""
-    latest = latest_versions(spark, path, ["domain", "hour"], ["hits"])
-    per_domain = latest.groupBy("domain").agg(
-        F.map_from_entries(F.collect_list(F.struct("hour", "hits"))).alias("_m")
-    )
-    hours = per_domain.select("domain", "_m", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
-    return hours.select(
-        "domain",
-        F.col("hour").cast("long").alias("hour"),
-        F.coalesce(F.element_at("_m", F.col("hour").cast("long")), F.lit(0)).cast("long").alias("hits"),
-    )
+    return fill_hours(latest_versions(spark, path, ["domain", "hour"], ["hits"]), ("domain",))
 
 
 def start_top_paths_stream(
