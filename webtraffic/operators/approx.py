@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from webtraffic.operators.reports import human_hits
-from webtraffic.session import bounded_broadcast
+from webtraffic.operators.joins import lookup_join
 
 LG_BUCKETS = 14
 
@@ -43,20 +43,16 @@ def approx_daily_uniques(hits: DataFrame, by=("domain",)) -> DataFrame:
     )
 
 
-def heavy_paths(hits: DataFrame, share: float = 0.01, by=("domain",)) -> DataFrame:
+def heavy_paths(hits: DataFrame, share: float = 0.01, by: str = "domain") -> DataFrame:
     """Paths holding at least ``share`` of a group's human hits, with their counts.
 
     Counts are exact (partial aggregation per task, then one shuffle), which
-    meets any error bound; the per-group totals are one row per group and are
-    broadcast only after a size check.
+    meets any error bound.  The per-group totals, one row per group, are
+    joined back with a lookup join that broadcasts them when few and salts
+    hot groups otherwise; a null group is a group of its own.
     """
-    if not by:
-        raise ValueError("heavy_paths needs at least one grouping column")
     human = human_hits(hits)
-    counts = human.groupBy(*by, F.col("path").alias("value")).agg(F.count(F.lit(1)).alias("hits"))
-    sizes = human.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
-    sizes = sizes.select(*[F.col(k).alias(f"_size_{k}") for k in by], "_n")
-    # Null-safe keys: a null domain is a group of its own.
-    cond = [counts[k].eqNullSafe(F.col(f"_size_{k}")) for k in by]
-    joined = counts.join(bounded_broadcast(sizes), cond, "inner")
-    return joined.where(F.col("hits") >= F.col("_n") * F.lit(share)).select(*by, "value", "hits")
+    counts = human.groupBy(by, F.col("path").alias("value")).agg(F.count(F.lit(1)).alias("hits"))
+    sizes = human.groupBy(F.col(by).alias("_size_key")).agg(F.count(F.lit(1)).alias("_n"))
+    joined = lookup_join(counts, sizes, by, "_size_key", "inner", null_safe=True)
+    return joined.where(F.col("hits") >= F.col("_n") * F.lit(share)).select(by, "value", "hits")

@@ -15,7 +15,8 @@ from webtraffic.functions.hashing import PLACEHOLDER_PREFIX, validate_salt, visi
 from webtraffic.functions.text import last_query_param, utf8_prefix
 from webtraffic.functions.timefn import utc_day, utc_hour, whole_second
 from webtraffic.schema import BYTE_CAPS, HEADER_DEFAULTS, HIT_COLUMNS, REQUEST_COLUMNS
-from webtraffic.session import bounded_broadcast
+from webtraffic.operators.joins import lookup_join
+from webtraffic.session import BROADCAST_MAX_ROWS
 
 REPORT_PARAM = "stats"
 _TOKEN = "_stats_token"
@@ -34,11 +35,14 @@ def validate_domain_config(domains: DataFrame) -> DataFrame:
     )
 
 
-def with_domain_settings(requests: DataFrame, domains: DataFrame) -> DataFrame:
+def with_domain_settings(
+    requests: DataFrame, domains: DataFrame, max_broadcast_rows: int = BROADCAST_MAX_ROWS
+) -> DataFrame:
     """Attach each request's report token and proxy trust from the portfolio.
 
     Matching is on exact domain text; an unknown domain gets no token and an
-    untrusted proxy.  Idempotent: already attached settings are kept.
+    untrusted proxy.  Idempotent: already attached settings are kept.  The
+    portfolio is broadcast when small, else joined with hot domains salted.
     """
     if _TOKEN in requests.columns:
         return requests
@@ -47,9 +51,7 @@ def with_domain_settings(requests: DataFrame, domains: DataFrame) -> DataFrame:
         F.when(token_ok(F.col("stats_token")), F.col("stats_token")).alias(_TOKEN),
         F.coalesce(F.col("behind_proxy"), F.lit(False)).alias(_TRUSTED),
     )
-    joined = requests.join(
-        bounded_broadcast(settings), requests["domain"] == F.col("_settings_domain"), "left"
-    )
+    joined = lookup_join(requests, settings, "domain", "_settings_domain", "left", max_broadcast_rows)
     return joined.drop("_settings_domain").withColumn(_TRUSTED, F.coalesce(F.col(_TRUSTED), F.lit(False)))
 
 
