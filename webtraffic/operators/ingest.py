@@ -16,7 +16,7 @@ from webtraffic.functions.text import last_query_param, utf8_prefix
 from webtraffic.functions.timefn import utc_day, utc_hour, whole_second
 from webtraffic.schema import BYTE_CAPS, HEADER_DEFAULTS, HIT_COLUMNS, REQUEST_COLUMNS
 from webtraffic.operators.joins import lookup_join
-from webtraffic.session import BROADCAST_MAX_ROWS
+from webtraffic.session import BROADCAST_MAX_ROWS, spread_small_input
 
 REPORT_PARAM = "stats"
 _TOKEN = "_stats_token"
@@ -178,7 +178,8 @@ def build_hits(
     Columns named in ``carry`` (such as a source line id) come first.
     """
     key = validate_salt(salt)
-    df = with_domain_settings(requests.where(F.col("ts").isNotNull()), domains)
+    recordable = spread_small_input(requests.where(F.col("ts").isNotNull()))
+    df = with_domain_settings(recordable, domains)
     df = df.where(~is_report_view(F.col("request_uri"), F.col(_TOKEN)))
     df = with_bot_flag(default_fields(df))
     day = utc_day(F.col("ts"))

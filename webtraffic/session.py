@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A lookup table is broadcast only when it has at most this many rows.  Above
@@ -42,3 +42,29 @@ def work_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A folder under the work root that no earlier run has used."""
     return f"{work_root(spark)}/webtraffic/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread an input with fewer partitions than cores before heavy per-row work.
+
+    A large input arrives as many file splits and is left alone.  A small
+    one (a single Parquet row group, say) would otherwise run hashing,
+    parsing and classification in one task while the other cores idle.
+    Streaming inputs are left alone.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
+def with_shared_value(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add ``value`` as column ``name``, computed exactly once per row.
+
+    When a later filter tests a derived column, the optimizer moves the test
+    below the projection and substitutes every use by its expression, so an
+    expensive value (parsed JSON, a lower-cased agent) would be recomputed
+    for each use.  A value produced by a generator is a column of its own
+    that filters cannot be moved under, so it is computed once.
+    """
+    return df.select("*", F.explode(F.array(value)).alias(name))
