@@ -142,3 +142,19 @@ def test_export_writes_one_file_per_domain_including_null(spark, tmp_path):
     assert len(files) == 2
     back = read_daily_csv(spark, str(path))
     assert back.where(F.col("domain").isNull()).count() == 4
+
+
+def test_broken_json_request_lines_are_quarantined_with_their_text(spark, tmp_path):
+    path = tmp_path / "log.json"
+    # Made-up log lines: one good, one cut short, one plain text.
+    path.write_text(
+        '{"request_id": 1, "ts": "2025-03-01T00:00:00Z", "received_at": "2025-03-01T00:00:01Z", "domain": "a.example"}\n'
+        '{"request_id": 2, "ts": "2025-03-01T00:00:00Z", "dom\n'
+        "not json at all\n"
+    )
+    requests = read_requests(spark, str(path), "json", keep_corrupt=True)
+    good, bad = ingest.split_invalid(requests)
+    assert [r.request_id for r in good.collect()] == [1]
+    assert sorted(r._corrupt_record for r in bad.collect()) == sorted(
+        ['{"request_id": 2, "ts": "2025-03-01T00:00:00Z", "dom', "not json at all"]
+    )

@@ -146,8 +146,15 @@ def truncate_fields(requests: DataFrame) -> DataFrame:
 
 
 def split_invalid(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Rows that can be recorded and rows that cannot (no event time)."""
-    return requests.where(F.col("ts").isNotNull()), requests.where(F.col("ts").isNull())
+    """Rows that can be recorded and rows that cannot.
+
+    A row cannot be recorded without an event time, or when its source line
+    did not parse (a ``_corrupt_record`` column holds its text).
+    """
+    bad = F.col("ts").isNull()
+    if "_corrupt_record" in requests.columns:
+        bad = bad | F.col("_corrupt_record").isNotNull()
+    return requests.where(~bad), requests.where(bad)
 
 
 def split_invalid_requests(requests: DataFrame) -> DataFrame:

@@ -53,7 +53,8 @@ def lookup_join(
 
     if small.count() <= max_broadcast_rows:
         return big.join(F.broadcast(small), same(big[big_key], small[small_key]), how)
-    hot = hot_keys(big, big_key)
+    # A stream is joined per micro-batch, whose size bounds any hot key.
+    hot = [] if big.isStreaming else hot_keys(big, big_key)
     if not hot:
         return big.join(small, same(big[big_key], small[small_key]), how)
     is_hot_big: Column = F.col(big_key).isin(hot)

@@ -54,8 +54,27 @@ def read_fixed(spark: SparkSession, path: str, schema: T.StructType, format: str
     raise ValueError(f"unsupported format: {format}")
 
 
-def read_requests(spark: SparkSession, path: str, format: str = "parquet") -> DataFrame:
-    """A request log as Parquet, JSON lines or CSV, in the fixed request schema."""
+CORRUPT_RECORD = "_corrupt_record"
+
+
+def read_requests(
+    spark: SparkSession, path: str, format: str = "parquet", keep_corrupt: bool = False
+) -> DataFrame:
+    """A request log as Parquet, JSON lines or CSV, in the fixed request schema.
+
+    With ``keep_corrupt`` (JSON lines only) a line that does not parse keeps
+    its raw text in ``_corrupt_record``, so the quarantine can hold it;
+    its other fields are null.
+    """
+    if keep_corrupt and format == "json":
+        schema = T.StructType(REQUESTS.fields + [T.StructField(CORRUPT_RECORD, T.StringType())])
+        raw = (
+            spark.read.schema(schema)
+            .option("mode", "PERMISSIVE")
+            .option("columnNameOfCorruptRecord", CORRUPT_RECORD)
+            .json(path)
+        )
+        return _conform(raw, schema)
     return read_fixed(spark, path, REQUESTS, format)
 
 
