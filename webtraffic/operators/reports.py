@@ -154,19 +154,19 @@ def recent_days(daily: DataFrame, limit: int | None = 90, by: By = ("domain",))
     months.  Per group this is a window limit, which Spark applies partially
     before its shuffle; a group holds at most one row per calendar day.
     """
+    return _newest_days(daily, limit, by).orderBy(*by, F.desc("day"))
+
+
+def _newest_days(daily: DataFrame, limit: int | None, by: By) -> DataFrame:
+    """The newest ``limit`` days per group, in no particular order."""
     if limit is not None and limit < 1:
         raise ValueError("limit must be positive")
     if limit is None:
-        return daily.orderBy(*by, F.desc("day"))
+        return daily
     if not by:
         return daily.orderBy(F.desc("day")).limit(limit)
     w = Window.partitionBy(*by).orderBy(F.desc("day"))
-    return (
-        daily.withColumn("_rn", F.row_number().over(w))
-        .where(F.col("_rn") <= limit)
-        .drop("_rn")
-        .orderBy(*by, F.desc("day"))
-    )
+    return daily.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= limit).drop("_rn")
 
 
 def _peak_uniques(by: By) -> Column:
@@ -178,7 +178,7 @@ def daily_share_of_peak(hits: DataFrame, limit: int = 90, by: By = ("domain",))
 
     The peak is taken over the returned days only.
     """
-    recent = recent_days(daily_visitors(hits, by), limit, by)
+    recent = _newest_days(daily_visitors(hits, by), limit, by)
     peak = _peak_uniques(by)
     return recent.select(
         *by,
@@ -188,7 +188,7 @@ def daily_share_of_peak(hits: DataFrame, limit: int = 90, by: By = ("domain",))
         "bot_hits",
         percent_of_peak(F.col("direct_uniques"), peak).alias("direct_pct"),
         percent_of_peak(F.col("uniques"), peak).alias("uniques_pct"),
-    )
+    ).orderBy(*by, F.desc("day"))
 
 
 def direct_referred_split(
@@ -198,7 +198,7 @@ def direct_referred_split(
 
     A visitor who arrived both ways on a day counts as direct.
     """
-    recent = recent_days(daily_visitors(hits, by), limit, by)
+    recent = _newest_days(daily_visitors(hits, by), limit, by)
     peak = _peak_uniques(by)
     referred = F.col("uniques") - F.col("direct_uniques")
     return recent.select(
@@ -209,7 +209,7 @@ def direct_referred_split(
         referred.alias("referred_uniques"),
         bar_units(F.col("direct_uniques"), peak, width).alias("direct_units"),
         bar_units(referred, peak, width).alias("referred_units"),
-    )
+    ).orderBy(*by, F.desc("day"))
 
 
 def top_values(
@@ -259,7 +259,7 @@ def deep_paths(hits: DataFrame, limit: int | None = 25, by: By = ("domain",)) ->
 
 def daily_export(hits: DataFrame, by: By = ("domain",), days: int = 3650) -> DataFrame:
     """Rows of the sales-listing export: newest ``days`` days, oldest first."""
-    recent = recent_days(daily_visitors(hits, by), days, by)
+    recent = _newest_days(daily_visitors(hits, by), days, by)
     return recent.select(
         *by,
         "day",
@@ -277,3 +277,33 @@ def weekly_direct_visitors(hits: DataFrame, by: By = ("domain",)) -> DataFrame:
         F.sum("uniques").cast("long").alias("visitors"),
         F.count(F.lit(1)).alias("days_with_data"),
     )
+
+
+def top_referer_hosts(hits: DataFrame, limit: int | None = 25, by: By = ("domain",)) -> DataFrame:
+    """Most frequent referrer hosts among human hits, per group.
+
+    Rows are counted per exact referrer first, so the host is taken once per
+    distinct referrer; a referrer without '://' has no host and counts under
+    a null host.  Ties are broken by ascending host.
+    """
+    from webtraffic.functions.text import referer_host
+
+    per_referer = (
+        human_hits(hits)
+        .where(F.col("referer") != "")
+        .groupBy(*by, "referer")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    per_host = per_referer.groupBy(*by, referer_host(F.col("referer")).alias("host")).agg(
+        F.sum("_n").cast("long").alias("hits"),
+        F.count(F.lit(1)).alias("referers"),
+    )
+    order = [F.desc("hits"), F.asc_nulls_first("host")]
+    if not by:
+        ranked = per_host.orderBy(*order)
+        return ranked.limit(limit) if limit is not None else ranked
+    w = Window.partitionBy(*by).orderBy(*order)
+    ranked = per_host.withColumn("_rn", F.row_number().over(w))
+    if limit is not None:
+        ranked = ranked.where(F.col("_rn") <= limit)
+    return ranked.drop("_rn")

@@ -368,3 +368,8 @@ def traffic_band(spark: SparkSession, tables_dir: str) -> DataFrame:
 def impersonating_crawlers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Visitor-days with a browser agent that behave like crawlers."""
     return audit.impersonating_crawlers(_hits(spark, tables_dir))
+
+
+def top_referer_hosts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 25 most frequent referrer hosts among human hits of every domain."""
+    return reports.top_referer_hosts(_hits(spark, tables_dir), 25, BY_DOMAIN)
