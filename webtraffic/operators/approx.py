@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from webtraffic.operators.reports import human_hits
-from webtraffic.operators.joins import lookup_join
 
 LG_BUCKETS = 14
 
@@ -48,11 +47,12 @@ def heavy_paths(hits: DataFrame, share: float = 0.01, by: str = "domain") -> Dat
 
     Counts are exact (partial aggregation per task, then one shuffle), which
     meets any error bound.  The per-group totals, one row per group, are
-    joined back with a lookup join that broadcasts them when few and salts
-    hot groups otherwise; a null group is a group of its own.
+    computed in the same job, so their size is known only at run time:
+    adaptive execution broadcasts them when small and splits a hot group's
+    partition otherwise.  A null group is a group of its own.
     """
     human = human_hits(hits)
     counts = human.groupBy(by, F.col("path").alias("value")).agg(F.count(F.lit(1)).alias("hits"))
     sizes = human.groupBy(F.col(by).alias("_size_key")).agg(F.count(F.lit(1)).alias("_n"))
-    joined = lookup_join(counts, sizes, by, "_size_key", "inner", null_safe=True)
+    joined = counts.join(sizes, counts[by].eqNullSafe(sizes["_size_key"]), "inner")
     return joined.where(F.col("hits") >= F.col("_n") * F.lit(share)).select(by, "value", "hits")

@@ -173,14 +173,17 @@ def _peak_uniques(by: By) -> Column:
     return F.greatest(F.lit(1), F.max("uniques").over(Window.partitionBy(*by)))
 
 
-def daily_share_of_peak(hits: DataFrame, limit: int = 90, by: By = ("domain",)) -> DataFrame:
+def daily_share_of_peak(
+    hits: DataFrame, limit: int = 90, by: By = ("domain",), ordered: bool = True
+) -> DataFrame:
     """Recent days with direct and total uniques as a percentage of the peak day.
 
-    The peak is taken over the returned days only.
+    The peak is taken over the returned days only.  Rows come newest first
+    per group unless ``ordered`` is false (for callers that reshape them).
     """
     recent = _newest_days(daily_visitors(hits, by), limit, by)
     peak = _peak_uniques(by)
-    return recent.select(
+    shares = recent.select(
         *by,
         "day",
         "direct_uniques",
@@ -188,7 +191,8 @@ def daily_share_of_peak(hits: DataFrame, limit: int = 90, by: By = ("domain",))
         "bot_hits",
         percent_of_peak(F.col("direct_uniques"), peak).alias("direct_pct"),
         percent_of_peak(F.col("uniques"), peak).alias("uniques_pct"),
-    ).orderBy(*by, F.desc("day"))
+    )
+    return shares.orderBy(*by, F.desc("day")) if ordered else shares
 
 
 def direct_referred_split(

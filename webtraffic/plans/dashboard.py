@@ -19,7 +19,7 @@ def traffic_report(hits: DataFrame, as_of=None, days: int = 90, top: int = 25, b
     """The dashboard's five sections as named DataFrames over one ``hits`` frame."""
     return {
         "totals": totals(hits, as_of, by),
-        "daily": daily_share_of_peak(hits, days, by),
+        "daily": daily_share_of_peak(hits, days, by, ordered=False),
         "referers": top_referers(hits, top, by),
         "paths": top_paths(hits, top, by),
         "hours": hourly_share_of_peak(hits, by),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from webtraffic.operators import approx, audit, ingest, portfolio, reports
 from webtraffic.plans import dashboard, settings
 from webtraffic.schema import EXPORT_DAYS, HIT_COLUMNS, REQUEST_COLUMNS
-from webtraffic.session import new_work_dir
+from webtraffic.session import new_work_dir, spread_small_input
 from webtraffic.sources import export, store
 from webtraffic.sources.log_lines import parse_log_lines as split_log_lines
 from webtraffic.sources import tables
@@ -113,7 +113,7 @@ def flag_direct(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pseudonymize_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Day and visitor pseudonym of every request with a time."""
     return ingest.pseudonymize_visitors(
-        _requests(spark, tables_dir), _domains(spark, tables_dir), settings.salt(spark)
+        spread_small_input(_requests(spark, tables_dir)), _domains(spark, tables_dir), settings.salt(spark)
     )
 
 
@@ -124,7 +124,8 @@ def truncate_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One hit per request row with a time that is not a report view."""
-    return ingest.build_hits(_requests(spark, tables_dir), _domains(spark, tables_dir), settings.salt(spark))
+    requests = spread_small_input(_requests(spark, tables_dir))
+    return ingest.build_hits(requests, _domains(spark, tables_dir), settings.salt(spark))
 
 
 def ingest_request_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -157,7 +158,7 @@ def log_daily_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parse_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Request rows of the well-formed collector lines; the rest go to quarantine."""
-    lines = read_log_lines(spark, table_path(tables_dir, "log_lines"))
+    lines = spread_small_input(read_log_lines(spark, table_path(tables_dir, "log_lines")))
     good, bad = split_log_lines(lines)
     store.write_quarantine(bad, new_work_dir(spark, "quarantine-lines"))
     return good
@@ -166,7 +167,7 @@ def parse_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_json_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hits built from well-formed collector lines, appended to a hit store."""
     salt = settings.salt(spark)
-    lines = read_log_lines(spark, table_path(tables_dir, "log_lines"))
+    lines = spread_small_input(read_log_lines(spark, table_path(tables_dir, "log_lines")))
     good, bad = split_log_lines(lines)
     store.write_quarantine(bad, new_work_dir(spark, "quarantine-lines"))
     built = ingest.build_hits(good, _domains(spark, tables_dir), salt, carry=("line_id",))
@@ -337,7 +338,7 @@ def command_line_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bot_flag_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored hits whose bot flag disagrees with today's rule."""
-    return audit.bot_flag_audit(_hits(spark, tables_dir))
+    return audit.bot_flag_audit(spread_small_input(_hits(spark, tables_dir)))
 
 
 def approx_humans_by_domain(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -50,7 +50,8 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     A large input arrives as many file splits and is left alone.  A small
     one (a single Parquet row group, say) would otherwise run hashing,
     parsing and classification in one task while the other cores idle.
-    Streaming inputs are left alone.
+    Streaming inputs are left alone.  Apply it to a fresh scan only: asking
+    a plan with a shuffle for its partition count runs that shuffle.
     """
     if df.isStreaming:
         return df

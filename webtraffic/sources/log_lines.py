@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from webtraffic.schema import REQUEST_COLUMNS
-from webtraffic.session import spread_small_input, with_shared_value
+from webtraffic.session import with_shared_value
 
 _TEXT_FIELDS = [
     "domain", "remote_addr", "cf_connecting_ip", "host",
@@ -40,7 +40,7 @@ def with_parsed_line(lines: DataFrame) -> DataFrame:
     null or of their type.  Unknown fields and key order do not matter.
     """
     # Parse once into a column of its own; the checks below all read it.
-    lines = with_shared_value(spread_small_input(lines), "_v", F.try_parse_json(F.col("line")))
+    lines = with_shared_value(lines, "_v", F.try_parse_json(F.col("line")))
     v = F.col("_v")
     is_object = F.try_variant_get(v, "$", "map<string,variant>").isNotNull()
     ts_secs = F.try_variant_get(v, "$.ts", "long")
