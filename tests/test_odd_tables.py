@@ -88,3 +88,30 @@ def test_heavy_paths_bounds(hits):
 def test_league_ranks_have_no_gaps(spark, odd):
     ranks = sorted(r["rank"] for r in jobs.domain_league_table(spark, odd).collect())
     assert ranks == list(range(1, len(ranks) + 1))
+
+
+def test_heavy_hitter_summaries_keep_their_error_bound(spark):
+    import random
+
+    rng = random.Random(5)
+    # Made-up hits: two domains, a few heavy paths and a long tail, spread over tasks.
+    rows = []
+    for domain, heavy in (("a.example", ["/x", "/y", "/z"]), (None, ["/"])):
+        for i in range(6000):
+            path = rng.choice(heavy) if rng.random() < 0.45 else f"/tail/{rng.randrange(3000)}"
+            rows.append((domain, path, False))
+    hits = spark.createDataFrame(rows, "domain string, path string, is_bot boolean").repartition(6)
+    k, share = 9, 0.1
+    found = {(r.domain, r.value): r.hits for r in approx.heavy_paths(hits, share, counters=k).collect()}
+    counts, totals = Counter(), Counter()
+    for d, p, _ in rows:
+        counts[(d, p)] += 1
+        totals[d] += 1
+    for (d, p), c in counts.items():
+        n = totals[d]
+        if c >= (share + 1 / (k + 1)) * n:
+            assert (d, p) in found
+        if c < share * n:
+            assert (d, p) not in found
+    assert all(0 <= counts[key] - est <= totals[key[0]] / (k + 1) for key, est in found.items())
+    assert len(found) >= 4

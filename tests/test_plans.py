@@ -12,10 +12,15 @@ READ_ONLY_JOBS = [
     "build_hits", "log_totals_by_domain", "totals_by_domain", "daily_visitors_by_domain",
     "hour_histogram_by_domain", "top_paths_by_domain", "top_referers", "dashboard_report",
     "non_marketplace_referrers", "domain_league_table", "parse_log_lines", "impersonating_crawlers",
-    "histogram_flatness", "approx_top_paths", "bot_flag_audit", "weekly_direct_visitors",
+    "histogram_flatness", "bot_flag_audit", "weekly_direct_visitors",
 ]
 
 
+def test_heavy_hitters_use_python_only_for_task_summaries(spark, tables_dir):
+    plan = plan_of(jobs.approx_top_paths(spark, tables_dir))
+    assert "MapInPandas" in plan and "BatchEvalPython" not in plan
+
+
 def plan_of(df) -> str:
     out = io.StringIO()
     with contextlib.redirect_stdout(out):

@@ -352,8 +352,8 @@ def approx_daily_uniques_by_domain(spark: SparkSession, tables_dir: str) -> Data
 
 
 def approx_top_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Paths holding at least 1% of a domain's human hits."""
-    return approx.heavy_paths(_hits(spark, tables_dir), 0.01, "domain")
+    """Heavy-hitter paths per domain from bounded per-task summaries."""
+    return approx.heavy_paths(_hits(spark, tables_dir))
 
 
 def histogram_flatness(spark: SparkSession, tables_dir: str) -> DataFrame:
