@@ -39,7 +39,7 @@ MIN_HITS_FOR_FLATNESS = 48
 
 
 def histogram_flatness(hits: DataFrame, by=("domain",)) -> DataFrame:
-    """Judge per group whether the human hour-of-day histogram is flat.
+    """Decide per group whether the human hour-of-day histogram is flat.
 
     People cluster around waking hours, while crawlers that pass the bot
     filter spread evenly over the day.  ``chi_square`` compares the 24 hourly

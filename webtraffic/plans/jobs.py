@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from webtraffic.operators import approx, audit, ingest, portfolio, reports
 from webtraffic.plans import dashboard, settings
-from webtraffic.schema import EXPORT_DAYS, HIT_COLUMNS, REQUEST_COLUMNS
+from webtraffic.schema import EXPORT_DAYS
 from webtraffic.session import new_work_dir, spread_small_input
 from webtraffic.sources import export, store
 from webtraffic.sources.log_lines import parse_log_lines as split_log_lines
