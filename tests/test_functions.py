@@ -173,3 +173,16 @@ def test_week_starts_on_monday(spark):
     days = [dt.date(2025, 3, d) for d in range(1, 11)]
     got = column_values(spark, days, week_start, "d date")
     assert got == [d - dt.timedelta(days=d.weekday()) for d in days]
+
+
+def test_jobs_warn_when_no_salt_is_set(spark):
+    from webtraffic.plans import settings
+
+    spark.conf.unset("webtraffic.salt")
+    with pytest.warns(UserWarning, match="public salt"):
+        assert settings.salt(spark) == settings.PUBLIC_SALT
+    spark.conf.set("webtraffic.salt", "a-private-salt-of-enough-bytes")
+    try:
+        assert settings.salt(spark) == "a-private-salt-of-enough-bytes"
+    finally:
+        spark.conf.unset("webtraffic.salt")

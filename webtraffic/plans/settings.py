@@ -16,6 +16,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import warnings
 
 from pyspark.sql import SparkSession
 
@@ -24,7 +25,14 @@ DEFAULT_AS_OF = "2025-03-31"
 
 
 def salt(spark: SparkSession) -> str:
-    return spark.conf.get("webtraffic.salt", None) or PUBLIC_SALT
+    chosen = spark.conf.get("webtraffic.salt", None)
+    if chosen:
+        return chosen
+    warnings.warn(
+        "webtraffic.salt is not set: visitor pseudonyms use the public salt and protect nobody",
+        stacklevel=2,
+    )
+    return PUBLIC_SALT
 
 
 def as_of(spark: SparkSession) -> dt.date:
