@@ -17,7 +17,7 @@ from webtraffic.plans import dashboard, settings
 from webtraffic.schema import EXPORT_DAYS
 from webtraffic.session import new_work_dir, spread_small_input
 from webtraffic.sources import export, store
-from webtraffic.sources.log_lines import parse_log_lines as split_log_lines
+from webtraffic.sources.log_lines import stage_parsed_lines
 from webtraffic.sources import tables
 from webtraffic.sources.tables import (
     read_domains,
@@ -159,7 +159,7 @@ def log_daily_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 def parse_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Request rows of the well-formed collector lines; the rest go to quarantine."""
     lines = spread_small_input(read_log_lines(spark, table_path(tables_dir, "log_lines")))
-    good, bad = split_log_lines(lines)
+    good, bad = stage_parsed_lines(lines, new_work_dir(spark, "parsed-lines"))
     store.write_quarantine(bad, new_work_dir(spark, "quarantine-lines"))
     return good
 
@@ -168,12 +168,14 @@ def ingest_json_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hits built from well-formed collector lines, appended to a hit store."""
     salt = settings.salt(spark)
     lines = spread_small_input(read_log_lines(spark, table_path(tables_dir, "log_lines")))
-    good, bad = split_log_lines(lines)
+    good, bad = stage_parsed_lines(lines, new_work_dir(spark, "parsed-lines"))
     store.write_quarantine(bad, new_work_dir(spark, "quarantine-lines"))
     built = ingest.build_hits(good, _domains(spark, tables_dir), salt, carry=("line_id",))
-    path = new_work_dir(spark, "hit-store")
-    store.append_hits(built, path)
-    return built
+    staged = new_work_dir(spark, "hit-staging")
+    built.write.parquet(staged)
+    hits = spark.read.schema(built.schema).parquet(staged)
+    store.append_hits(hits, new_work_dir(spark, "hit-store"))
+    return hits
 
 
 # ---------------------------------------------------------------- portfolio

@@ -75,3 +75,19 @@ def parse_log_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     good = parsed.where(F.col("_valid")).select("line_id", *REQUEST_COLUMNS)
     bad = parsed.where(~F.col("_valid")).select("line_id", "collector", "received_at", "line")
     return good, bad
+
+
+def stage_parsed_lines(lines: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Parse collector lines once into a table at ``path``; split it from there.
+
+    Parsing is the expensive step, and both the request rows and the
+    rejected lines are needed, so the parsed lines are written once and both
+    halves are read back from that table.
+    """
+    spark = lines.sparkSession
+    parsed = with_parsed_line(lines).drop("_v")
+    parsed.write.parquet(path)
+    staged = spark.read.schema(parsed.schema).parquet(path)
+    good = staged.where(F.col("_valid")).select("line_id", *REQUEST_COLUMNS)
+    bad = staged.where(~F.col("_valid")).select("line_id", "collector", "received_at", "line")
+    return good, bad
