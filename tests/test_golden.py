@@ -119,3 +119,9 @@ def test_fill_hours_zero_fills_sparse_counts(spark):
     filled = {(r.domain, r.hour): r.hits for r in reports.fill_hours(sparse, ("domain",)).collect()}
     assert len(filled) == 48
     assert (filled[("a", 3)], filled[("a", 23)], filled[("a", 4)], filled[("b", 0)], filled[("b", 1)]) == (5, 1, 0, 2, 0)
+
+
+def test_report_date_defaults_to_today_in_utc(spark, hits):
+    today = dt.datetime.now(dt.timezone.utc).date()
+    row = reports.totals(hits).first()
+    assert row.days == (today - D("2024-03-01")).days + 1

@@ -1,8 +1,9 @@
 """The recording rule: from raw requests to classified, pseudonymized hits.
 
 Every operator here is narrow (no shuffle) except the optional de-duplication
-by request id.  The portfolio settings join is a broadcast after a size check,
-so a domain holding a large share of the log never meets in one task.
+by request id.  The portfolio settings join is a broadcast after a size check;
+a portfolio too large for that is joined with its hot domains salted, so a
+domain holding a large share of the log never lands in one task.
 """
 
 from __future__ import annotations
@@ -55,10 +56,6 @@ def with_domain_settings(
     return joined.drop("_settings_domain").withColumn(_TRUSTED, F.coalesce(F.col(_TRUSTED), F.lit(False)))
 
 
-def _drop_settings(df: DataFrame) -> DataFrame:
-    return df.drop(_TOKEN, _TRUSTED)
-
-
 def is_report_view(uri: Column, token: Column) -> Column:
     """True when the last 'stats' query parameter equals the domain's token."""
     return F.coalesce(

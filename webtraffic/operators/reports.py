@@ -31,7 +31,8 @@ By = Sequence[str]
 def _as_of(as_of: dt.date | str | Column | None) -> Column:
     """The report date: a given date, or today in UTC."""
     if as_of is None:
-        return F.to_date(F.convert_timezone(F.lit("UTC"), F.current_timestamp()))
+        now = F.unix_seconds(F.current_timestamp())
+        return F.date_from_unix_date(((now - F.pmod(now, F.lit(86400))) / 86400).cast("int"))
     if isinstance(as_of, Column):
         return as_of
     return F.lit(as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(as_of))
