@@ -1,7 +1,8 @@
 """The hit store: a Parquet table partitioned by UTC day.
 
-Writers here only ever add files or replace whole day partitions they
-rewrote; nothing is updated in place.
+Writers here only add files to a store or write a new version of it under
+a new path; nothing is updated or deleted in place, so a failed job never
+loses stored rows.
 """
 
 from __future__ import annotations
