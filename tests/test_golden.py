@@ -125,3 +125,12 @@ def test_report_date_defaults_to_today_in_utc(spark, hits):
     today = dt.datetime.now(dt.timezone.utc).date()
     row = reports.totals(hits).first()
     assert row.days == (today - D("2024-03-01")).days + 1
+
+
+def test_runner_lists_every_job_and_prints_one(spark, data_root, capsys):
+    from webtraffic.run import available_jobs, main
+
+    registry = available_jobs()
+    assert {"totals", "build_hits", "dashboard_report", "parse_log_lines"} <= set(registry)
+    main(["totals", str(data_root / "sf0.001"), "--format", "show"])
+    assert "direct_per_week" in capsys.readouterr().out
