@@ -1,6 +1,7 @@
 """Run one job over a folder of tables and write its result.
 
-    spark-submit -m webtraffic.run totals_by_domain /data/tables /out/totals --format parquet
+    spark-submit webtraffic/run.py totals_by_domain /data/tables /out/totals --format parquet
+    python -m webtraffic.run totals_by_domain /data/tables --format show
 
 ``--format show`` prints the rows instead of writing them.  Job parameters
 come from session settings (``--conf webtraffic.salt=...``, see
