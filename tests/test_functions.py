@@ -178,11 +178,11 @@ def test_week_starts_on_monday(spark):
 def test_jobs_warn_when_no_salt_is_set(spark):
     from webtraffic.plans import settings
 
-    spark.conf.unset("webtraffic.salt")
+    spark.conf.unset("spark.webtraffic.salt")
     with pytest.warns(UserWarning, match="public salt"):
         assert settings.salt(spark) == settings.PUBLIC_SALT
-    spark.conf.set("webtraffic.salt", "a-private-salt-of-enough-bytes")
+    spark.conf.set("spark.webtraffic.salt", "a-private-salt-of-enough-bytes")
     try:
         assert settings.salt(spark) == "a-private-salt-of-enough-bytes"
     finally:
-        spark.conf.unset("webtraffic.salt")
+        spark.conf.unset("spark.webtraffic.salt")

@@ -48,7 +48,7 @@ def _ingested(spark, d) -> DataFrame:
 
 
 def _single_domain(spark, d) -> str:
-    chosen = spark.conf.get("webtraffic.domain", None)
+    chosen = spark.conf.get("spark.webtraffic.domain", None)
     if chosen is not None:
         return chosen
     first = _domains(spark, d).orderBy("domain_id").select("domain").limit(1).collect()

@@ -1,14 +1,14 @@
 """Job parameters, read from session settings so one build serves every run.
 
-``webtraffic.salt``
+``spark.webtraffic.salt``
     Key of the visitor pseudonyms.  Without it the jobs use ``PUBLIC_SALT``,
     a fixed public value that keeps reports reproducible but protects nobody;
     production runs must set their own secret.
-``webtraffic.as_of``
+``spark.webtraffic.as_of``
     Report date (yyyy-MM-dd) that ends the measurement span.  Without it the
     jobs report as of ``DEFAULT_AS_OF``, the end of the quarter the bundled
     request log covers, so reruns give identical figures.
-``webtraffic.domain``
+``spark.webtraffic.domain``
     Domain of single-domain jobs.  Without it they take the portfolio domain
     with the smallest ``domain_id``.
 """
@@ -25,15 +25,15 @@ DEFAULT_AS_OF = "2025-03-31"
 
 
 def salt(spark: SparkSession) -> str:
-    chosen = spark.conf.get("webtraffic.salt", None)
+    chosen = spark.conf.get("spark.webtraffic.salt", None)
     if chosen:
         return chosen
     warnings.warn(
-        "webtraffic.salt is not set: visitor pseudonyms use the public salt and protect nobody",
+        "spark.webtraffic.salt is not set: visitor pseudonyms use the public salt and protect nobody",
         stacklevel=2,
     )
     return PUBLIC_SALT
 
 
 def as_of(spark: SparkSession) -> dt.date:
-    return dt.date.fromisoformat(spark.conf.get("webtraffic.as_of", None) or DEFAULT_AS_OF)
+    return dt.date.fromisoformat(spark.conf.get("spark.webtraffic.as_of", None) or DEFAULT_AS_OF)

@@ -4,7 +4,7 @@
     python -m webtraffic.run totals_by_domain /data/tables --format show
 
 ``--format show`` prints the rows instead of writing them.  Job parameters
-come from session settings (``--conf webtraffic.salt=...``, see
+come from session settings (``--conf spark.webtraffic.salt=...``, see
 ``webtraffic.plans.settings``).
 """
 
