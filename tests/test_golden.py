@@ -134,3 +134,10 @@ def test_runner_lists_every_job_and_prints_one(spark, data_root, capsys):
     assert {"totals", "build_hits", "dashboard_report", "parse_log_lines"} <= set(registry)
     main(["totals", str(data_root / "sf0.001"), "--format", "show"])
     assert "direct_per_week" in capsys.readouterr().out
+
+
+def test_top_values_only_for_stored_text_columns(hits):
+    ranked = reports.top_values(hits, "host", 5, ("domain",), with_rank=True).collect()
+    assert [(r.value, r.hits, r.rank) for r in ranked] == [("main.example", 10, 1)]
+    with pytest.raises(ValueError):
+        reports.top_values(hits, "visitor", 5)

@@ -27,6 +27,9 @@ from webtraffic.functions.timefn import utc_hour, week_start
 
 By = Sequence[str]
 
+# Stored text columns whose most frequent values can be reported.
+TEXT_COLUMNS = ("path", "referer", "host", "language", "user_agent")
+
 
 def _as_of(as_of: dt.date | str | Column | None) -> Column:
     """The report date: a given date, or today in UTC."""
@@ -232,6 +235,8 @@ def top_values(
     """
     if limit is not None and limit < 1:
         raise ValueError("limit must be positive")
+    if column not in TEXT_COLUMNS:
+        raise ValueError(f"top values are kept for {', '.join(TEXT_COLUMNS)}, not {column}")
     rows = human_hits(hits)
     if where is not None:
         rows = rows.where(where)
