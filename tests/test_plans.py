@@ -67,3 +67,23 @@ def test_top_k_limits_before_its_shuffle(spark, tables_dir):
 
 def test_hour_histogram_needs_no_join(spark, tables_dir):
     assert "Join" not in plan_of(jobs.hour_histogram_by_domain(spark, tables_dir))
+
+
+def test_redaction_hides_the_hmac_pads(spark):
+    from pyspark.sql import functions as F
+
+    from webtraffic.functions.hashing import hmac_pads, visitor_id
+
+    key = b"a-secret-salt-123456"
+    inner, outer = hmac_pads(key)
+    old = spark.conf.get("spark.sql.redaction.string.regex", None)
+    spark.conf.set("spark.sql.redaction.string.regex", "(0x|X')[0-9A-F]{128}")
+    try:
+        df = spark.createDataFrame([("192.0.2.1",)], "ip string")
+        plan = plan_of(df.select(visitor_id(key, F.col("ip"), F.current_date())))
+    finally:
+        if old is None:
+            spark.conf.unset("spark.sql.redaction.string.regex")
+        else:
+            spark.conf.set("spark.sql.redaction.string.regex", old)
+    assert inner.hex().upper() not in plan and outer.hex().upper() not in plan

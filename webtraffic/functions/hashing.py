@@ -60,4 +60,5 @@ def hmac_sha256_hex(key: bytes, message: Column) -> Column:
 def visitor_id(key: bytes, client_ip: Column, day: Column) -> Column:
     """First 16 hex characters of HMAC(salt, ip + '|' + yyyy-MM-dd)."""
     message = F.concat(client_ip, F.lit("|"), F.date_format(day, "yyyy-MM-dd"))
-    return F.substring(hmac_sha256_hex(key, message), 1, VISITOR_HEX_CHARS)
+    # Named here, so the padded keys never appear in a generated column name.
+    return F.substring(hmac_sha256_hex(key, message), 1, VISITOR_HEX_CHARS).alias("visitor")
