@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webtraffic.schema import HIT_COLUMNS
+from webtraffic.schema import HIT_COLUMNS, HITS
 from webtraffic.session import new_work_dir
 from webtraffic.sources.tables import read_hits
 
@@ -29,20 +29,26 @@ def merge_hits(spark: SparkSession, store_path: str, new_hits: DataFrame) -> Dat
     """Insert new hits whose request id is not yet stored; return the rows added.
 
     Stored rows are never updated or deleted, so a rerun with the same input
-    adds nothing.  The anti-join reads only the store's ``request_id``
-    column.  The rows to add are first written to a staging table: that fixes
-    them before the store changes (re-evaluating the anti-join afterwards
-    would find them already stored) and cuts the lineage of the append.
+    adds nothing.  The new hits are staged first; only stored ids inside the
+    staged id range can match, so the store is scanned for its
+    ``request_id`` column with that range pushed down, and Parquet row-group
+    statistics skip files outside it.  The rows to add are staged as well:
+    that fixes them before the store changes (re-evaluating the anti-join
+    afterwards would find them already stored) and cuts the lineage of the
+    append.
     """
-    stored_ids = (
-        read_hits(spark, store_path, missing_ok=True)
-        .select("request_id")
-        .where(F.col("request_id").isNotNull())
-    )
-    fresh = new_hits.join(stored_ids, "request_id", "left_anti").select(*HIT_COLUMNS)
-    staged = new_work_dir(spark, "hit-staging")
-    fresh.write.parquet(staged)
-    added = spark.read.schema(fresh.schema).parquet(staged).select(*HIT_COLUMNS)
+    incoming_path = new_work_dir(spark, "hit-staging")
+    new_hits.select(*HIT_COLUMNS).write.parquet(incoming_path)
+    incoming = spark.read.schema(HITS).parquet(incoming_path).select(*HIT_COLUMNS)
+    low, high = incoming.agg(F.min("request_id"), F.max("request_id")).first()
+    rid = F.col("request_id")
+    stored_ids = read_hits(spark, store_path, missing_ok=True).select("request_id").where(rid.isNotNull())
+    if low is not None:
+        stored_ids = stored_ids.where(rid.between(low, high))
+    fresh = incoming.join(stored_ids, "request_id", "left_anti").select(*HIT_COLUMNS)
+    added_path = new_work_dir(spark, "hit-staging")
+    fresh.write.parquet(added_path)
+    added = spark.read.schema(HITS).parquet(added_path).select(*HIT_COLUMNS)
     append_hits(added, store_path)
     return added
 
