@@ -115,3 +115,16 @@ def test_heavy_hitter_summaries_keep_their_error_bound(spark):
             assert (d, p) not in found
     assert all(0 <= counts[key] - est <= totals[key[0]] / (k + 1) for key, est in found.items())
     assert len(found) >= 4
+
+
+@pytest.mark.parametrize("name", ["totals_by_domain", "daily_visitors_by_domain", "top_paths_by_domain", "domain_league_table", "hour_histogram_by_domain"])
+def test_results_do_not_depend_on_partitioning(spark, odd, name):
+    runs = []
+    for parts in ("3", "17"):
+        old = spark.conf.get("spark.sql.shuffle.partitions")
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+        try:
+            runs.append(Counter(map(tuple, getattr(jobs, name)(spark, odd).collect())))
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", old)
+    assert runs[0] == runs[1]
