@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from webtraffic.functions.bots import with_bot_flag
+from webtraffic.functions.timefn import epoch_seconds, utc_hour
+from webtraffic.operators.reports import hour_counters
 
 USER_AGENT_CAP = 500
 
@@ -48,9 +50,7 @@ def histogram_flatness(hits: DataFrame, by=("domain",)) -> DataFrame:
     hour on average), where no judgment is sound.  ``entropy_ratio`` (1.0 for
     a perfectly even day) and ``peak_hour_share`` describe the shape.
     """
-    from webtraffic.operators.reports import _hour_counters
-
-    counts = _hour_counters(hits, by)
+    counts = hour_counters(hits, by)
     total = F.aggregate("_hours", F.lit(0).cast("long"), lambda acc, x: acc + x)
     expected = total / F.lit(24.0)
     chi = F.aggregate(
@@ -103,8 +103,6 @@ def impersonating_crawlers(hits: DataFrame) -> DataFrame:
     All counts are exact; partial aggregation keeps a very busy address to
     one row per task before any shuffle.
     """
-    from webtraffic.functions.timefn import epoch_seconds, utc_hour
-
     human = hits.where(~F.col("is_bot")).select(
         "visitor",
         "day",

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from webtraffic.functions.rounding import bar_units, percent_of_peak, rate_per_week
+from webtraffic.functions.text import referer_host
 from webtraffic.functions.timefn import utc_hour, week_start
 
 By = Sequence[str]
@@ -104,7 +105,8 @@ def daily_visitors(hits: DataFrame, by: By = ()) -> DataFrame:
     )
 
 
-def _hour_counters(hits: DataFrame, by: By) -> DataFrame:
+def hour_counters(hits: DataFrame, by: By) -> DataFrame:
+    """Per group, an array of 24 non-bot hit counts by UTC hour of ``ts``."""
     hour = utc_hour(F.col("ts"))
     human = ~F.col("is_bot")
     counters = [F.count_if(human & (hour == h)) for h in range(24)]
@@ -113,7 +115,7 @@ def _hour_counters(hits: DataFrame, by: By) -> DataFrame:
 
 def hour_histogram(hits: DataFrame, by: By = ()) -> DataFrame:
     """Non-bot hits per UTC hour of ``ts``: always 24 rows per group."""
-    counters = _hour_counters(hits, by)
+    counters = hour_counters(hits, by)
     return counters.select(*by, F.posexplode("_hours").alias("hour", "hits")).withColumn(
         "hour", F.col("hour").cast("long")
     )
@@ -139,7 +141,7 @@ def fill_hours(counts: DataFrame, by: By = (), hour: str = "hour", value: str =
 
 def hourly_share_of_peak(hits: DataFrame, by: By = ("domain",)) -> DataFrame:
     """The hour histogram with each hour as a percentage of the busiest one."""
-    counters = _hour_counters(hits, by).withColumn(
+    counters = hour_counters(hits, by).withColumn(
         "_peak", F.greatest(F.lit(1), F.array_max("_hours"))
     )
     exploded = counters.select(*by, "_peak", F.posexplode("_hours").alias("hour", "hits"))
@@ -296,8 +298,6 @@ def top_referer_hosts(hits: DataFrame, limit: int | None = 25, by: By = ("domain
     distinct referrer; a referrer without '://' has no host and counts under
     a null host.  Ties are broken by ascending host.
     """
-    from webtraffic.functions.text import referer_host
-
     per_referer = (
         human_hits(hits)
         .where(F.col("referer") != "")

@@ -20,7 +20,7 @@ without losing or doubling rows:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -181,8 +181,6 @@ def start_top_paths_stream(
 
 def top_paths_from_changelog(spark: SparkSession, path: str, limit: int = 25) -> DataFrame:
     """Each domain's ``limit`` most requested paths, ties by ascending value."""
-    from pyspark.sql import Window
-
     latest = latest_versions(spark, path, ["domain", "value"], ["hits"])
     w = Window.partitionBy("domain").orderBy(F.desc("hits"), F.asc("value"))
     return latest.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= limit).drop("_rn")
