@@ -93,7 +93,7 @@ def client_ip(trusted: Column) -> Column:
 
 
 def resolve_client_ip(requests: DataFrame, domains: DataFrame) -> DataFrame:
-    """Per request, the client address the recorder would pseudonymize."""
+    """Per request, the client address the recording rule pseudonymizes."""
     with_settings = with_domain_settings(requests, domains)
     return with_settings.select("request_id", client_ip(F.col(_TRUSTED)).alias("client_ip"))
 

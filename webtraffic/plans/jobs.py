@@ -43,7 +43,7 @@ def _domains(spark, d):
 
 
 def _ingested(spark, d) -> DataFrame:
-    """Hits of the request log as the recorder would store them."""
+    """Hits of the request log as the recording rule stores them."""
     return ingest.ingest_hits(_requests(spark, d), _domains(spark, d), settings.salt(spark))
 
 
@@ -82,7 +82,7 @@ def exclude_report_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def default_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Request headers with the recorder's defaults filled in."""
+    """Request headers with the recording rule's defaults filled in."""
     d = ingest.default_fields(_requests(spark, tables_dir))
     return d.select(
         "request_id", "ts", "remote_addr", "cf_connecting_ip", "host",

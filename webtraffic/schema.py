@@ -71,8 +71,8 @@ MARKETPLACES = T.StructType(
     ]
 )
 
-# Value used for a request header that is missing or empty.  The recorder
-# stores the client address only through its pseudonym.
+# Value used for a request header that is missing or empty.  Hits keep
+# the client address only through its pseudonym.
 HEADER_DEFAULTS = {
     "remote_addr": "0.0.0.0",
     "cf_connecting_ip": "",
