@@ -8,7 +8,9 @@ without losing or doubling rows:
   exactly-once.  Null-time rows go to a quarantine sink of their own.
 * Repeated log lines are copies with the same arrival time, so duplicates are
   dropped within a watermark on ``received_at``; the state holds request ids
-  for that delay only.  The recording rule itself is stateless, so rows that
+  for that delay only.  A row that arrives more than the delay (one day)
+  behind the newest arrival already seen would be dropped by that
+  watermark, so the delay also bounds how far out of order files may come.  The recording rule itself is stateless, so rows that
   arrive days after their event time are kept.
 * Running reports keep their state in Spark's state store and write each
   micro-batch's changed rows, tagged with the batch id, to a change-log
@@ -29,7 +31,7 @@ from webtraffic.operators.reports import fill_hours
 from webtraffic.operators.ingest import build_hits
 from webtraffic.schema import HIT_COLUMNS, REQUESTS
 
-DEDUPE_DELAY = "1 hour"
+DEDUPE_DELAY = "1 day"
 CLOSE_DELAY = "7 days"
 
 
