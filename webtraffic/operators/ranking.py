@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 def global_row_number(df: DataFrame, order: list[Column], name: str = "rank", partitions: int | None = None) -> DataFrame:
     """Add a 1-based row number over the whole frame in ``order``, no gaps or ties."""
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)

@@ -28,8 +28,15 @@ def work_root(spark: SparkSession) -> str:
     When the session names none, a local session gets a fresh temporary
     folder; a cluster session must name a shared one.
     """
-    sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # A remote (Connect) session exposes settings but no context.
+        if not configured:
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        return configured.rstrip("/")
+    root = sc.getCheckpointDir() or configured
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
@@ -55,8 +62,13 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     """
     if df.isStreaming:
         return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # A remote (Connect) session cannot see partitions; leave the input as is.
+        return df
+    return df.repartition(cores) if partitions < cores else df
 
 
 def with_shared_value(df: DataFrame, name: str, value: Column) -> DataFrame:
