@@ -141,3 +141,15 @@ def test_top_values_only_for_stored_text_columns(hits):
     assert [(r.value, r.hits, r.rank) for r in ranked] == [("main.example", 10, 1)]
     with pytest.raises(ValueError):
         reports.top_values(hits, "visitor", 5)
+
+
+def test_single_site_settings_equal_a_one_row_portfolio(spark, hits):
+    from tests.fixture_requests import TOKEN
+
+    site = ingest.SiteSettings(token=TOKEN, behind_proxy=False)
+    alone = ingest.build_hits(requests_df(spark), site, SALT)
+    assert sorted(map(tuple, alone.collect())) == sorted(map(tuple, hits.collect()))
+    proxied = ingest.build_hits(requests_df(spark), ingest.SiteSettings(TOKEN, True), SALT)
+    assert reports.totals(proxied, AS_OF).first().humans == 8
+    placeholder = ingest.build_hits(requests_df(spark), ingest.SiteSettings("CHANGE_ME"), SALT)
+    assert placeholder.count() == 14

@@ -8,6 +8,8 @@ domain holding a large share of the log never lands in one task.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,18 @@ from webtraffic.operators.joins import lookup_join
 from webtraffic.session import BROADCAST_MAX_ROWS
 
 REPORT_PARAM = "stats"
+
+
+@dataclass(frozen=True)
+class SiteSettings:
+    """Settings of a single site, for logs that are not split by domain.
+
+    Every operator that takes a portfolio table also takes these; they apply
+    to all rows, without a join.  The token becomes a literal of the plan.
+    """
+
+    token: str | None = None
+    behind_proxy: bool = False
 _TOKEN = "_stats_token"
 _TRUSTED = "_behind_proxy"
 
@@ -37,7 +51,7 @@ def validate_domain_config(domains: DataFrame) -> DataFrame:
 
 
 def with_domain_settings(
-    requests: DataFrame, domains: DataFrame, max_broadcast_rows: int = BROADCAST_MAX_ROWS
+    requests: DataFrame, domains: DataFrame | SiteSettings, max_broadcast_rows: int = BROADCAST_MAX_ROWS
 ) -> DataFrame:
     """Attach each request's report token and proxy trust from the portfolio.
 
@@ -47,6 +61,11 @@ def with_domain_settings(
     """
     if _TOKEN in requests.columns:
         return requests
+    if isinstance(domains, SiteSettings):
+        usable = domains.token if domains.token and not domains.token.startswith(PLACEHOLDER_PREFIX) else None
+        return requests.withColumn(_TOKEN, F.lit(usable).cast("string")).withColumn(
+            _TRUSTED, F.lit(bool(domains.behind_proxy))
+        )
     settings = domains.select(
         F.col("domain").alias("_settings_domain"),
         F.when(token_ok(F.col("stats_token")), F.col("stats_token")).alias(_TOKEN),
