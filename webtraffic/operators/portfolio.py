@@ -9,7 +9,7 @@ from webtraffic.functions.rounding import rate_per_week
 from webtraffic.functions.text import dot_suffixes, referer_host
 from webtraffic.operators.ranking import global_row_number
 from webtraffic.operators.reports import days_measured, human_hits, totals
-from webtraffic.session import bounded_broadcast
+from webtraffic.operators.joins import lookup_join
 
 
 def domain_league_table(hits: DataFrame, domains: DataFrame, as_of=None) -> DataFrame:
@@ -73,7 +73,9 @@ def non_marketplace_referrers(hits: DataFrame, marketplaces: DataFrame, by=("dom
 
     A host matches a listed host when it equals it or is a subdomain of it.
     Rows are counted per exact referrer first, so the host test runs once per
-    distinct referrer; the marketplace list is broadcast after a size check.
+    distinct referrer.  Each referrer's host suffixes are looked up in the
+    marketplace list with a lookup join: a broadcast after a size check, or
+    with hot suffixes salted if the list is ever too large for that.
     Referrers without '://' have no host and are kept.
     """
     counts = (
@@ -82,9 +84,9 @@ def non_marketplace_referrers(hits: DataFrame, marketplaces: DataFrame, by=("dom
         .groupBy(*by, F.col("referer").alias("value"))
         .agg(F.count(F.lit(1)).alias("hits"))
     )
-    listed = bounded_broadcast(marketplaces.select(F.col("host").alias("_listed")).distinct())
+    listed = marketplaces.select(F.col("host").alias("_listed")).distinct()
     candidates = counts.withColumn("_suffix", F.explode_outer(dot_suffixes(referer_host(F.col("value")))))
-    matched = candidates.join(listed, F.col("_suffix") == F.col("_listed"), "left")
+    matched = lookup_join(candidates, listed, "_suffix", "_listed", "left")
     flagged = matched.groupBy(*by, "value", "hits").agg(F.max(F.col("_listed").isNotNull()).alias("_market"))
     return flagged.where(~F.col("_market")).select(*by, "value", "hits")
 

@@ -1,4 +1,4 @@
-"""Session-level helpers: scratch storage and size-checked broadcasts."""
+"""Session-level helpers: scratch storage, broadcast bound and per-row helpers."""
 
 from __future__ import annotations
 
@@ -8,20 +8,11 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A lookup table is broadcast only when it has at most this many rows.  Above
-# it the join shuffles both sides, and adaptive execution splits hot keys.
+# A lookup table is broadcast only when a count proves it has at most this
+# many rows; above it, lookup joins shuffle both sides with hot keys salted.
 BROADCAST_MAX_ROWS = 250_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting that it is small enough.
-
-    The count of a narrow lookup table (portfolio settings, marketplace list)
-    is cheap, and it turns the broadcast from a guess into a checked bound.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def work_root(spark: SparkSession) -> str:
     """Shared folder for tables a job writes: the session's checkpoint folder.
 
