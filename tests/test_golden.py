@@ -153,3 +153,9 @@ def test_single_site_settings_equal_a_one_row_portfolio(spark, hits):
     assert reports.totals(proxied, AS_OF).first().humans == 8
     placeholder = ingest.build_hits(requests_df(spark), ingest.SiteSettings("CHANGE_ME"), SALT)
     assert placeholder.count() == 14
+
+
+def test_fill_hours_sums_repeated_hours(spark):
+    rows = spark.createDataFrame([("a", 3, 5), ("a", 3, 2)], "domain string, hour int, hits long")
+    filled = {r.hour: r.hits for r in reports.fill_hours(rows, ("domain",)).collect()}
+    assert filled[3] == 7 and sum(filled.values()) == 7

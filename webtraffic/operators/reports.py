@@ -124,12 +124,13 @@ def hour_histogram(hits: DataFrame, by: By = ()) -> DataFrame:
 def fill_hours(counts: DataFrame, by: By = (), hour: str = "hour", value: str = "hits") -> DataFrame:
     """Expand sparse per-hour counts to all 24 hours, zero where absent.
 
-    ``counts`` holds at most one row per group and hour, so each group
-    gathers at most 24 entries; the hours are then generated per group, with
-    no join against an hour table.
+    Counts are first summed per group and hour, so each group gathers at most
+    24 entries whatever the input; the hours are then generated per group,
+    with no join against an hour table.
     """
-    per_group = counts.groupBy(*by).agg(
-        F.map_from_entries(F.collect_list(F.struct(F.col(hour).cast("long"), F.col(value)))).alias("_m")
+    per_hour = counts.groupBy(*by, F.col(hour).cast("long").alias("_hour")).agg(F.sum(value).alias("_n"))
+    per_group = per_hour.groupBy(*by).agg(
+        F.map_from_entries(F.collect_list(F.struct("_hour", "_n"))).alias("_m")
     )
     hours = per_group.select(*by, "_m", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("_h"))
     return hours.select(
