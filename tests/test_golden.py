@@ -159,3 +159,14 @@ def test_fill_hours_sums_repeated_hours(spark):
     rows = spark.createDataFrame([("a", 3, 5), ("a", 3, 2)], "domain string, hour int, hits long")
     filled = {r.hour: r.hits for r in reports.fill_hours(rows, ("domain",)).collect()}
     assert filled[3] == 7 and sum(filled.values()) == 7
+
+
+def test_runner_writes_parquet_and_csv(spark, data_root, tmp_path):
+    from webtraffic.run import main
+
+    tables = str(data_root / "sf0.001")
+    main(["totals_by_domain", tables, str(tmp_path / "p"), "--format", "parquet"])
+    main(["totals_by_domain", tables, str(tmp_path / "c"), "--format", "csv"])
+    expected = reports.totals(spark.read.parquet(f"{tables}/hits.parquet"), "2025-03-31", ("domain",)).count()
+    assert spark.read.parquet(str(tmp_path / "p")).count() == expected
+    assert spark.read.option("header", True).csv(str(tmp_path / "c")).count() == expected
