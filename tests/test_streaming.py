@@ -78,3 +78,17 @@ def test_daily_stream_emits_closed_days_only(spark, tmp_path, arriving):
         dt.date(2024, 3, 1): (2, 3, 1),
         dt.date(2024, 3, 2): (1, 2, 0),
     }
+
+
+def test_compacted_changelog_reads_the_same(spark, tmp_path, arriving):
+    _, deliver = arriving
+    domains = domains_df(spark)
+    log, ckpt = str(tmp_path / "t"), str(tmp_path / "tc")
+    snap = str(tmp_path / "snapshot")
+    keys, values = ["domain", "visitor"], ["hits", "bots", "direct", "human", "first_day"]
+    for k in range(3):
+        streams.start_totals_stream(deliver(k), domains, SALT, log, ckpt, available_now=True).awaitTermination()
+        if k == 1:
+            streams.compact_changelog(spark, log, keys, values, snap)
+    full = _rows(streams.latest_versions(spark, log, keys, values))
+    assert _rows(streams.latest_versions(spark, log, keys, values, snapshot=snap)) == full

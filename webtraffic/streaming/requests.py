@@ -149,13 +149,43 @@ def _start_changelog(
     return _trigger(writer, available_now, interval).start()
 
 
-def latest_versions(spark: SparkSession, path: str, keys: list[str], values: list[str]) -> DataFrame:
-    """The newest version of every key in a change-log table."""
+def latest_versions(
+    spark: SparkSession, path: str, keys: list[str], values: list[str], snapshot: str | None = None
+) -> DataFrame:
+    """The newest version of every key in a change-log table.
+
+    With ``snapshot`` (written by ``compact_changelog``), only change-log rows
+    from later batches are read besides it; each micro-batch writes files of
+    its own, so Parquet statistics on ``batch_id`` skip the older ones.
+    """
     log = spark.read.parquet(path)
+    if snapshot is not None:
+        base = spark.read.parquet(snapshot)
+        newest_in_base = base.agg(F.max("batch_id")).first()[0]
+        if newest_in_base is not None:
+            log = base.unionByName(log.where(F.col("batch_id") > F.lit(newest_in_base)))
     newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
     return newest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
+def compact_changelog(
+    spark: SparkSession, path: str, keys: list[str], values: list[str], out_path: str, snapshot: str | None = None
+) -> None:
+    """Write the newest version of every key, with its batch id, as a snapshot.
+
+    The change log itself is left as it is; later reads pass the snapshot to
+    ``latest_versions`` and skip the batches it already covers.
+    """
+    log = spark.read.parquet(path)
+    if snapshot is not None:
+        base = spark.read.parquet(snapshot)
+        newest_in_base = base.agg(F.max("batch_id")).first()[0]
+        if newest_in_base is not None:
+            log = base.unionByName(log.where(F.col("batch_id") > F.lit(newest_in_base)))
+    newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values, "batch_id"), F.col("batch_id")).alias("_v"))
+    newest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values], F.col("_v.batch_id").alias("batch_id")).write.parquet(out_path)
+
+
 def start_hour_histogram_stream(
     requests, domains, salt, out_path, checkpoint_path, available_now=False, interval=None
 ) -> StreamingQuery:
