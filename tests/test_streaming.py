@@ -92,3 +92,6 @@ def test_compacted_changelog_reads_the_same(spark, tmp_path, arriving):
             streams.compact_changelog(spark, log, keys, values, snap)
     full = _rows(streams.latest_versions(spark, log, keys, values))
     assert _rows(streams.latest_versions(spark, log, keys, values, snapshot=snap)) == full
+    assert _rows(streams.totals_from_changelog(spark, log, snapshot=snap)) == _rows(
+        streams.totals_from_changelog(spark, log)
+    )

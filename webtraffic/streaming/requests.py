@@ -197,9 +197,9 @@ def start_hour_histogram_stream(
     return _start_changelog(counts, out_path, checkpoint_path, available_now, interval)
 
 
-def hour_histogram_from_changelog(spark: SparkSession, path: str) -> DataFrame:
+def hour_histogram_from_changelog(spark: SparkSession, path: str, snapshot: str | None = None) -> DataFrame:
     """The 24-hour histogram of every domain seen so far, zero-filled."""
-    return fill_hours(latest_versions(spark, path, ["domain", "hour"], ["hits"]), ("domain",))
+    return fill_hours(latest_versions(spark, path, ["domain", "hour"], ["hits"], snapshot), ("domain",))
 
 
 def start_top_paths_stream(
@@ -211,9 +211,11 @@ def start_top_paths_stream(
     return _start_changelog(counts, out_path, checkpoint_path, available_now, interval)
 
 
-def top_paths_from_changelog(spark: SparkSession, path: str, limit: int = 25) -> DataFrame:
+def top_paths_from_changelog(
+    spark: SparkSession, path: str, limit: int = 25, snapshot: str | None = None
+) -> DataFrame:
     """Each domain's ``limit`` most requested paths, ties by ascending value."""
-    latest = latest_versions(spark, path, ["domain", "value"], ["hits"])
+    latest = latest_versions(spark, path, ["domain", "value"], ["hits"], snapshot)
     w = Window.partitionBy("domain").orderBy(F.desc("hits"), F.asc("value"))
     return latest.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= limit).drop("_rn")
 
@@ -237,10 +239,10 @@ def start_totals_stream(
     return _start_changelog(counters, out_path, checkpoint_path, available_now, interval)
 
 
-def totals_from_changelog(spark: SparkSession, path: str) -> DataFrame:
+def totals_from_changelog(spark: SparkSession, path: str, snapshot: str | None = None) -> DataFrame:
     """Hits, bots, direct hits, human visitor-days and first day per domain."""
     latest = latest_versions(
-        spark, path, ["domain", "visitor"], ["hits", "bots", "direct", "human", "first_day"]
+        spark, path, ["domain", "visitor"], ["hits", "bots", "direct", "human", "first_day"], snapshot
     )
     return latest.groupBy("domain").agg(
         F.sum("hits").cast("long").alias("hits"),
