@@ -42,6 +42,18 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/webtraffic/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new table under the work root and read it back.
+
+    Later steps then read files that every executor reaches instead of
+    recomputing ``df``, also after an executor is lost, and every reader sees
+    the same rows in the same partitions.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def spread_small_input(df: DataFrame) -> DataFrame:
     """Spread an input with fewer partitions than cores before heavy per-row work.
 
