@@ -13,6 +13,8 @@ def spark(tmp_path_factory):
         .appName("webtraffic-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.webtraffic.salt", "webtraffic-public-reporting-salt")
+        .config("spark.webtraffic.as_of", "2025-03-31")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )

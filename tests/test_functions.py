@@ -175,14 +175,36 @@ def test_week_starts_on_monday(spark):
     assert got == [d - dt.timedelta(days=d.weekday()) for d in days]
 
 
-def test_jobs_warn_when_no_salt_is_set(spark):
-    from webtraffic.plans import settings
+def test_jobs_refuse_to_run_without_a_salt(spark, data_root, tmp_path):
+    from webtraffic.functions.hashing import InvalidSaltError
+    from webtraffic.plans import jobs, settings
 
-    spark.conf.unset("spark.webtraffic.salt")
-    with pytest.warns(UserWarning, match="public salt"):
-        assert settings.salt(spark) == settings.PUBLIC_SALT
-    spark.conf.set("spark.webtraffic.salt", "a-private-salt-of-enough-bytes")
+    before = spark.conf.get("spark.webtraffic.salt")
+    tables, quarantine = str(data_root / "sf0.001"), tmp_path / "quarantine"
     try:
+        spark.conf.unset("spark.webtraffic.salt")
+        with pytest.raises(ValueError, match="salt"):
+            jobs.build_hits(spark, tables)
+        spark.conf.set("spark.webtraffic.salt", "")
+        with pytest.raises(InvalidSaltError):
+            jobs.ingest_json_log_lines(spark, tables, quarantine_path=str(quarantine))
+        assert not quarantine.exists()
+        spark.conf.set("spark.webtraffic.salt", "a-private-salt-of-enough-bytes")
         assert settings.salt(spark) == "a-private-salt-of-enough-bytes"
+        assert settings.salt(spark, "another-salt-of-enough-bytes") == "another-salt-of-enough-bytes"
     finally:
-        spark.conf.unset("spark.webtraffic.salt")
+        spark.conf.set("spark.webtraffic.salt", before)
+
+
+def test_report_date_defaults_to_today(spark):
+    import datetime as dt
+
+    from webtraffic.plans import settings
+
+    before = spark.conf.get("spark.webtraffic.as_of")
+    try:
+        spark.conf.unset("spark.webtraffic.as_of")
+        assert abs((settings.as_of(spark) - dt.date.today()).days) <= 1
+        assert settings.as_of(spark, "2024-02-29") == dt.date(2024, 2, 29)
+    finally:
+        spark.conf.set("spark.webtraffic.as_of", before)

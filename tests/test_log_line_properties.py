@@ -25,13 +25,15 @@ def lines(draw):
     if draw(st.booleans()):
         obj["host"] = draw(st.text(max_size=6))
     text = json.dumps(obj, ensure_ascii=draw(st.booleans()))
-    shape = draw(st.sampled_from(["as_is", "as_is", "as_is", "padded", "cut", "array", "plain"]))
+    shape = draw(st.sampled_from(["as_is", "as_is", "as_is", "padded", "cut", "array", "plain", "more"]))
     if shape == "padded":
         text = f"  {text}\n"
     elif shape == "cut":
         text = text[: max(1, len(text) // 2)]
     elif shape == "array":
         text = json.dumps([obj])
+    elif shape == "more":
+        text += draw(st.sampled_from([" x", "{}", text, ",1", ", 1]", "]", "}", "//"]))
     elif shape == "plain":
         text = "GET / HTTP/1.1"
     return text

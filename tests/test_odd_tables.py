@@ -90,7 +90,7 @@ def test_league_ranks_have_no_gaps(spark, odd):
     assert ranks == list(range(1, len(ranks) + 1))
 
 
-def test_heavy_hitter_summaries_keep_their_error_bound(spark):
+def test_heavy_paths_are_those_above_the_share(spark):
     import random
 
     rng = random.Random(5)
@@ -101,20 +101,12 @@ def test_heavy_hitter_summaries_keep_their_error_bound(spark):
             path = rng.choice(heavy) if rng.random() < 0.45 else f"/tail/{rng.randrange(3000)}"
             rows.append((domain, path, False))
     hits = spark.createDataFrame(rows, "domain string, path string, is_bot boolean").repartition(6)
-    k, share = 9, 0.1
-    found = {(r.domain, r.value): r.hits for r in approx.heavy_paths(hits, share, counters=k).collect()}
-    counts, totals = Counter(), Counter()
-    for d, p, _ in rows:
-        counts[(d, p)] += 1
-        totals[d] += 1
-    for (d, p), c in counts.items():
-        n = totals[d]
-        if c >= (share + 1 / (k + 1)) * n:
-            assert (d, p) in found
-        if c < share * n:
-            assert (d, p) not in found
-    assert all(0 <= counts[key] - est <= totals[key[0]] / (k + 1) for key, est in found.items())
-    assert len(found) >= 4
+    share = 0.1
+    found = {(r.domain, r.value): r.hits for r in approx.heavy_paths(hits, share).collect()}
+    counts, totals = Counter((d, p) for d, p, _ in rows), Counter(d for d, _, _ in rows)
+    # Fewer distinct paths than a sketch tracks: its counts are exact.
+    assert found == {key: n for key, n in counts.items() if n >= share * totals[key[0]]}
+    assert len(found) == 4
 
 
 @pytest.mark.parametrize("name", ["totals_by_domain", "daily_visitors_by_domain", "top_paths_by_domain", "domain_league_table", "hour_histogram_by_domain"])

@@ -16,9 +16,16 @@ READ_ONLY_JOBS = [
 ]
 
 
-def test_heavy_hitters_use_python_only_for_task_summaries(spark, tables_dir):
+def test_heavy_hitters_come_from_one_scan_without_python(spark, tables_dir):
     plan = plan_of(jobs.approx_top_paths(spark, tables_dir))
-    assert "MapInPandas" in plan and "BatchEvalPython" not in plan
+    assert plan.count("Scan parquet") == 2  # once in the tree, once in its details
+    assert not any(node in plan for node in PYTHON_NODES)
+
+
+def test_log_reports_shuffle_few_columns(spark, tables_dir):
+    plan = plan_of(jobs.log_totals_by_domain(spark, tables_dir))
+    exchanged = [part.split("\n")[1] for part in plan.split(") Exchange\n")[1:]]
+    assert exchanged and not any("user_agent" in row or "referer" in row for row in exchanged)
 
 
 def plan_of(df) -> str:

@@ -29,6 +29,7 @@ def test_request_log_reads_the_same_from_every_format(spark, tmp_path):
         # Spark's text writers default to milliseconds; keep the microseconds.
         writer = (
             df.write.option("header", True)
+            .option("escape", '"')
             .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
@@ -39,6 +40,19 @@ def test_request_log_reads_the_same_from_every_format(spark, tmp_path):
         assert sorted(map(tuple, back.collect()), key=lambda r: r[0]) == REQUEST_ROWS, fmt
 
 
+def test_csv_of_another_writer_reads_back_unchanged(spark, tmp_path):
+    import csv
+
+    texts = ['/?q="x",y', 'a,b', '"', 'plain', ' spaced ', 'back\\slash"']
+    path = tmp_path / "log.csv"
+    with path.open("w", newline="", encoding="utf-8") as file:
+        writer = csv.writer(file)
+        writer.writerow(["request_id", "request_uri", "user_agent"])
+        writer.writerows([i, t, t[::-1]] for i, t in enumerate(texts))
+    back = {r.request_id: (r.request_uri, r.user_agent) for r in read_requests(spark, str(path), "csv").collect()}
+    assert back == {i: (t, t[::-1]) for i, t in enumerate(texts)}
+
+
 def test_missing_optional_columns_read_as_null(spark, tmp_path):
     df = spark.createDataFrame(REQUEST_ROWS, REQUESTS).drop("request_id", "domain")
     path = str(tmp_path / "noids")
@@ -71,6 +85,10 @@ LINES = [
     (11, '{"request_id": 11, "ts": 1741000000, "host": "a', False),
     (12, '{"request_id": 12, "ts": 1.5}', False),
     (13, '{"request_id": "13", "ts": 1741000000}', False),
+    (14, '{"request_id": 14, "ts": 1741000000} garbage', False),
+    (15, '{"request_id": 15, "ts": 1741000000}{"request_id": 16, "ts": 1741000000}', False),
+    (16, '{"request_id": 16, "ts": 1741000000}, {"request_id": 17, "ts": 1741000000}', False),
+    (17, '{"request_id": 17, "ts": 1741000000}]', False),
 ]
 
 
@@ -144,6 +162,27 @@ def test_export_writes_one_file_per_domain_including_null(spark, tmp_path):
     assert back.where(F.col("domain").isNull()).count() == 4
 
 
+def test_exports_of_odd_domain_names_read_back_unchanged(spark, tmp_path):
+    names = ['a"b', "", None, "none", "a,b", " a ", "x=y/z"]
+    schema = "domain string, day date, direct_unique_visitors long, unique_visitors long, filtered_bot_hits long"
+    rows = [(name, dt.date(2025, 3, 1 + i), i, i, i) for i, name in enumerate(names)]
+    path = tmp_path / "odd"
+    write_daily_csv(spark.createDataFrame(rows, schema), str(path))
+    assert sorted(map(tuple, read_daily_csv(spark, str(path)).collect()), key=lambda r: r[1]) == rows
+    assert len([f for f in path.rglob("*.csv") if f.stat().st_size]) == len(names)
+
+
+def test_two_logs_accumulate_in_one_store_with_few_files_per_day(spark, data_root, tmp_path):
+    from webtraffic.plans import jobs
+
+    store, bad = str(tmp_path / "hits"), str(tmp_path / "bad")
+    tables = str(data_root / "sf0.001")
+    first = jobs.ingest_request_log(spark, tables, store_path=store, quarantine_path=bad).count()
+    assert jobs.ingest_request_log(spark, tables, store_path=store, quarantine_path=bad).count() == first > 0
+    days = [d for d in (tmp_path / "hits").iterdir() if d.name.startswith("day=")]
+    assert all(len(list(d.glob("*.parquet"))) == 1 for d in days)
+
+
 def test_broken_json_request_lines_are_quarantined_with_their_text(spark, tmp_path):
     path = tmp_path / "log.json"
     # Made-up log lines: one good, one cut short, one plain text.

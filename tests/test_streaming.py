@@ -42,19 +42,46 @@ def test_streamed_hits_equal_batch_hits(spark, tmp_path, arriving):
     assert _rows(read_hits(spark, out)) == _rows(batch)
 
 
-def test_running_aggregates_equal_batch_after_restarts(spark, tmp_path, arriving):
-    log, deliver = arriving
-    domains = domains_df(spark)
+def test_late_files_and_late_copies_are_recorded_once(spark, tmp_path):
+    """A file received three days late is stored, and copies days apart give one hit."""
+    base = requests_df(spark)
+    out, bad, ckpt, source = (str(tmp_path / n) for n in ("hits", "bad", "ckpt", "source"))
+    for ids, day in [((1, 8), 10), ((9, 12), 11), ((13, 99), 8), ((1, 12), 15)]:
+        received = F.lit(dt.datetime(2024, 3, day))
+        log = base.where(F.col("request_id").between(*ids)).withColumn("received_at", received)
+        log.write.mode("append").parquet(source)
+        arriving = streams.read_request_stream(spark, source)
+        for q in streams.start_hit_stream(arriving, domains_df(spark), SALT, out, bad, ckpt, available_now=True):
+            q.awaitTermination()
+    assert _rows(read_hits(spark, out)) == _rows(ingest.ingest_hits(base, domains_df(spark), SALT))
+
+
+@pytest.fixture
+def recording(spark, tmp_path, arriving):
+    """Records one more slice into a hit store and returns the store as a stream."""
+    _, deliver = arriving
+    store, bad, ckpt = (str(tmp_path / n) for n in ("store", "store-bad", "store-ckpt"))
+
+    def record(k):
+        for q in streams.start_hit_stream(deliver(k), domains_df(spark), SALT, store, bad, ckpt, available_now=True):
+            q.awaitTermination()
+        return streams.read_hit_stream(spark, store)
+
+    return record
+
+
+def test_running_aggregates_equal_batch_after_restarts(spark, tmp_path, arriving, recording):
+    log, _ = arriving
     paths = [str(tmp_path / n) for n in ("h", "hc", "t", "tc", "p", "pc")]
     for k in range(3):
-        stream = deliver(k)
+        hits = recording(k)
         for q in [
-            streams.start_hour_histogram_stream(stream, domains, SALT, paths[0], paths[1], available_now=True),
-            streams.start_totals_stream(stream, domains, SALT, paths[2], paths[3], available_now=True),
-            streams.start_top_paths_stream(stream, domains, SALT, paths[4], paths[5], available_now=True),
+            streams.start_hour_histogram_stream(hits, paths[0], paths[1], available_now=True),
+            streams.start_totals_stream(hits, paths[2], paths[3], available_now=True),
+            streams.start_top_paths_stream(hits, paths[4], paths[5], available_now=True),
         ]:
             q.awaitTermination()
-    batch = ingest.ingest_hits(log, domains, SALT)
+    batch = ingest.ingest_hits(log, domains_df(spark), SALT)
     assert _rows(streams.hour_histogram_from_changelog(spark, paths[0])) == _rows(
         reports.hour_histogram(batch, ("domain",))
     )
@@ -80,14 +107,12 @@ def test_daily_stream_emits_closed_days_only(spark, tmp_path, arriving):
     }
 
 
-def test_compacted_changelog_reads_the_same(spark, tmp_path, arriving):
-    _, deliver = arriving
-    domains = domains_df(spark)
+def test_compacted_changelog_reads_the_same(spark, tmp_path, recording):
     log, ckpt = str(tmp_path / "t"), str(tmp_path / "tc")
     snap = str(tmp_path / "snapshot")
     keys, values = ["domain", "visitor"], ["hits", "bots", "direct", "human", "first_day"]
     for k in range(3):
-        streams.start_totals_stream(deliver(k), domains, SALT, log, ckpt, available_now=True).awaitTermination()
+        streams.start_totals_stream(recording(k), log, ckpt, available_now=True).awaitTermination()
         if k == 1:
             streams.compact_changelog(spark, log, keys, values, snap)
     full = _rows(streams.latest_versions(spark, log, keys, values))

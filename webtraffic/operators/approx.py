@@ -12,7 +12,7 @@ so daily sketches roll up to any span without rescanning hits.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from webtraffic.operators.reports import human_hits
@@ -42,82 +42,25 @@ def approx_daily_uniques(hits: DataFrame, by=("domain",)) -> DataFrame:
     )
 
 
-# Counters per group in a heavy-hitter summary: the estimate of any count
-# is at most N / (COUNTERS + 1) below the truth, 0.4% of the group's rows.
-COUNTERS = 249
-MIN_SHARE = 0.005
+TOP_ITEMS = 200
+TRACKED_ITEMS = 10_000
+MIN_SHARE = 0.0075
 
 
-def _reduce_counters(counts, k: int):
-    """Misra-Gries reduction of (group, value) counts to at most k per group.
+def heavy_paths(hits: DataFrame, share: float = MIN_SHARE, by: str = "domain") -> DataFrame:
+    """Paths with at least ``share`` of a group's human hits, in one pass over the store.
 
-    Subtracting each group's (k+1)-th largest count from all its counts and
-    dropping the ones that fall to zero keeps the summary mergeable and the
-    undercount of every value within N / (k + 1).
+    Each group keeps a frequent-items sketch of at most ``TRACKED_ITEMS`` paths,
+    so a long tail of distinct paths is never shuffled.  A null group is a group
+    of its own.
     """
-    import pandas as pd
-
-    ordered = counts.sort_values(["_g", "n"], ascending=[True, False], kind="stable")
-    rank = ordered.groupby("_g", sort=False, dropna=False).cumcount()
-    cut = ordered.loc[rank == k, ["_g", "n"]].rename(columns={"n": "_cut"})
-    merged = ordered.merge(cut, on="_g", how="left")
-    merged["n"] = merged["n"] - merged["_cut"].fillna(0).astype("int64")
-    return merged.loc[merged["n"] > 0, ["_g", "value", "n"]].reset_index(drop=True) if len(merged) else pd.DataFrame(
-        {"_g": pd.Series(dtype="object"), "value": pd.Series(dtype="object"), "n": pd.Series(dtype="int64")}
+    sketched = human_hits(hits).groupBy(by).agg(
+        F.count(F.lit(1)).alias("_total"),
+        F.expr(f"approx_top_k(path, {TOP_ITEMS}, {TRACKED_ITEMS})").alias("_top"),
     )
-
-
-def _summarize_partition(k: int):
-    """Per task: a bounded heavy-hitter summary per group, plus the group's row count."""
-
-    def run(batches):
-        import pandas as pd
-
-        summary = None
-        totals = {}
-        for batch in batches:
-            if batch.empty:
-                continue
-            key = batch["_g"].astype("object").where(batch["_g"].notna(), None)
-            for g, n in key.value_counts(dropna=False).items():
-                totals[g] = totals.get(g, 0) + int(n)
-            counts = batch.assign(_g=key).groupby(["_g", "value"], dropna=False).size().rename("n").reset_index()
-            if summary is not None:
-                counts = pd.concat([summary, counts]).groupby(["_g", "value"], dropna=False)["n"].sum().reset_index()
-            summary = _reduce_counters(counts, k)
-        rows = [] if summary is None else [summary.assign(total=False)]
-        if totals:
-            rows.append(pd.DataFrame({"_g": list(totals), "value": None, "n": list(totals.values()), "total": True}))
-        if rows:
-            yield pd.concat(rows, ignore_index=True)
-
-    return run
-
-
-def heavy_paths(hits: DataFrame, share: float = MIN_SHARE, by: str = "domain", counters: int = COUNTERS) -> DataFrame:
-    """Paths with at least ``share`` of a group's human hits, in one bounded pass.
-
-    Each task keeps a Misra-Gries summary of at most ``counters`` paths per
-    group (Arrow batches, pandas inside the task), so a long tail of distinct
-    paths never leaves the task.  Summaries are merged by summing per
-    (group, path) and reduced again per group, keeping the top counters with
-    a window limit that Spark applies before its shuffle.  A reported count
-    is at most N / (counters + 1) below the true one, so with 249 counters
-    and a 0.5% cut every path with 1% of a group's hits is reported and no
-    path under 0.5% is.  A null group is a group of its own.
-    """
-    human = human_hits(hits).select(F.col(by).alias("_g"), F.col("path").alias("value"))
-    schema = "_g string, value string, n long, total boolean"
-    summaries = human.mapInPandas(_summarize_partition(counters), schema)
-    sizes = summaries.where(F.col("total")).groupBy("_g").agg(F.sum("n").alias("_total"))
-    merged = summaries.where(~F.col("total")).groupBy("_g", "value").agg(F.sum("n").alias("n"))
-    w = Window.partitionBy("_g").orderBy(F.desc("n"), F.asc("value"))
-    ranked = merged.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= counters + 1)
-    cut = ranked.where(F.col("_rank") == counters + 1).select(F.col("_g").alias("_cut_g"), F.col("n").alias("_cut"))
-    kept = ranked.join(cut, ranked["_g"].eqNullSafe(cut["_cut_g"]), "left").withColumn(
-        "n", F.col("n") - F.coalesce(F.col("_cut"), F.lit(0))
-    )
-    sized = kept.join(sizes.withColumnRenamed("_g", "_size_g"), kept["_g"].eqNullSafe(F.col("_size_g")), "inner")
-    return sized.where((F.col("n") > 0) & (F.col("n") >= F.col("_total") * F.lit(share))).select(
-        F.col("_g").alias(by), "value", F.col("n").alias("hits")
+    return (
+        sketched.select(by, "_total", F.explode("_top").alias("_found"))
+        .select(by, "_total", F.col("_found.item").alias("value"), F.col("_found.count").alias("hits"))
+        .where(F.col("hits") >= F.col("_total") * share)
+        .drop("_total")
     )

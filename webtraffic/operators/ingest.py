@@ -71,6 +71,11 @@ def with_domain_settings(
         F.when(token_ok(F.col("stats_token")), F.col("stats_token")).alias(_TOKEN),
         F.coalesce(F.col("behind_proxy"), F.lit(False)).alias(_TRUSTED),
     )
+    # A domain listed twice must not double its requests.
+    settings = (
+        settings.groupBy("_settings_domain").agg(F.max(F.struct(_TOKEN, _TRUSTED)).alias("_s"))
+        .select("_settings_domain", f"_s.{_TOKEN}", f"_s.{_TRUSTED}")
+    )
     joined = lookup_join(requests, settings, "domain", "_settings_domain", "left", max_broadcast_rows)
     return joined.drop("_settings_domain").withColumn(_TRUSTED, F.coalesce(F.col(_TRUSTED), F.lit(False)))
 

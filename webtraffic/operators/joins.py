@@ -55,12 +55,12 @@ def lookup_join(
         return big.join(F.broadcast(small), same(big[big_key], small[small_key]), how)
     # A stream is joined per micro-batch, whose size bounds any hot key.
     hot = [] if big.isStreaming else hot_keys(big, big_key)
-    if not hot:
-        return big.join(small, same(big[big_key], small[small_key]), how)
-    is_hot_big: Column = F.col(big_key).isin(hot)
+    # All rows without a key would meet in one task as well.
+    is_hot_big = F.col(big_key).isNull() | F.coalesce(F.col(big_key).isin(hot), F.lit(False))
     row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
     salted_big = big.withColumn("_salt", F.when(is_hot_big, F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)))
-    spread = F.when(F.col(small_key).isin(hot), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    is_hot_small = F.col(small_key).isNull() | F.coalesce(F.col(small_key).isin(hot), F.lit(False))
+    spread = F.when(is_hot_small, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
     salted_small = small.withColumn("_small_salt", F.explode(spread))
     cond = same(salted_big[big_key], salted_small[small_key]) & (salted_big["_salt"] == salted_small["_small_salt"])
     return salted_big.join(salted_small, cond, how).drop("_salt", "_small_salt")

@@ -2,9 +2,10 @@
 
 A job reads the tables it needs with their fixed schemas, applies the
 operators of this package and returns the result as a DataFrame.  Jobs that
-must leave tables behind (quarantine, hit store, CSV files) write them under
-a new folder in the session's checkpoint folder and return what they wrote,
-read back.  Parameters come from session settings (see ``settings``).
+leave tables behind (quarantine, hit store, CSV files) write them where the
+caller says, or else to a new folder in the session's checkpoint folder, and return what they wrote,
+read back.  Salt, report date and domain come from session settings when they
+are not passed (see ``settings``).
 """
 
 from __future__ import annotations
@@ -15,10 +16,11 @@ from pyspark.sql import functions as F
 from webtraffic.operators import approx, audit, ingest, portfolio, reports
 from webtraffic.plans import dashboard, settings
 from webtraffic.schema import EXPORT_DAYS
-from webtraffic.session import new_work_dir, spread_small_input
+from webtraffic.session import new_work_dir, staged
 from webtraffic.sources import export, store
-from webtraffic.sources.log_lines import stage_parsed_lines
+from webtraffic.sources.log_lines import parse_log_lines as parse_lines
 from webtraffic.sources import tables
+from webtraffic.streaming import requests as streams
 from webtraffic.sources.tables import (
     read_domains,
     read_hits,
@@ -42,9 +44,14 @@ def _domains(spark, d):
     return read_domains(spark, table_path(d, "domains"))
 
 
-def _ingested(spark, d) -> DataFrame:
-    """Hits of the request log as the recording rule stores them."""
-    return ingest.ingest_hits(_requests(spark, d), _domains(spark, d), settings.salt(spark))
+def _ingested(spark, d, salt) -> DataFrame:
+    """What reports need of the request log's hits, one row per request id.
+
+    Repeated log lines are exact copies, so their hits are too.  Removing them
+    after the recording rule shuffles these few columns instead of whole requests.
+    """
+    hits = ingest.build_hits(_requests(spark, d), _domains(spark, d), settings.salt(spark, salt))
+    return hits.select("request_id", "domain", "day", "visitor", "is_bot", "is_direct").distinct()
 
 
 def _single_domain(spark, d) -> str:
@@ -110,10 +117,10 @@ def flag_direct(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.flag_direct(_requests(spark, tables_dir)).select("request_id", "is_bot", "is_direct")
 
 
-def pseudonymize_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
+def pseudonymize_visitors(spark: SparkSession, tables_dir: str, salt: str | None = None) -> DataFrame:
     """Day and visitor pseudonym of every request with a time."""
     return ingest.pseudonymize_visitors(
-        spread_small_input(_requests(spark, tables_dir)), _domains(spark, tables_dir), settings.salt(spark)
+        _requests(spark, tables_dir), _domains(spark, tables_dir), settings.salt(spark, salt)
     )
 
 
@@ -122,62 +129,118 @@ def truncate_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.truncate_fields(_requests(spark, tables_dir))
 
 
-def build_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+def build_hits(spark: SparkSession, tables_dir: str, salt: str | None = None) -> DataFrame:
     """One hit per request row with a time that is not a report view."""
-    requests = spread_small_input(_requests(spark, tables_dir))
-    return ingest.build_hits(requests, _domains(spark, tables_dir), settings.salt(spark))
-
-
-def ingest_request_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Record the request log: quarantine, de-duplicate, build and append hits.
-
-    The salt is checked before anything is written.  Returns the new store.
+    requests = _requests(spark, tables_dir)
+    return ingest.build_hits(requests, _domains(spark, tables_dir), settings.salt(spark, salt))
+
+
+def ingest_request_log(
+    spark: SparkSession,
+    tables_dir: str,
+    salt: str | None = None,
+    store_path: str | None = None,
+    quarantine_path: str | None = None,
+) -> DataFrame:
+    """Record the request log: quarantine, de-duplicate, build and add hits.
+
+    Hits whose request id ``store_path`` already holds are not added again, so
+    logs accumulate there over many runs.  Rows without a time are appended to
+    ``quarantine_path``.  The salt is checked before anything is written.
+    Returns the whole store.
     """
-    salt = settings.salt(spark)
     requests = _requests(spark, tables_dir)
-    hits = ingest.ingest_hits(requests, _domains(spark, tables_dir), salt)
+    hits = ingest.ingest_hits(requests, _domains(spark, tables_dir), settings.salt(spark, salt))
     _, invalid = ingest.split_invalid(requests)
-    store.write_quarantine(invalid, new_work_dir(spark, "quarantine-requests"))
-    path = new_work_dir(spark, "hit-store")
-    store.append_hits(hits, path)
-    return read_hits(spark, path)
-
-
-def log_totals_by_domain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store.write_quarantine(invalid, quarantine_path or new_work_dir(spark, "quarantine-requests"))
+    if store_path is None:
+        store_path = new_work_dir(spark, "hit-store")
+        store.append_hits(hits, store_path)
+    else:
+        store.merge_hits(spark, store_path, hits)
+    return read_hits(spark, store_path)
+
+
+def log_totals_by_domain(
+    spark: SparkSession, tables_dir: str, salt: str | None = None, as_of: str | None = None
+) -> DataFrame:
     """Headline totals per domain label straight from the request log."""
-    return reports.totals(_ingested(spark, tables_dir), settings.as_of(spark), BY_DOMAIN)
+    return reports.totals(_ingested(spark, tables_dir, salt), settings.as_of(spark, as_of), BY_DOMAIN)
 
 
-def log_daily_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+def log_daily_export(spark: SparkSession, tables_dir: str, salt: str | None = None) -> DataFrame:
     """Export rows per domain label straight from the request log."""
-    return reports.daily_export(_ingested(spark, tables_dir), BY_DOMAIN, EXPORT_DAYS)
+    return reports.daily_export(_ingested(spark, tables_dir, salt), BY_DOMAIN, EXPORT_DAYS)
 
 
 # ------------------------------------------------------------ collector lines
 
 
-def parse_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+def parse_log_lines(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Request rows of the well-formed collector lines; the rest go to quarantine."""
-    lines = spread_small_input(read_log_lines(spark, table_path(tables_dir, "log_lines")))
-    good, bad = stage_parsed_lines(lines, new_work_dir(spark, "parsed-lines"))
-    store.write_quarantine(bad, new_work_dir(spark, "quarantine-lines"))
+    good, bad = parse_lines(read_log_lines(spark, table_path(tables_dir, "log_lines")))
+    store.write_quarantine(bad, quarantine_path or new_work_dir(spark, "quarantine-lines"))
     return good
 
 
-def ingest_json_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hits built from well-formed collector lines, appended to a hit store."""
-    salt = settings.salt(spark)
-    lines = spread_small_input(read_log_lines(spark, table_path(tables_dir, "log_lines")))
-    good, bad = stage_parsed_lines(lines, new_work_dir(spark, "parsed-lines"))
-    store.write_quarantine(bad, new_work_dir(spark, "quarantine-lines"))
-    built = ingest.build_hits(good, _domains(spark, tables_dir), salt, carry=("line_id",))
-    staged = new_work_dir(spark, "hit-staging")
-    built.write.parquet(staged)
-    hits = spark.read.schema(built.schema).parquet(staged)
-    store.append_hits(hits, new_work_dir(spark, "hit-store"))
+def ingest_json_log_lines(
+    spark: SparkSession,
+    tables_dir: str,
+    salt: str | None = None,
+    store_path: str | None = None,
+    quarantine_path: str | None = None,
+) -> DataFrame:
+    """Hits built from well-formed collector lines, appended to a hit store.
+
+    Lines are parsed once for the quarantine and once for the hits, so no
+    client address is written except in rejected lines.
+    """
+    salt = settings.salt(spark, salt)
+    good, bad = parse_lines(read_log_lines(spark, table_path(tables_dir, "log_lines")))
+    store.write_quarantine(bad, quarantine_path or new_work_dir(spark, "quarantine-lines"))
+    hits = staged(ingest.build_hits(good, _domains(spark, tables_dir), salt, carry=("line_id",)), "line-hits")
+    store.append_hits(hits, store_path or new_work_dir(spark, "hit-store"))
     return hits
 
 
+# ---------------------------------------------------------------- hit-store upkeep
+
+
+def stream_request_log(
+    spark: SparkSession,
+    tables_dir: str,
+    store_path: str,
+    quarantine_path: str,
+    checkpoint_path: str,
+    salt: str | None = None,
+) -> DataFrame:
+    """Record request files that arrived since the last run into a hit store; returns the store."""
+    arriving = streams.read_request_stream(spark, table_path(tables_dir, "requests"))
+    queries = streams.start_hit_stream(
+        arriving, _domains(spark, tables_dir), settings.salt(spark, salt), store_path, quarantine_path,
+        checkpoint_path, available_now=True,
+    )
+    for query in queries:
+        query.awaitTermination()
+    return read_hits(spark, store_path)
+
+
+def erase_domain_hits(spark: SparkSession, tables_dir: str, domain: str, out_path: str) -> DataFrame:
+    """Write the hit store without one domain's rows to ``out_path``."""
+    return store.erase_domain(spark, table_path(tables_dir, "hits"), domain, out_path)
+
+
+def refresh_daily_table(
+    spark: SparkSession, tables_dir: str, daily_path: str, out_path: str, salt: str | None = None
+) -> DataFrame:
+    """Merge the request log into the hit store and bring a daily table up to date, written to ``out_path``."""
+    hits_path = table_path(tables_dir, "hits")
+    new_hits = ingest.ingest_hits(_requests(spark, tables_dir), _domains(spark, tables_dir), settings.salt(spark, salt))
+    fresh = store.merge_hits(spark, hits_path, new_hits)
+    store.refresh_daily(_hits(spark, tables_dir), spark.read.parquet(daily_path), fresh).write.parquet(out_path)
+    return spark.read.parquet(out_path)
+
+
 # ---------------------------------------------------------------- portfolio
 
 
@@ -186,9 +249,9 @@ def validate_domain_config(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.validate_domain_config(_domains(spark, tables_dir))
 
 
-def domain_league_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+def domain_league_table(spark: SparkSession, tables_dir: str, as_of: str | None = None) -> DataFrame:
     """Portfolio domains ranked by direct hits per week."""
-    return portfolio.domain_league_table(_hits(spark, tables_dir), _domains(spark, tables_dir), settings.as_of(spark))
+    return portfolio.domain_league_table(_hits(spark, tables_dir), _domains(spark, tables_dir), settings.as_of(spark, as_of))
 
 
 def quiet_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -196,9 +259,9 @@ def quiet_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
     return portfolio.quiet_domains(_hits(spark, tables_dir), _domains(spark, tables_dir))
 
 
-def deep_link_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
+def deep_link_domains(spark: SparkSession, tables_dir: str, as_of: str | None = None) -> DataFrame:
     """Busy domains whose visitors ask for paths beyond the root."""
-    return portfolio.deep_link_domains(_hits(spark, tables_dir), settings.as_of(spark))
+    return portfolio.deep_link_domains(_hits(spark, tables_dir), settings.as_of(spark, as_of))
 
 
 def non_marketplace_referrers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -225,19 +288,19 @@ def traffic_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.traffic_counts(_hits(spark, tables_dir))
 
 
-def measurement_span(spark: SparkSession, tables_dir: str) -> DataFrame:
+def measurement_span(spark: SparkSession, tables_dir: str, as_of: str | None = None) -> DataFrame:
     """First day and days measured per domain."""
-    return reports.measurement_span(_hits(spark, tables_dir), settings.as_of(spark), BY_DOMAIN)
+    return reports.measurement_span(_hits(spark, tables_dir), settings.as_of(spark, as_of), BY_DOMAIN)
 
 
-def totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+def totals(spark: SparkSession, tables_dir: str, as_of: str | None = None) -> DataFrame:
     """The headline record over the whole store."""
-    return reports.totals(_hits(spark, tables_dir), settings.as_of(spark))
+    return reports.totals(_hits(spark, tables_dir), settings.as_of(spark, as_of))
 
 
-def totals_by_domain(spark: SparkSession, tables_dir: str) -> DataFrame:
+def totals_by_domain(spark: SparkSession, tables_dir: str, as_of: str | None = None) -> DataFrame:
     """The headline record of every domain."""
-    return reports.totals(_hits(spark, tables_dir), settings.as_of(spark), BY_DOMAIN)
+    return reports.totals(_hits(spark, tables_dir), settings.as_of(spark, as_of), BY_DOMAIN)
 
 
 def daily_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -265,59 +328,59 @@ def hourly_share_of_peak(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.hourly_share_of_peak(_hits(spark, tables_dir), BY_DOMAIN)
 
 
-def recent_days(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each domain's newest 90 days with data."""
-    return reports.recent_days(reports.daily_visitors(_hits(spark, tables_dir), BY_DOMAIN), 90, BY_DOMAIN)
+def recent_days(spark: SparkSession, tables_dir: str, days: int = 90) -> DataFrame:
+    """Each domain's newest days with data."""
+    return reports.recent_days(reports.daily_visitors(_hits(spark, tables_dir), BY_DOMAIN), days, BY_DOMAIN)
 
 
-def daily_share_of_peak(spark: SparkSession, tables_dir: str) -> DataFrame:
+def daily_share_of_peak(spark: SparkSession, tables_dir: str, days: int = 90) -> DataFrame:
     """Recent days scaled against each domain's peak day."""
-    return reports.daily_share_of_peak(_hits(spark, tables_dir), 90, BY_DOMAIN)
+    return reports.daily_share_of_peak(_hits(spark, tables_dir), days, BY_DOMAIN)
 
 
-def direct_referred_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+def direct_referred_split(spark: SparkSession, tables_dir: str, days: int = 14, width: int = 40) -> DataFrame:
     """Recent days split into direct and referred bar units."""
-    return reports.direct_referred_split(_hits(spark, tables_dir), 14, 40, BY_DOMAIN)
+    return reports.direct_referred_split(_hits(spark, tables_dir), days, width, BY_DOMAIN)
 
 
-def top_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_values(spark: SparkSession, tables_dir: str, column: str = "path", limit: int = 25) -> DataFrame:
     """Most requested paths per domain, ranked."""
-    return reports.top_values(_hits(spark, tables_dir), "path", 25, BY_DOMAIN, with_rank=True)
+    return reports.top_values(_hits(spark, tables_dir), column, limit, BY_DOMAIN, with_rank=True)
 
 
-def top_referers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 25 most frequent non-empty referrers over the whole store."""
-    return reports.top_referers(_hits(spark, tables_dir), 25)
+def top_referers(spark: SparkSession, tables_dir: str, limit: int = 25) -> DataFrame:
+    """The ``limit`` most frequent non-empty referrers over the whole store."""
+    return reports.top_referers(_hits(spark, tables_dir), limit)
 
 
-def top_referers_by_domain(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 25 most frequent non-empty referrers of every domain."""
-    return reports.top_referers(_hits(spark, tables_dir), 25, BY_DOMAIN)
+def top_referers_by_domain(spark: SparkSession, tables_dir: str, limit: int = 25) -> DataFrame:
+    """The ``limit`` most frequent non-empty referrers of every domain."""
+    return reports.top_referers(_hits(spark, tables_dir), limit, BY_DOMAIN)
 
 
-def top_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 25 most requested paths over the whole store."""
-    return reports.top_paths(_hits(spark, tables_dir), 25)
+def top_paths(spark: SparkSession, tables_dir: str, limit: int = 25) -> DataFrame:
+    """The ``limit`` most requested paths over the whole store."""
+    return reports.top_paths(_hits(spark, tables_dir), limit)
 
 
-def top_paths_by_domain(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 25 most requested paths of every domain."""
-    return reports.top_paths(_hits(spark, tables_dir), 25, BY_DOMAIN)
+def top_paths_by_domain(spark: SparkSession, tables_dir: str, limit: int = 25) -> DataFrame:
+    """The ``limit`` most requested paths of every domain."""
+    return reports.top_paths(_hits(spark, tables_dir), limit, BY_DOMAIN)
 
 
-def deep_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 25 most requested paths other than the root, per domain."""
-    return reports.deep_paths(_hits(spark, tables_dir), 25, BY_DOMAIN)
+def deep_paths(spark: SparkSession, tables_dir: str, limit: int = 25) -> DataFrame:
+    """The ``limit`` most requested paths other than the root, per domain."""
+    return reports.deep_paths(_hits(spark, tables_dir), limit, BY_DOMAIN)
 
 
-def daily_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Export rows: per domain the newest 3650 days, oldest first."""
-    return reports.daily_export(_hits(spark, tables_dir), BY_DOMAIN, EXPORT_DAYS)
+def daily_export(spark: SparkSession, tables_dir: str, days: int = EXPORT_DAYS) -> DataFrame:
+    """Export rows: each domain's newest days, oldest first."""
+    return reports.daily_export(_hits(spark, tables_dir), BY_DOMAIN, days)
 
 
-def export_daily_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+def export_daily_csv(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Write one CSV per domain and return the rows read back from the files."""
-    path = new_work_dir(spark, "daily-export")
+    path = path or new_work_dir(spark, "daily-export")
     export.write_daily_csv(reports.daily_export(_hits(spark, tables_dir), BY_DOMAIN, EXPORT_DAYS), path)
     return export.read_daily_csv(spark, path)
 
@@ -327,20 +390,20 @@ def weekly_direct_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.weekly_direct_visitors(_hits(spark, tables_dir), BY_DOMAIN)
 
 
-def dashboard_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def dashboard_report(spark: SparkSession, tables_dir: str, as_of: str | None = None, days: int = 90, top: int = 25) -> DataFrame:
     """Every dashboard figure of every domain."""
-    return dashboard.dashboard_report(_hits(spark, tables_dir), settings.as_of(spark))
+    return dashboard.dashboard_report(_hits(spark, tables_dir), settings.as_of(spark, as_of), days, top)
 
 
-def command_line_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def command_line_summary(spark: SparkSession, tables_dir: str, as_of: str | None = None, domain: str | None = None, days: int = 14, width: int = 40) -> DataFrame:
     """The command-line summary of one domain."""
-    domain = _single_domain(spark, tables_dir)
-    return dashboard.command_line_summary(_hits(spark, tables_dir), domain, settings.as_of(spark))
+    domain = _single_domain(spark, tables_dir) if domain is None else domain
+    return dashboard.command_line_summary(_hits(spark, tables_dir), domain, settings.as_of(spark, as_of), days, width)
 
 
 def bot_flag_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored hits whose bot flag disagrees with today's rule."""
-    return audit.bot_flag_audit(spread_small_input(_hits(spark, tables_dir)))
+    return audit.bot_flag_audit(_hits(spark, tables_dir))
 
 
 def approx_humans_by_domain(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -363,9 +426,9 @@ def histogram_flatness(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.histogram_flatness(_hits(spark, tables_dir), BY_DOMAIN)
 
 
-def traffic_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+def traffic_band(spark: SparkSession, tables_dir: str, as_of: str | None = None) -> DataFrame:
     """Each domain's interpretation band after its measurement span."""
-    return portfolio.traffic_band(_hits(spark, tables_dir), settings.as_of(spark), BY_DOMAIN)
+    return portfolio.traffic_band(_hits(spark, tables_dir), settings.as_of(spark, as_of), BY_DOMAIN)
 
 
 def impersonating_crawlers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -373,6 +436,6 @@ def impersonating_crawlers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.impersonating_crawlers(_hits(spark, tables_dir))
 
 
-def top_referer_hosts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 25 most frequent referrer hosts among human hits of every domain."""
-    return reports.top_referer_hosts(_hits(spark, tables_dir), 25, BY_DOMAIN)
+def top_referer_hosts(spark: SparkSession, tables_dir: str, limit: int = 25) -> DataFrame:
+    """The ``limit`` most frequent referrer hosts among human hits of every domain."""
+    return reports.top_referer_hosts(_hits(spark, tables_dir), limit, BY_DOMAIN)

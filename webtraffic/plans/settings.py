@@ -1,39 +1,33 @@
-"""Job parameters, read from session settings so one build serves every run.
+"""Job parameters that session settings can supply when a caller passes none.
 
 ``spark.webtraffic.salt``
-    Key of the visitor pseudonyms.  Without it the jobs use ``PUBLIC_SALT``,
-    a fixed public value that keeps reports reproducible but protects nobody;
-    production runs must set their own secret.
+    Secret key of the visitor pseudonyms.  Jobs that need it fail before they
+    read any data when it is neither passed nor set.
 ``spark.webtraffic.as_of``
-    Report date (yyyy-MM-dd) that ends the measurement span.  Without it the
-    jobs report as of ``DEFAULT_AS_OF``, the end of the quarter the bundled
-    request log covers, so reruns give identical figures.
+    Report date (yyyy-MM-dd) that ends the measurement span; today in UTC
+    when it is neither passed nor set.
 ``spark.webtraffic.domain``
-    Domain of single-domain jobs.  Without it they take the portfolio domain
-    with the smallest ``domain_id``.
+    Domain of single-domain jobs; the portfolio domain with the smallest
+    ``domain_id`` when it is neither passed nor set.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import warnings
 
 from pyspark.sql import SparkSession
 
-PUBLIC_SALT = "webtraffic-public-reporting-salt"
-DEFAULT_AS_OF = "2025-03-31"
+from webtraffic.functions.hashing import validate_salt
 
 
-def salt(spark: SparkSession) -> str:
-    chosen = spark.conf.get("spark.webtraffic.salt", None)
-    if chosen:
-        return chosen
-    warnings.warn(
-        "spark.webtraffic.salt is not set: visitor pseudonyms use the public salt and protect nobody",
-        stacklevel=2,
-    )
-    return PUBLIC_SALT
+def salt(spark: SparkSession, given: str | None = None) -> str:
+    chosen = spark.conf.get("spark.webtraffic.salt", None) if given is None else given
+    if chosen is None:
+        raise ValueError("pass a salt or set spark.webtraffic.salt: a secret of at least 16 bytes")
+    validate_salt(chosen)
+    return chosen
 
 
-def as_of(spark: SparkSession) -> dt.date:
-    return dt.date.fromisoformat(spark.conf.get("spark.webtraffic.as_of", None) or DEFAULT_AS_OF)
+def as_of(spark: SparkSession, given: dt.date | str | None = None) -> dt.date:
+    chosen = given or spark.conf.get("spark.webtraffic.as_of", None) or dt.datetime.now(dt.timezone.utc).date()
+    return chosen if isinstance(chosen, dt.date) else dt.date.fromisoformat(chosen)

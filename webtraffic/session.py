@@ -54,26 +54,6 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread an input with fewer partitions than cores before heavy per-row work.
-
-    A large input arrives as many file splits and is left alone.  A small
-    one (a single Parquet row group, say) would otherwise run hashing,
-    parsing and classification in one task while the other cores idle.
-    Streaming inputs are left alone.  Apply it to a fresh scan only: asking
-    a plan with a shuffle for its partition count runs that shuffle.
-    """
-    if df.isStreaming:
-        return df
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # A remote (Connect) session cannot see partitions; leave the input as is.
-        return df
-    return df.repartition(cores) if partitions < cores else df
-
-
 def with_shared_value(df: DataFrame, name: str, value: Column) -> DataFrame:
     """Add ``value`` as column ``name``, computed exactly once per row.
 

@@ -22,9 +22,13 @@ _TEXT_FIELDS = [
 _MIN_TS, _MAX_TS = -62135596800, 253402300799
 
 
+def _field(v: Column, field: str, kind: str) -> Column:
+    return F.try_variant_get(v, f"$[0].{field}", kind)
+
+
 def _json_type(v: Column, field: str) -> Column:
     """JSON type of a top-level field, null when the field is absent."""
-    return F.schema_of_variant(F.try_variant_get(v, f"$.{field}", "variant"))
+    return F.schema_of_variant(_field(v, field, "variant"))
 
 
 def _absent_null_or(v: Column, field: str, json_type: str) -> Column:
@@ -39,13 +43,17 @@ def with_parsed_line(lines: DataFrame) -> DataFrame:
     object whose ``ts`` is an integer and whose other known fields are absent,
     null or of their type.  Unknown fields and key order do not matter.
     """
-    # Parse once into a column of its own; the checks below all read it.
-    lines = with_shared_value(lines, "_v", F.try_parse_json(F.col("line")))
+    # The parser ignores text after a complete value.  In an array before a marker
+    # that only this line has, such text ends the array or breaks it, and the marker
+    # is not found.  The line is parsed once; the checks below all read the result.
+    marker = F.xxhash64("line")
+    marked = F.concat(F.lit("["), "line", F.lit(","), marker.cast("string"), F.lit("]"))
+    lines = with_shared_value(lines, "_v", F.try_parse_json(marked))
     v = F.col("_v")
-    is_object = F.try_variant_get(v, "$", "map<string,variant>").isNotNull()
-    ts_secs = F.try_variant_get(v, "$.ts", "long")
+    ts_secs = _field(v, "ts", "long")
     valid = (
-        is_object
+        (F.try_variant_get(v, "$[1]", "long") == marker)
+        & F.try_variant_get(v, "$[0]", "map<string,variant>").isNotNull()
         & (_json_type(v, "ts") == "BIGINT")
         & ts_secs.between(_MIN_TS, _MAX_TS)
         & _absent_null_or(v, "request_id", "BIGINT")
@@ -59,9 +67,9 @@ def with_parsed_line(lines: DataFrame) -> DataFrame:
         "received_at",
         "line",
         "_valid",
-        F.try_variant_get(v, "$.request_id", "long").alias("request_id"),
-        F.when(F.col("_valid"), F.timestamp_seconds(F.try_variant_get(v, "$.ts", "long"))).alias("ts"),
-        *[F.try_variant_get(v, f"$.{n}", "string").alias(n) for n in _TEXT_FIELDS],
+        _field(v, "request_id", "long").alias("request_id"),
+        F.when(F.col("_valid"), F.timestamp_seconds(_field(v, "ts", "long"))).alias("ts"),
+        *[_field(v, n, "string").alias(n) for n in _TEXT_FIELDS],
     )
 
 
@@ -75,19 +83,3 @@ def parse_log_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     good = parsed.where(F.col("_valid")).select("line_id", *REQUEST_COLUMNS)
     bad = parsed.where(~F.col("_valid")).select("line_id", "collector", "received_at", "line")
     return good, bad
-
-
-def stage_parsed_lines(lines: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
-    """Parse collector lines once into a table at ``path``; split it from there.
-
-    Parsing is the expensive step, and both the request rows and the
-    rejected lines are needed, so the parsed lines are written once and both
-    halves are read back from that table.
-    """
-    spark = lines.sparkSession
-    parsed = with_parsed_line(lines).drop("_v")
-    parsed.write.parquet(path)
-    staged = spark.read.schema(parsed.schema).parquet(path)
-    good = staged.where(F.col("_valid")).select("line_id", *REQUEST_COLUMNS)
-    bad = staged.where(~F.col("_valid")).select("line_id", "collector", "received_at", "line")
-    return good, bad

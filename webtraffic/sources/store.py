@@ -17,8 +17,12 @@ from webtraffic.sources.tables import read_hits
 
 
 def append_hits(hits: DataFrame, path: str) -> None:
-    """Append hits to the store, creating it on first write; no de-duplication."""
-    hits.select(*HIT_COLUMNS).write.mode("append").partitionBy("day").parquet(path)
+    """Append hits to the store, creating it on first write; no de-duplication.
+
+    Rows are brought together by day first, so a day gets few files; busy days
+    are split into several of the advisory partition size.
+    """
+    hits.select(*HIT_COLUMNS).hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(path)
 
 
 def write_quarantine(rows: DataFrame, path: str) -> None:
@@ -77,11 +81,13 @@ def touched_days(fresh: DataFrame) -> DataFrame:
 def refresh_daily(store_hits: DataFrame, daily: DataFrame, fresh: DataFrame) -> DataFrame:
     """The daily table after new hits: touched (domain, day) rows recomputed.
 
-    Only the touched days are read again from the store (the join on ``day``
-    lets Spark prune the store's day partitions); every other row of the
-    daily table is kept as it was.
+    Only the touched days are read again from the store: there is at most one
+    value per calendar day, so they are collected into a partition filter.
+    Every other row of the daily table is kept as it was.
     """
     keys = touched_days(fresh)
+    days = [row.day for row in keys.select("day").distinct().collect()]
+    store_hits = store_hits.where(F.col("day").isin(days))
     touched = keys.select(F.col("domain").alias("_t_domain"), F.col("day").alias("_t_day"))
     match_store = store_hits["domain"].eqNullSafe(touched["_t_domain"]) & (store_hits["day"] == touched["_t_day"])
     affected = store_hits.join(touched, match_store, "left_semi")

@@ -10,6 +10,10 @@ from pyspark.sql import types as T
 from webtraffic.schema import DOMAINS, HITS, LOG_LINES, MARKETPLACES, REQUESTS
 
 
+# Quotes inside a quoted field are doubled, as in RFC 4180.
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Location of a table in a folder of ``<name>.parquet`` tables."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -38,14 +42,7 @@ def read_fixed(spark: SparkSession, path: str, schema: T.StructType, format: str
         # An unquoted empty field is null and a quoted one ("") is an empty
         # string, as Spark writes them; the null marker must not be "", or
         # both would read as null.
-        raw = (
-            spark.read.option("header", True)
-            .option("inferSchema", False)
-            .option("nullValue", "\u0000")
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .csv(path)
-        )
+        raw = spark.read.options(**CSV_OPTIONS, nullValue="\u0000", inferSchema=False).csv(path)
         return _conform(raw, schema)
     if format == "json":
         return _conform(spark.read.schema(schema).json(path), schema)

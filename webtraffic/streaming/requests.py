@@ -3,19 +3,14 @@
 Every query here is checkpointed, so it can stop and restart at any point
 without losing or doubling rows:
 
-* ``start_hit_stream`` records hits with the batch recording rule and writes
-  them through the Parquet file sink, whose commit log makes the output
-  exactly-once.  Null-time rows go to a quarantine sink of their own.
-* Repeated log lines are copies with the same arrival time, so duplicates are
-  dropped within a watermark on ``received_at``; the state holds request ids
-  for that delay only.  A row that arrives more than the delay (one day)
-  behind the newest arrival already seen would be dropped by that
-  watermark, so the delay also bounds how far out of order files may come.  The recording rule itself is stateless, so rows that
-  arrive days after their event time are kept.
-* Running reports keep their state in Spark's state store and write each
-  micro-batch's changed rows, tagged with the batch id, to a change-log
-  table.  A reader takes the newest version of every key; replaying a batch
-  after a failure writes identical rows again and changes nothing.
+* ``start_hit_stream`` records each micro-batch with the batch recording rule
+  and adds the hits whose request id the store does not hold yet.  The store
+  itself tells repeated lines apart, however late a copy or a whole file
+  arrives, and repeating a batch after a failure adds nothing.
+* Running reports follow the hit store (``read_hit_stream``), keep their state
+  in Spark's state store and write each micro-batch's changed rows, tagged
+  with the batch id, to a change-log table.  A reader takes the newest version
+  of every key; replaying a batch writes identical rows and changes nothing.
 * ``start_daily_visitor_stream`` emits each (domain, day) once it closes: two
   chained windowed aggregations in append mode under a watermark on ``ts``.
 """
@@ -29,9 +24,10 @@ from pyspark.sql.streaming import StreamingQuery
 from webtraffic.functions.timefn import utc_hour
 from webtraffic.operators.reports import fill_hours
 from webtraffic.operators.ingest import build_hits
-from webtraffic.schema import HIT_COLUMNS, REQUESTS
+from webtraffic.functions.hashing import validate_salt
+from webtraffic.schema import HITS, REQUESTS
+from webtraffic.sources.store import merge_hits
 
-DEDUPE_DELAY = "1 day"
 CLOSE_DELAY = "7 days"
 
 
@@ -49,10 +45,9 @@ def _trigger(writer, available_now: bool, interval: str | None):
     return writer.trigger(processingTime=interval or "1 minute")
 
 
-def deduplicated_hits(requests: DataFrame, domains: DataFrame, salt: str, delay: str = DEDUPE_DELAY) -> DataFrame:
-    """Recorded hits of a request stream, one per request id."""
-    unique = requests.withWatermark("received_at", delay).dropDuplicatesWithinWatermark(["request_id"])
-    return build_hits(unique, domains, salt)
+def read_hit_stream(spark: SparkSession, store_path: str) -> DataFrame:
+    """Hits as they are added to an existing hit store, each once."""
+    return spark.readStream.schema(HITS).parquet(store_path)
 
 
 def start_hit_stream(
@@ -67,18 +62,16 @@ def start_hit_stream(
 ) -> list[StreamingQuery]:
     """Continuously record arriving requests into a day-partitioned hit store.
 
-    The streaming store must be a folder of its own: readers follow its sink
-    log, which a batch writer would not update.
+    The store may also have batch writers.  Requests without a time go to the
+    quarantine table.
     """
-    hits = deduplicated_hits(requests, domains, salt)
-    hit_writer = (
-        hits.select(*HIT_COLUMNS)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .partitionBy("day")
-        .option("path", hits_path)
-        .option("checkpointLocation", f"{checkpoint_path}/hits")
-    )
+    validate_salt(salt)
+
+    def record(batch: DataFrame, batch_id: int) -> None:
+        # Copies of a request give equal hits, also when they were received at different times.
+        merge_hits(batch.sparkSession, hits_path, build_hits(batch, domains, salt).distinct())
+
+    hit_writer = requests.writeStream.foreachBatch(record).option("checkpointLocation", f"{checkpoint_path}/hits")
     bad_writer = (
         requests.where(F.col("ts").isNull())
         .writeStream.format("parquet")
@@ -187,10 +180,9 @@ def compact_changelog(
 
 
 def start_hour_histogram_stream(
-    requests, domains, salt, out_path, checkpoint_path, available_now=False, interval=None
+    hits: DataFrame, out_path: str, checkpoint_path: str, available_now: bool = False, interval: str | None = None
 ) -> StreamingQuery:
     """Running non-bot hits per domain and UTC hour; every row is kept, late or not."""
-    hits = deduplicated_hits(requests, domains, salt)
     counts = hits.groupBy("domain", utc_hour(F.col("ts")).cast("long").alias("hour")).agg(
         F.count_if(~F.col("is_bot")).alias("hits")
     )
@@ -203,11 +195,10 @@ def hour_histogram_from_changelog(spark: SparkSession, path: str, snapshot: str
 
 
 def start_top_paths_stream(
-    requests, domains, salt, out_path, checkpoint_path, available_now=False, interval=None
+    hits: DataFrame, out_path: str, checkpoint_path: str, available_now: bool = False, interval: str | None = None
 ) -> StreamingQuery:
     """Running human hit counts per domain and exact path."""
-    hits = deduplicated_hits(requests, domains, salt).where(~F.col("is_bot"))
-    counts = hits.groupBy("domain", F.col("path").alias("value")).agg(F.count(F.lit(1)).alias("hits"))
+    counts = hits.where(~F.col("is_bot")).groupBy("domain", F.col("path").alias("value")).agg(F.count(F.lit(1)).alias("hits"))
     return _start_changelog(counts, out_path, checkpoint_path, available_now, interval)
 
 
@@ -221,14 +212,13 @@ def top_paths_from_changelog(
 
 
 def start_totals_stream(
-    requests, domains, salt, out_path, checkpoint_path, available_now=False, interval=None
+    hits: DataFrame, out_path: str, checkpoint_path: str, available_now: bool = False, interval: str | None = None
 ) -> StreamingQuery:
     """Running per-visitor-day counters of every domain.
 
     The state holds one row per (domain, visitor): exact distinct counting
     needs every visitor-day seen, and late rows are kept, so it cannot expire.
     """
-    hits = deduplicated_hits(requests, domains, salt)
     counters = hits.groupBy("domain", "visitor").agg(
         F.count(F.lit(1)).alias("hits"),
         F.count_if(F.col("is_bot")).alias("bots"),
