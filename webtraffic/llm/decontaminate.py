@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from webtraffic.llm.tokens import batches_of
+from webtraffic.llm.tokens import batches_of, in_text_batches
 from webtraffic.session import staged
 
 WINDOW_WORDS = 10
@@ -136,7 +136,7 @@ def benchmark_hits(
     total = items.agg(F.sum(F.octet_length("item_text"))).first()[0] or 0
     passes = int(total // pass_bytes) + 1
     schema = "n_words long, spans array<array<int>>, items array<long>"
-    out, source = docs, F.col(text)
+    out, source = in_text_batches(docs), F.col(text)
     for k in range(passes):
         part = items
         if passes > 1:

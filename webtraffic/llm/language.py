@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from webtraffic.llm.tokens import batches_of
+from webtraffic.llm.tokens import batches_of, in_text_batches
 
 UNDETERMINED = "und"
 HIDDEN = 12
@@ -200,7 +200,7 @@ def with_languages(docs: DataFrame, model: LanguageModel, text: str = "text") ->
         for texts in batches:
             rows = []
             for part in batches_of(texts):
-                lists = [words_of(t) if t and _LETTER.search(t) else [] for t in texts.iloc[part]]
+                lists = [words_of(t) if model.languages and t and _LETTER.search(t) else [] for t in texts.iloc[part]]
                 if len(number) > KNOWN_WORDS:
                     number, sums = {}, sums[:0]
                 new = list(set().union(*lists).difference(number))
@@ -209,7 +209,7 @@ def with_languages(docs: DataFrame, model: LanguageModel, text: str = "text") ->
                 rows += [_pooled(model, words, number, sums) for words in lists]
             yield pd.DataFrame(rows, columns=["lang_pred", "score"])
 
-    return docs.withColumn("_language", predict(F.col(text))).select(
+    return in_text_batches(docs).withColumn("_language", predict(F.col(text))).select(
         *[c for c in docs.columns if c not in ("lang_pred", "score")], "_language.lang_pred", "_language.score"
     )
 

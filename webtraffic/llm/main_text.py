@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from webtraffic.llm import boosting, dom, sample_pages
+from webtraffic.llm.tokens import in_text_batches
 
 TRAINING_PAGES = 1000
 
@@ -57,4 +58,4 @@ def with_main_text(pages: DataFrame, html: str = "html", name: str = "text") ->
             out += extract(values.iloc[start : start + 256].tolist(), trees)
         return pd.Series(out, dtype=object)
 
-    return pages.withColumn(name, main_text(F.col(html)))
+    return in_text_batches(pages).withColumn(name, main_text(F.col(html)))

@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from webtraffic.llm.tokens import batches_of, default_vocabulary, encoder
+from webtraffic.llm.tokens import batches_of, default_vocabulary, encoder, in_text_batches
 
 TIERS = (256, 512, 1024, 2048)
 STEP_TOKENS = 16_384
@@ -138,4 +138,5 @@ def pack_documents(
         packer.finish()
         yield rows()
 
-    return docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInPandas(pack, SCHEMA)
+    wanted = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    return in_text_batches(wanted).mapInPandas(pack, SCHEMA)

@@ -17,12 +17,15 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from webtraffic.llm.tokens import in_text_batches
 from webtraffic.session import staged
 
 COSINES = 256
 RIDGE = 1e-3
 CALIBRATION_STEPS = 1000
 NEUTRAL = 0.5
+EDGE = 3.0
+LEAST_SCALE = 0.05
 
 # Byte classes whose shares of a text are statistics.
 _CLASSES = [
@@ -66,7 +69,7 @@ def with_statistics(docs: DataFrame, text: str = "text", name: str = "statistics
     def compute(texts: pd.Series) -> pd.Series:
         return pd.Series([statistics(t) for t in texts])
 
-    return docs.withColumn(name, compute(F.col(text)))
+    return in_text_batches(docs).withColumn(name, compute(F.col(text)))
 
 
 @dataclass
@@ -82,7 +85,9 @@ class QualityModel:
     calibrated: np.ndarray | None = None
 
     def features(self, stats: np.ndarray) -> np.ndarray:
-        cosines = np.cos((stats - self.mean) / self.scale @ self.frequencies + self.phases)
+        # Beyond the learned range a kernel knows nothing; such documents count as its edge.
+        usual = np.clip((stats - self.mean) / self.scale, -EDGE, EDGE)
+        cosines = np.cos(usual @ self.frequencies + self.phases)
         return np.column_stack([cosines, np.ones(len(stats))])
 
     def score(self, stats: np.ndarray) -> np.ndarray:
@@ -116,7 +121,7 @@ def fit(labelled: DataFrame, label: str = "label", stats: str = "statistics", se
     )
     rng = np.random.default_rng(seed)
     mean, scale = (np.array([r[i] for r in moments] or np.zeros(N_STATISTICS)) for i in (1, 2))
-    scale = np.where(scale > 1e-9, scale, 1.0)
+    scale = np.maximum(scale, LEAST_SCALE)
     # A kernel as wide as the typical distance between two documents.
     frequencies = rng.normal(size=(N_STATISTICS, COSINES)) / np.sqrt(N_STATISTICS)
     model = QualityModel(mean, scale, frequencies, rng.uniform(0, 2 * np.pi, COSINES))

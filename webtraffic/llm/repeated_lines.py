@@ -12,6 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from webtraffic.llm.tokens import in_text_batches
 from webtraffic.session import staged
 
 MIN_WORDS = 30
@@ -32,11 +33,15 @@ def remove_repeated_lines(
     stay null.  Rows that repeat exactly count as one and stay alike; ids may
     be null, such rows rank first.
     """
-    keyed = docs.withColumn("_text_key", F.xxhash64(text))
+    keyed = in_text_batches(docs).withColumn("_text_key", F.xxhash64(text))
     line = F.col("_line")
     normal = F.lower(F.trim(F.regexp_replace(line, r"\s+", " ")))
     lines = staged(
-        keyed.select(F.col(doc_id).alias("_id"), "_text_key", F.posexplode(F.split(text, f"\\Q{separator}\\E")).alias("_at", "_line"))
+        keyed.select(
+            F.col(doc_id).alias("_id"),
+            "_text_key",
+            F.posexplode(F.split(text, f"\\Q{separator}\\E")).alias("_at", "_line"),
+        )
         .select("_id", "_text_key", "_at", normal.alias("_line"))
         .where(line != "")
         .select("_id", "_text_key", "_at", F.xxhash64(line).alias("_h1"), F.xxhash64(F.lit(1), line).alias("_h2")),

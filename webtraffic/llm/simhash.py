@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from webtraffic.llm.components import connected_components, star_edges
+from webtraffic.llm.tokens import in_text_batches
 from webtraffic.session import staged
 
 SHINGLE_WORDS = 3
@@ -49,7 +50,7 @@ def with_fingerprints(docs: DataFrame, text: str = "text", words: int = SHINGLE_
     def simhash(texts: pd.Series) -> pd.Series:
         return pd.Series(np.array([fingerprint(t, words) for t in texts], np.uint64).view(np.int64))
 
-    return docs.withColumn("fingerprint", simhash(F.col(text)))
+    return in_text_batches(docs).withColumn("fingerprint", simhash(F.col(text)))
 
 
 def _index(fingerprints: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 # pattern needs no backtracking, which makes encoding a third faster.
 SINGLE_SPACED_PATTERN = PATTERN.replace(r"|\s+(?!\S)", "")
 SPACE_RUNS = ("  ", "\n\n", " \n", "\n ")
+TEXT_ROWS = 1000
 OTHER_SPACES = "\t\v\f\r\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200B)))
 
 
@@ -60,6 +61,18 @@ class Encoder:
         return array("I", (self._any if spaced else self._single_spaced).encode_ordinary(text)).tobytes()
 
 
+def in_text_batches(docs: DataFrame) -> DataFrame:
+    """``docs``, whose texts will reach Python in batches of at most ``TEXT_ROWS`` rows.
+
+    Spark's usual batch of 10,000 rows is meant for short values.  The limit is
+    a setting of the session and stays; a smaller one is left as it is.
+    """
+    conf, name = docs.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(conf.get(name)) <= TEXT_ROWS:
+        conf.set(name, TEXT_ROWS)
+    return docs
+
+
 def batches_of(texts: pd.Series, length: int = 2_000_000) -> Iterator[slice]:
     """Consecutive texts of about ``length`` characters together, one longer text alone."""
     size = texts.str.len().fillna(0).to_numpy().cumsum()
@@ -85,7 +98,7 @@ def token_lengths(docs: DataFrame, text: str = "text", vocabulary: str | None =
         encode = encoder(path).encode
         return pd.Series([len(encode(t)) // 4 for t in texts], dtype="int64")
 
-    return docs.withColumn(name, count(F.col(text)))
+    return in_text_batches(docs).withColumn(name, count(F.col(text)))
 
 
 def length_histogram(lengths: DataFrame, length: str = "n_tokens", bin_width: int = 1024) -> DataFrame:
