@@ -152,7 +152,8 @@ def benchmark_hits(
             return pd.DataFrame(rows, columns=["n_words", "spans", "items"])
 
         column = name if k == 0 else "_more_hits"
-        out = out.withColumn(column, scan(source))
+        # Called nondeterministic, or a later filter on the hits would scan every text twice.
+        out = out.withColumn(column, scan.asNondeterministic()(source))
         if k:
 
             @F.pandas_udf("array<array<int>>")
@@ -190,4 +191,4 @@ def without_spans(docs: DataFrame, text: str = "text", hits: str = "hits") -> Da
             out.append(value)
         return pd.Series(out, dtype=object)
 
-    return docs.withColumn(text, cut(F.col(text), F.col(f"{hits}.spans")))
+    return docs.withColumn(text, cut.asNondeterministic()(F.col(text), F.col(f"{hits}.spans")))

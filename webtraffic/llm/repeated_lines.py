@@ -70,7 +70,8 @@ def remove_repeated_lines(
     same = F.col(f"d.{doc_id}").eqNullSafe(F.col("r._id")) & F.col("d._text_key").eqNullSafe(F.col("r._text_key"))
     joined = left.join(right, same, "left").select("d.*", "r._again").drop("_text_key")
     return (
-        joined.withColumn("_cut", cut(F.col(text), F.col("_again")))
+        # Called nondeterministic, or a later filter on the result would cut every text twice.
+        joined.withColumn("_cut", cut.asNondeterministic()(F.col(text), F.col("_again")))
         .withColumn(text, F.col("_cut.text"))
         .withColumn("removed", F.col("_cut.removed"))
         .drop("_cut", "_again")
