@@ -41,14 +41,13 @@ MIN_HITS_FOR_FLATNESS = 48
 
 
 def histogram_flatness(hits: DataFrame, by=("domain",)) -> DataFrame:
-    """Decide per group whether the human hour-of-day histogram is flat.
-
-    People cluster around waking hours, while crawlers that pass the bot
-    filter spread evenly over the day.  ``chi_square`` compares the 24 hourly
-    counts with a uniform spread; ``flat`` is true when uniformity cannot be
-    rejected at the 5% level, and null with fewer than 48 human hits (two per
-    hour on average), where no judgment is sound.  ``entropy_ratio`` (1.0 for
-    a perfectly even day) and ``peak_hour_share`` describe the shape.
+    """Test per group whether human hits spread evenly over the hours of the day.
+
+    ``chi_square`` compares the 24 hourly counts with equal ones, and ``flat`` is
+    true when it stays below the 5% critical value.  With fewer than
+    ``MIN_HITS_FOR_FLATNESS`` hits the test means little and ``flat`` is null.
+    ``entropy_ratio`` is 1.0 for equal counts; ``peak_hour_share`` is the
+    busiest hour's part of all hits.
     """
     counts = hour_counters(hits, by)
     total = F.aggregate("_hours", F.lit(0).cast("long"), lambda acc, x: acc + x)

@@ -96,14 +96,12 @@ HISTORY_RATE = 10.0
 
 
 def traffic_band(hits: DataFrame, as_of=None, by=("domain",)) -> DataFrame:
-    """Each domain's interpretation band, read from its direct hits per week.
-
-    * ``measuring``: fewer than 30 days measured; a shorter span is noise.
-    * ``no_type_ins``: a rate of 0.0; price it as a bare keyword or let it go.
-    * ``residual_awareness``: above 0 and below 10 per week.
-    * ``history``: 10 or more per week and human requests for paths other
-      than the root; research what the domain used to host.
-    * ``type_ins_without_deep_paths``: 10 or more per week, root only.
+    """Sort domains into bands by direct hits per week.
+
+    ``measuring`` below ``MEASURE_DAYS`` days; then ``no_type_ins`` at a rate of
+    0.0, ``residual_awareness`` below ``HISTORY_RATE``, and from there on
+    ``history`` with human hits on other paths than ``/`` or
+    ``type_ins_without_deep_paths`` without any.
     """
     deep = ~F.col("is_bot") & (F.col("path") != "/")
     per = hits.groupBy(*by).agg(

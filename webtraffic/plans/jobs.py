@@ -417,7 +417,7 @@ def approx_daily_uniques_by_domain(spark: SparkSession, tables_dir: str) -> Data
 
 
 def approx_top_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Heavy-hitter paths per domain from bounded per-task summaries."""
+    """Frequent paths per domain from bounded sketches."""
     return approx.heavy_paths(_hits(spark, tables_dir))
 
 
