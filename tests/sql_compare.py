@@ -6,7 +6,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["hits", "requests", "domains", "log_lines", "marketplaces"]
+TABLES = ["hits", "requests", "domains", "log_lines", "mirrored_lines", "marketplaces"]
 
 
 def norm(v):

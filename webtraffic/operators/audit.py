@@ -2,14 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from webtraffic.functions.bots import with_bot_flag
-from webtraffic.functions.timefn import epoch_seconds, utc_hour
+from webtraffic.functions.timefn import epoch_seconds, utc_day, utc_hour
+from webtraffic.operators.ingest import exclude_report_requests, flag_direct
 from webtraffic.operators.reports import hour_counters
 
 USER_AGENT_CAP = 500
+_EPOCH = dt.date(1970, 1, 1)
+
+
+def _maybe_cut(user_agent: Column) -> Column:
+    """True for an agent that fills the byte cap, up to a dropped split character."""
+    return F.coalesce(F.octet_length(user_agent).between(USER_AGENT_CAP - 3, USER_AGENT_CAP), F.lit(False))
 
 
 def bot_flag_audit(hits: DataFrame) -> DataFrame:
@@ -20,7 +29,6 @@ def bot_flag_audit(hits: DataFrame) -> DataFrame:
     explain a stored ``true`` there.  No row is changed.
     """
     rule = F.col("rule_is_bot")
-    size = F.octet_length(F.col("user_agent"))
     checked = with_bot_flag(hits, name="rule_is_bot")
     return checked.where(~rule.eqNullSafe(F.col("is_bot"))).select(
         "request_id",
@@ -29,7 +37,60 @@ def bot_flag_audit(hits: DataFrame) -> DataFrame:
         "user_agent",
         "is_bot",
         "rule_is_bot",
-        F.coalesce(size.between(USER_AGENT_CAP - 3, USER_AGENT_CAP), F.lit(False)).alias("cut"),
+        _maybe_cut(F.col("user_agent")).alias("cut"),
+    )
+
+
+def restated_hits(hits: DataFrame) -> DataFrame:
+    """Stored hits under today's bot rule, without batches that were appended twice.
+
+    The rule is applied to the stored user agent.  An agent at the byte cap may
+    have lost a crawler word, so a stored ``true`` stands there.  Rows with a
+    request id that are equal in every column become one; rows without an id
+    all stay, since equal ones may be separate requests.  Restating again
+    changes nothing.
+    """
+    rule = with_bot_flag(hits, name="_rule")
+    bot = F.col("_rule") | (F.col("is_bot") & _maybe_cut(F.col("user_agent")))
+    restated = rule.withColumn("is_bot", bot).withColumn(
+        "is_direct", ~F.col("is_bot") & F.coalesce(F.col("referer") == "", F.lit(False))
+    )
+    restated = restated.select(*hits.columns)
+    known = F.col("request_id").isNotNull()
+    return restated.where(known).distinct().unionByName(restated.where(~known))
+
+
+def lost_requests(requests: DataFrame, domains: DataFrame, hits: DataFrame) -> DataFrame:
+    """Per domain and day, how many requests the hit store never recorded.
+
+    Counts distinct request ids that should have been recorded (with a time,
+    not an owner's report view) on days between the store's first and last one.
+    A request is lost when its id is nowhere in the store; ``lost_direct``
+    counts the direct ones among them.  An empty store gives no rows.
+    """
+    first, last = hits.agg(F.min("day"), F.max("day")).first()
+    if first is None:
+        first, last = _EPOCH + dt.timedelta(days=1), _EPOCH
+    since, until = ((d - _EPOCH).days * 86_400 for d in (first, last + dt.timedelta(days=1)))
+    # Compared as timestamps, so that the scan skips requests of other days.
+    due = requests.where(
+        (F.col("ts") >= F.timestamp_seconds(F.lit(since))) & (F.col("ts") < F.timestamp_seconds(F.lit(until)))
+    )
+    due = (
+        flag_direct(exclude_report_requests(due, domains))
+        .select("request_id", "domain", utc_day(F.col("ts")).alias("day"), "is_direct")
+        .distinct()
+    )
+    stored = hits.where(F.col("request_id").isNotNull()).select("request_id").distinct()
+    lost = F.col("_stored").isNull()
+    return (
+        due.join(stored.withColumn("_stored", F.lit(True)), "request_id", "left")
+        .groupBy("domain", "day")
+        .agg(
+            F.count(F.lit(1)).alias("requests"),
+            F.count_if(lost).alias("lost"),
+            F.count_if(lost & F.col("is_direct")).alias("lost_direct"),
+        )
     )
 
 
@@ -116,7 +177,8 @@ def impersonating_crawlers(hits: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("hits"),
         F.count_distinct("domain").alias("domains"),
         F.count_distinct("path").alias("paths"),
-        F.count_distinct("hour").alias("active_hours"),
+        # One bit per hour needs no further distinct count.
+        F.expr("coalesce(bit_count(bit_or(shiftleft(1, hour))), 0)").cast("long").alias("active_hours"),
         F.count_if(F.col("path").isin(PROBE_PATHS)).alias("probe_hits"),
     )
     joined = features.join(bursts, ["visitor", "day"])

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from webtraffic.functions.rounding import rate_per_week
 from webtraffic.functions.text import dot_suffixes, referer_host
 from webtraffic.operators.ranking import global_row_number
-from webtraffic.operators.reports import days_measured, human_hits, totals
+from webtraffic.operators.reports import as_of_day, daily_visitors, days_measured, human_hits, totals
 from webtraffic.operators.joins import lookup_join
 
+YEAR_DAYS = 365
+
 
 def domain_league_table(hits: DataFrame, domains: DataFrame, as_of=None) -> DataFrame:
     """Every portfolio domain ranked by direct hits per week.
@@ -119,3 +121,37 @@ def traffic_band(hits: DataFrame, as_of=None, by=("domain",)) -> DataFrame:
         .otherwise("type_ins_without_deep_paths")
     )
     return per.select(*by, days.alias("days"), rate.alias("direct_per_week"), "deep_hits", band.alias("band"))
+
+
+def renewal_review(hits: DataFrame, domains: DataFrame, as_of=None) -> DataFrame:
+    """Per portfolio domain, type-in visitors of the last 365 days against the 365 before.
+
+    Both years count direct visitors once per day, and the recent one ends with
+    ``as_of``.  ``earlier_direct`` and ``change`` are null where recording began
+    after the earlier year did, or never.  Visitors are counted for these two
+    years only; the rest of the store gives each domain's first day.
+    """
+    end = as_of_day(as_of)
+    recent = F.col("day") > F.date_sub(end, YEAR_DAYS)
+    two_years = hits.where(F.col("is_direct") & (F.col("day") > F.date_sub(end, 2 * YEAR_DAYS)) & (F.col("day") <= end))
+    direct = F.col("direct_uniques")
+    years = daily_visitors(two_years, ("domain",)).groupBy("domain").agg(
+        F.sum(F.when(recent, direct).otherwise(0)).alias("_recent"),
+        F.sum(F.when(recent, 0).otherwise(direct)).alias("_earlier"),
+    )
+    first = hits.groupBy("domain").agg(F.min("day").alias("first_day"))
+    measured = F.col("first_day") <= F.date_sub(end, 2 * YEAR_DAYS - 1)
+    zero = F.lit(0).cast("long")
+    return (
+        domains.select("domain_id", "domain")
+        .join(first, "domain", "left")
+        .join(years, "domain", "left")
+        .select(
+            "domain_id",
+            "domain",
+            "first_day",
+            F.coalesce("_recent", zero).alias("recent_direct"),
+            F.when(measured, F.coalesce("_earlier", zero)).alias("earlier_direct"),
+        )
+        .withColumn("change", F.col("recent_direct") - F.col("earlier_direct"))
+    )

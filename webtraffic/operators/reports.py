@@ -32,7 +32,7 @@ By = Sequence[str]
 TEXT_COLUMNS = ("path", "referer", "host", "language", "user_agent")
 
 
-def _as_of(as_of: dt.date | str | Column | None) -> Column:
+def as_of_day(as_of: dt.date | str | Column | None) -> Column:
     """The report date: a given date, or today in UTC."""
     if as_of is None:
         now = F.unix_seconds(F.current_timestamp())
@@ -61,7 +61,7 @@ def traffic_counts(hits: DataFrame, by: By = ()) -> DataFrame:
 
 def days_measured(first_day: Column, as_of) -> Column:
     """Calendar days from the first day to the report date, inclusive, at least 1."""
-    return F.greatest(F.lit(1), F.datediff(_as_of(as_of), first_day) + 1).cast("long")
+    return F.greatest(F.lit(1), F.datediff(as_of_day(as_of), first_day) + 1).cast("long")
 
 
 def measurement_span(hits: DataFrame, as_of=None, by: By = ("domain",)) -> DataFrame:

@@ -18,6 +18,7 @@ from webtraffic.plans import dashboard, settings
 from webtraffic.schema import EXPORT_DAYS
 from webtraffic.session import new_work_dir, staged
 from webtraffic.sources import export, store
+from webtraffic.sources.log_lines import dedupe_log_lines as keep_first_lines
 from webtraffic.sources.log_lines import parse_log_lines as parse_lines
 from webtraffic.sources import tables
 from webtraffic.streaming import requests as streams
@@ -183,6 +184,15 @@ def parse_log_lines(spark: SparkSession, tables_dir: str, quarantine_path: str |
     return good
 
 
+def dedupe_log_lines(
+    spark: SparkSession, tables_dir: str, quarantine_path: str | None = None, table: str = "mirrored_lines"
+) -> DataFrame:
+    """One parsed line per request from collectors that ship the same requests; broken lines go to quarantine."""
+    kept, bad = keep_first_lines(read_log_lines(spark, table_path(tables_dir, table)))
+    store.write_quarantine(bad, quarantine_path or new_work_dir(spark, "quarantine-lines"))
+    return kept
+
+
 def ingest_json_log_lines(
     spark: SparkSession,
     tables_dir: str,
@@ -230,6 +240,34 @@ def erase_domain_hits(spark: SparkSession, tables_dir: str, domain: str, out_pat
     return store.erase_domain(spark, table_path(tables_dir, "hits"), domain, out_path)
 
 
+def compact_hit_store(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """The hit store rewritten with few files per day, as a new version at ``out_path``."""
+    return store.compact(spark, table_path(tables_dir, "hits"), out_path or new_work_dir(spark, "hit-store"))
+
+
+def restate_hit_history(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """The hit store under today's bot rule and without doubled batches, as a new version at ``out_path``."""
+    return store.write_version(audit.restated_hits(_hits(spark, tables_dir)), out_path or new_work_dir(spark, "hit-store"))
+
+
+def record_and_report(
+    spark: SparkSession,
+    tables_dir: str,
+    store_path: str,
+    quarantine_path: str,
+    salt: str | None = None,
+    as_of: str | None = None,
+) -> DataFrame:
+    """Record new requests into a growing hit store, then report every domain's headline figures from it."""
+    as_of = settings.as_of(spark, as_of)
+    return reports.totals(ingest_request_log(spark, tables_dir, salt, store_path, quarantine_path), as_of, BY_DOMAIN)
+
+
+def lost_request_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests per domain and day that the hit store never recorded."""
+    return audit.lost_requests(_requests(spark, tables_dir), _domains(spark, tables_dir), _hits(spark, tables_dir))
+
+
 def refresh_daily_table(
     spark: SparkSession, tables_dir: str, daily_path: str, out_path: str, salt: str | None = None
 ) -> DataFrame:
@@ -254,6 +292,11 @@ def domain_league_table(spark: SparkSession, tables_dir: str, as_of: str | None
     return portfolio.domain_league_table(_hits(spark, tables_dir), _domains(spark, tables_dir), settings.as_of(spark, as_of))
 
 
+def renewal_review(spark: SparkSession, tables_dir: str, as_of: str | None = None) -> DataFrame:
+    """Whether type-in traffic of each portfolio domain grows or fades from year to year."""
+    return portfolio.renewal_review(_hits(spark, tables_dir), _domains(spark, tables_dir), settings.as_of(spark, as_of))
+
+
 def quiet_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Portfolio domains that no human has reached."""
     return portfolio.quiet_domains(_hits(spark, tables_dir), _domains(spark, tables_dir))

@@ -2,7 +2,8 @@
 
 Each ``sql/<job>.sql`` file states in plain SQL what the job of that name
 returns with the default settings, over views named after the tables
-(``hits``, ``requests``, ``domains``, ``log_lines``, ``marketplaces``).  The
+(``hits``, ``requests``, ``domains``, ``log_lines``, ``mirrored_lines``,
+``marketplaces``).  The
 tests run both and compare the rows.
 """
 

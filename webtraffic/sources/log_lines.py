@@ -83,3 +83,26 @@ def parse_log_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     good = parsed.where(F.col("_valid")).select("line_id", *REQUEST_COLUMNS)
     bad = parsed.where(~F.col("_valid")).select("line_id", "collector", "received_at", "line")
     return good, bad
+
+
+def dedupe_log_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One parsed line per request when several collectors ship the same requests.
+
+    Of the valid lines with one request id the earliest received stays, ties
+    going to the smallest ``line_id``; its values are taken as they are.  Valid
+    lines without a request id all stay.  The second frame holds the rejected
+    lines, as in ``parse_log_lines``.  The choice is an aggregation that starts
+    before the shuffle, so a request shipped very often costs one row per task.
+    """
+    parsed = with_parsed_line(lines)
+    bad = parsed.where(~F.col("_valid")).select("line_id", "collector", "received_at", "line")
+    others = [c for c in REQUEST_COLUMNS if c not in ("request_id", "received_at")]
+    # Lines without a request id are told apart by their own id.
+    own = F.when(F.col("request_id").isNull(), F.col("line_id"))
+    first = (
+        parsed.where(F.col("_valid"))
+        .groupBy("request_id", own.alias("_own"))
+        .agg(F.min(F.struct("received_at", "line_id", "collector", *others)).alias("_first"))
+    )
+    kept = first.select("request_id", "_first.*").select("line_id", "collector", *REQUEST_COLUMNS)
+    return kept, bad

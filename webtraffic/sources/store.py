@@ -7,7 +7,7 @@ loses stored rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from webtraffic.operators.reports import daily_visitors
@@ -22,7 +22,17 @@ def append_hits(hits: DataFrame, path: str) -> None:
     Rows are brought together by day first, so a day gets few files; busy days
     are split into several of the advisory partition size.
     """
-    hits.select(*HIT_COLUMNS).hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(path)
+    _by_day(hits).mode("append").parquet(path)
+
+
+def write_version(hits: DataFrame, path: str) -> DataFrame:
+    """Write a whole new version of a store to a path that must not exist yet; returns it."""
+    _by_day(hits).parquet(path)
+    return read_hits(hits.sparkSession, path)
+
+
+def _by_day(hits: DataFrame) -> DataFrameWriter:
+    return hits.select(*HIT_COLUMNS).hint("rebalance", "day").write.partitionBy("day")
 
 
 def write_quarantine(rows: DataFrame, path: str) -> None:
@@ -69,8 +79,17 @@ def erase_domain(spark: SparkSession, store_path: str, domain: str, out_path: st
     """
     hits = read_hits(spark, store_path)
     keep = F.col("domain").isNull() | (F.col("domain") != F.lit(domain))
-    hits.where(keep).write.partitionBy("day").parquet(out_path)
-    return read_hits(spark, out_path)
+    return write_version(hits.where(keep), out_path)
+
+
+def compact(spark: SparkSession, store_path: str, out_path: str) -> DataFrame:
+    """Write the next version of a store whose days hold many small files.
+
+    Every stored row is carried over unchanged under its stored day, repeated
+    ones included.  A day gets one file, or several of the advisory partition
+    size if it is large.  The old version stays whole for its owner to retire.
+    """
+    return write_version(read_hits(spark, store_path), out_path)
 
 
 def touched_days(fresh: DataFrame) -> DataFrame:
