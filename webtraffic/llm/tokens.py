@@ -14,6 +14,8 @@ import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from webtraffic.session import staged
+
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Looking ahead only matters in runs of white space.  Without that rule the
 # pattern needs no backtracking, which makes encoding a third faster.
@@ -98,7 +100,8 @@ def token_lengths(docs: DataFrame, text: str = "text", vocabulary: str | None =
         encode = encoder(path).encode
         return pd.Series([len(encode(t)) // 4 for t in texts], dtype="int64")
 
-    return in_text_batches(docs).withColumn(name, count(F.col(text)))
+    # Called nondeterministic, or a later filter on the length would encode every text twice.
+    return in_text_batches(docs).withColumn(name, count.asNondeterministic()(F.col(text)))
 
 
 def length_histogram(lengths: DataFrame, length: str = "n_tokens", bin_width: int = 1024) -> DataFrame:
@@ -118,12 +121,14 @@ def length_histogram(lengths: DataFrame, length: str = "n_tokens", bin_width: in
     per bin of lengths on top of the bins' own totals, so no task holds more
     than ``bin_width`` lengths.
     """
-    counts = (
+    # Written once: both the bins and the rows below read it, and texts are encoded for it.
+    counts = staged(
         lengths.select(F.col(length).cast("long").alias("n_tokens"))
         .where(F.col("n_tokens").isNotNull())
         .groupBy("n_tokens")
         .agg(F.count(F.lit(1)).alias("documents"))
-        .withColumn("_bin", F.floor(F.col("n_tokens") / bin_width))
+        .withColumn("_bin", F.floor(F.col("n_tokens") / bin_width)),
+        "length-histogram",
     )
     longer = Window.orderBy(F.desc("_bin")).rowsBetween(Window.unboundedPreceding, -1)
     everywhere = Window.partitionBy()
