@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from webtraffic.functions.bots import with_bot_flag
-from webtraffic.functions.timefn import epoch_seconds, utc_day, utc_hour
+from webtraffic.functions.timefn import epoch_seconds, utc_day
 from webtraffic.operators.ingest import exclude_report_requests, flag_direct
 from webtraffic.operators.reports import hour_counters
 
@@ -160,28 +160,31 @@ def impersonating_crawlers(hits: DataFrame) -> DataFrame:
     * ``burst``: at least twenty requests within one minute.
 
     Output: one row per flagged visitor-day with its features and reasons.
-    All counts are exact; partial aggregation keeps a very busy address to
-    one row per task before any shuffle.
+    All counts are exact and come from one scan: hits are counted per minute,
+    per domain and per path of each visitor-day, so a very busy address is
+    spread over as many groups, and the features are read off these counts.
+    Hits without a visitor or day are left out.
     """
-    human = hits.where(~F.col("is_bot")).select(
-        "visitor",
-        "day",
-        "domain",
-        "path",
-        utc_hour(F.col("ts")).alias("hour"),
-        (epoch_seconds(F.col("ts")) - F.pmod(epoch_seconds(F.col("ts")), F.lit(60))).alias("minute"),
+    human = hits.where(~F.col("is_bot")).dropna(subset=["visitor", "day"])
+    second = epoch_seconds(F.col("ts"))
+    human = human.select("visitor", "day", "domain", "path", (second - F.pmod(second, F.lit(60))).alias("minute"))
+    keys = ("visitor", "day")
+    counts = human.groupingSets([(*keys, "minute"), (*keys, "domain"), (*keys, "path")], *human.columns).agg(
+        F.count(F.lit(1)).alias("n"),
+        *[(F.grouping(column) == 0).alias(f"by_{column}") for column in ("minute", "domain", "path")],
     )
-    per_minute = human.groupBy("visitor", "day", "minute").agg(F.count(F.lit(1)).alias("_n"))
-    bursts = per_minute.groupBy("visitor", "day").agg(F.max("_n").alias("peak_minute_hits"))
-    features = human.groupBy("visitor", "day").agg(
-        F.count(F.lit(1)).alias("hits"),
-        F.count_distinct("domain").alias("domains"),
-        F.count_distinct("path").alias("paths"),
+    hour = F.pmod(F.col("minute"), F.lit(86_400)) / 3600
+    features = counts.groupBy(*keys).agg(
+        F.sum(F.when(F.col("by_minute"), F.col("n"))).alias("hits"),
+        F.count_if(F.col("by_domain") & F.col("domain").isNotNull()).alias("domains"),
+        F.count_if(F.col("by_path") & F.col("path").isNotNull()).alias("paths"),
         # One bit per hour needs no further distinct count.
-        F.expr("coalesce(bit_count(bit_or(shiftleft(1, hour))), 0)").cast("long").alias("active_hours"),
-        F.count_if(F.col("path").isin(PROBE_PATHS)).alias("probe_hits"),
+        F.coalesce(F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1), hour.cast("int")))), F.lit(0))
+        .cast("long")
+        .alias("active_hours"),
+        F.coalesce(F.sum(F.when(F.col("path").isin(PROBE_PATHS), F.col("n"))), F.lit(0)).alias("probe_hits"),
+        F.max(F.when(F.col("by_minute"), F.col("n"))).alias("peak_minute_hits"),
     )
-    joined = features.join(bursts, ["visitor", "day"])
     reasons = F.array_compact(
         F.array(
             F.when(F.col("domains") >= MANY_DOMAINS, F.lit("many_domains")),
@@ -190,7 +193,7 @@ def impersonating_crawlers(hits: DataFrame) -> DataFrame:
             F.when(F.col("peak_minute_hits") >= BURST_PER_MINUTE, F.lit("burst")),
         )
     )
-    flagged = joined.withColumn("reasons", reasons).where(F.size("reasons") > 0)
+    flagged = features.withColumn("reasons", reasons).where(F.size("reasons") > 0)
     return flagged.select(
         "visitor", "day", "hits", "domains", "paths", "active_hours", "probe_hits", "peak_minute_hits", "reasons"
     )
