@@ -28,6 +28,15 @@ def test_log_reports_shuffle_few_columns(spark, tables_dir):
     assert exchanged and not any("user_agent" in row or "referer" in row for row in exchanged)
 
 
+def test_reports_scan_the_hits_few_times(spark, tables_dir):
+    def scans(job):
+        return sum("hits.parquet" in line for line in plan_of(job(spark, tables_dir)).splitlines() if "Location" in line)
+
+    assert scans(jobs.impersonating_crawlers) == 1
+    # Referrers and paths; the other sections read visits, written from one more scan.
+    assert scans(jobs.dashboard_report) == 2
+
+
 def plan_of(df) -> str:
     out = io.StringIO()
     with contextlib.redirect_stdout(out):

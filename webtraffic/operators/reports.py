@@ -47,12 +47,32 @@ def human_hits(hits: DataFrame) -> DataFrame:
     return hits.where(~F.col("is_bot"))
 
 
+def condensed(hits: DataFrame, by: By = ("domain",)) -> DataFrame:
+    """One row per visitor, day, hour and flags, with the number of hits in ``copies``.
+
+    ``traffic_counts``, ``daily_visitors`` and ``hour_counters`` give the same
+    figures from these rows as from the hits, so a job that needs several of
+    them can write this much smaller table once instead of scanning all hits
+    for each.
+    """
+    hour = utc_hour(F.col("ts")).alias("_hour")
+    rows = hits.groupBy(*by, "day", "visitor", "is_bot", "is_direct", hour)
+    return rows.agg(F.min("ts").alias("ts"), F.count(F.lit(1)).alias("copies")).drop("_hour")
+
+
+def _count_hits(hits: DataFrame, condition: Column) -> Column:
+    """Number of hits that meet a condition, of single hits or condensed ones."""
+    if "copies" not in hits.columns:
+        return F.count_if(condition)
+    return F.coalesce(F.sum(F.when(condition, F.col("copies"))), F.lit(0)).cast("long")
+
+
 def traffic_counts(hits: DataFrame, by: By = ()) -> DataFrame:
     """Hits, bot hits, direct hits (reloads count), human visitor-days, first day."""
     out = hits.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("hits"),
-        F.count_if(F.col("is_bot")).alias("bots"),
-        F.count_if(F.col("is_direct")).alias("direct"),
+        _count_hits(hits, F.lit(True)).alias("hits"),
+        _count_hits(hits, F.col("is_bot")).alias("bots"),
+        _count_hits(hits, F.col("is_direct")).alias("direct"),
         F.count_distinct(F.when(~F.col("is_bot"), F.col("visitor"))).alias("humans"),
         F.min("day").alias("first_day"),
     )
@@ -95,7 +115,7 @@ def daily_visitors(hits: DataFrame, by: By = ()) -> DataFrame:
     per_visitor = hits.groupBy(*by, "day", "visitor").agg(
         F.max(F.col("is_direct")).alias("_direct"),
         F.max(~F.col("is_bot")).alias("_human"),
-        F.count_if(F.col("is_bot")).alias("_bots"),
+        _count_hits(hits, F.col("is_bot")).alias("_bots"),
     )
     known = F.col("visitor").isNotNull()
     return per_visitor.groupBy(*by, "day").agg(
@@ -109,7 +129,7 @@ def hour_counters(hits: DataFrame, by: By) -> DataFrame:
     """Per group, an array of 24 non-bot hit counts by UTC hour of ``ts``."""
     hour = utc_hour(F.col("ts"))
     human = ~F.col("is_bot")
-    counters = [F.count_if(human & (hour == h)) for h in range(24)]
+    counters = [_count_hits(hits, human & (hour == h)) for h in range(24)]
     return hits.groupBy(*by).agg(F.array(*counters).alias("_hours"))
 
 

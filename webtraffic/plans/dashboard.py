@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from webtraffic.operators.reports import (
+    condensed,
     daily_share_of_peak,
     direct_referred_split,
     hourly_share_of_peak,
@@ -13,16 +14,22 @@ from webtraffic.operators.reports import (
     top_paths,
     totals,
 )
+from webtraffic.session import staged
 
 
 def traffic_report(hits: DataFrame, as_of=None, days: int = 90, top: int = 25, by=("domain",)) -> dict[str, DataFrame]:
-    """The dashboard's five sections as named DataFrames over one ``hits`` frame."""
+    """The dashboard's five sections as named DataFrames over one ``hits`` frame.
+
+    Totals, days and hours come from one written table of condensed hits, so
+    the hits are scanned three times in all.
+    """
+    visits = staged(condensed(hits, by), "visits")
     return {
-        "totals": totals(hits, as_of, by),
-        "daily": daily_share_of_peak(hits, days, by, ordered=False),
+        "totals": totals(visits, as_of, by),
+        "daily": daily_share_of_peak(visits, days, by, ordered=False),
         "referers": top_referers(hits, top, by),
         "paths": top_paths(hits, top, by),
-        "hours": hourly_share_of_peak(hits, by),
+        "hours": hourly_share_of_peak(visits, by),
     }
 
 
