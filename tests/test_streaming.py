@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.fixture_requests import SALT, domains_df, requests_df
 from webtraffic.operators import ingest, reports
+from webtraffic.sources.store import append_hits
 from webtraffic.sources.tables import read_hits
 from webtraffic.streaming import requests as streams
 
@@ -107,6 +108,39 @@ def test_daily_stream_emits_closed_days_only(spark, tmp_path, arriving):
     }
 
 
+def test_open_days_are_those_the_daily_stream_has_not_closed(spark, tmp_path, arriving, recording):
+    log, _ = arriving
+    out, ckpt = str(tmp_path / "open"), str(tmp_path / "open-ckpt")
+    source = str(tmp_path / "source")
+    seen = []
+    for k in range(3):
+        hits = recording(k)
+        requests = streams.read_request_stream(spark, source)
+        for q in streams.start_open_day_stream(requests, hits, out, ckpt, delay_days=1, available_now=True):
+            q.awaitTermination()
+        seen.append(_rows(streams.open_days_from_changelog(spark, out, delay_days=1)))
+        so_far = log.where(F.col("request_id") <= 5 * k + 5)
+        newest = so_far.agg(F.max("ts")).first()[0]
+        daily = reports.daily_visitors(ingest.ingest_hits(so_far, domains_df(spark), SALT), ("domain",))
+        assert seen[-1] == _rows(daily.where(F.col("day") >= F.lit(newest.date() - dt.timedelta(days=1))))
+    assert seen[0] and seen[0] != seen[-1]
+
+
+def test_reports_are_empty_before_the_first_request(spark, tmp_path):
+    source, store, out, ckpt = (str(tmp_path / n) for n in ("source", "store", "out", "ckpt"))
+    requests_df(spark).limit(0).write.parquet(source)
+    append_hits(ingest.build_hits(requests_df(spark).limit(0), domains_df(spark), SALT), store)
+    requests, hits = streams.read_request_stream(spark, source), streams.read_hit_stream(spark, store)
+    started = [
+        streams.start_totals_stream(hits, f"{out}/totals", f"{ckpt}/totals", available_now=True),
+        *streams.start_open_day_stream(requests, hits, f"{out}/open", f"{ckpt}/open", available_now=True),
+    ]
+    for q in started:
+        q.awaitTermination()
+    assert streams.totals_from_changelog(spark, f"{out}/totals").collect() == []
+    assert streams.open_days_from_changelog(spark, f"{out}/open").collect() == []
+
+
 def test_compacted_changelog_reads_the_same(spark, tmp_path, recording):
     log, ckpt = str(tmp_path / "t"), str(tmp_path / "tc")
     snap = str(tmp_path / "snapshot")

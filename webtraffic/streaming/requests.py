@@ -20,15 +20,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import IntegerType, StructField, StructType
 
-from webtraffic.functions.timefn import utc_hour
+from webtraffic.functions.timefn import utc_day, utc_hour
 from webtraffic.operators.reports import fill_hours
 from webtraffic.operators.ingest import build_hits
 from webtraffic.functions.hashing import validate_salt
 from webtraffic.schema import HITS, REQUESTS
 from webtraffic.sources.store import merge_hits
 
-CLOSE_DELAY = "7 days"
+CLOSE_DELAY_DAYS = 7
+CLOSE_DELAY = f"{CLOSE_DELAY_DAYS} days"
 
 
 def read_request_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -133,6 +135,10 @@ def start_daily_visitor_stream(
 def _start_changelog(
     updates: DataFrame, out_path: str, checkpoint_path: str, available_now: bool, interval: str | None
 ) -> StreamingQuery:
+    # Readers find an empty change log, not a missing one, until the first rows arrive.
+    columns = StructType([*updates.schema, StructField("batch_id", IntegerType())])
+    updates.sparkSession.createDataFrame([], columns).write.mode("ignore").parquet(out_path)
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(out_path)
 
@@ -241,3 +247,53 @@ def totals_from_changelog(spark: SparkSession, path: str, snapshot: str | None =
         F.count_if(F.col("human")).alias("humans"),
         F.min("first_day").alias("first_day"),
     )
+
+
+def start_open_day_stream(
+    requests: DataFrame,
+    hits: DataFrame,
+    out_path: str,
+    checkpoint_path: str,
+    delay_days: int = CLOSE_DELAY_DAYS,
+    available_now: bool = False,
+    interval: str | None = None,
+) -> list[StreamingQuery]:
+    """Running visitors of the days that ``start_daily_visitor_stream`` has not emitted yet.
+
+    ``hits`` follows the hit store, which holds each request once, so every hit
+    of an open day counts, however late it arrived.  A day's state goes once
+    the day has closed.  ``requests`` gives the newest time seen, which decides
+    what is open; owners' report views move it too.
+    """
+    visitors = (
+        hits.withWatermark("ts", f"{delay_days} days")
+        .groupBy("domain", F.window("ts", "1 day").alias("w"), "visitor")
+        .agg(
+            F.max("is_direct").alias("is_direct"),
+            F.min("is_bot").alias("is_bot"),
+            F.count_if(F.col("is_bot")).alias("bot_hits"),
+        )
+        .select("domain", utc_day(F.col("w.start")).alias("day"), "visitor", "is_direct", "is_bot", "bot_hits")
+    )
+    newest = requests.agg(F.max("ts").alias("newest"))
+    return [
+        _start_changelog(frame, f"{out_path}/{name}", f"{checkpoint_path}/{name}", available_now, interval)
+        for name, frame in (("visitors", visitors), ("newest", newest))
+    ]
+
+
+def open_days_from_changelog(spark: SparkSession, path: str, delay_days: int = CLOSE_DELAY_DAYS) -> DataFrame:
+    """Direct uniques, uniques and bot hits so far of every domain and open day.
+
+    A day is open while it ends later than ``delay_days`` before the newest
+    time seen; only such days are read from the change log.
+    """
+    newest = spark.read.parquet(f"{path}/newest").agg(utc_day(F.max("newest"))).first()[0]
+    values = ["is_direct", "is_bot", "bot_hits"]
+    latest = latest_versions(spark, f"{path}/visitors", ["domain", "day", "visitor"], values)
+    first_open = F.date_sub(F.lit(newest).cast("date"), delay_days)
+    return latest.where(F.col("day") >= first_open).groupBy("domain", "day").agg(
+        F.count_if(F.col("is_direct")).alias("direct_uniques"),
+        F.count_if(~F.col("is_bot")).alias("uniques"),
+        F.sum("bot_hits").cast("long").alias("bot_hits"),
+    )
