@@ -34,14 +34,14 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages that an earlier document holds; a document of nothing else goes."""
-    cut = repeated_lines.remove_repeated_lines(docs).where((F.size("removed") == 0) | (F.trim("text") != ""))
+    cut = repeated_lines.remove_repeated_lines(docs).where((F.size("removed") == 0) | F.col("text").rlike(r"\S"))
     return _measured(cut).select(docs.columns)
 
 
 def cut_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages of the ``benchmark`` table; a document of nothing else goes."""
     found = decontaminate.benchmark_hits(docs, jobs.table(spark, tables_dir, "benchmark"), name="_hits")
-    cut = decontaminate.without_spans(found, hits="_hits").where((F.size("_hits.spans") == 0) | (F.trim("text") != ""))
+    cut = decontaminate.without_spans(found, hits="_hits").where((F.size("_hits.spans") == 0) | F.col("text").rlike(r"\S"))
     return _measured(cut).select(docs.columns)
 
 

@@ -23,13 +23,35 @@ def test_later_passages_go_and_everything_else_stays(spark):
     long = len(texts) - len(odd_texts(random.Random(0)))
     assert changed == {1, 2, 4, long + 6, long + 10}
     assert rows[1].text == texts[1].split("\n")[1]
-    assert rows[2].text == "\n".join(texts[2].split("\n")[i] for i in (0, 2, 3))
-    assert rows[4].text == "x"
+    assert rows[2].text == "\n".join(texts[2].split("\n")[i] for i in (0, 2, 3)) + "\n"
+    assert rows[4].text == "x\n"
     for i, r in rows.items():
         assert (r.source, r.hits, r.shard) == (f"s{i % 3}", "kept", 7)
-        gone = "".join(texts[i][a:b] for a, b in r.removed)
-        left = r.text or ""
-        assert sorted((gone + left).replace("\n", "")) == sorted((texts[i] or "").replace("\n", ""))
+        left = texts[i]
+        for start, end in reversed(r.removed):
+            left = left[:start] + left[end:]
+        assert r.text == left
+
+
+def test_passages_inside_paragraphs_go(spark):
+    rng = random.Random(10)
+    sentences = [prose(rng, n) + end for n, end in [(12, ". "), (25, "! "), (9, "? "), (14, ". ")]]
+    passage = "".join(sentences)
+    texts = [
+        prose(rng, 30) + ". " + passage + prose(rng, 20) + ".",
+        "Other words come first. " + passage + "And others follow.",
+        "A short sentence may repeat. " + sentences[0] + "It stays.",
+        "At the end: so it goes. " + passage.strip(),
+    ]
+    rows = {r.doc_id: r.text for r in remove_repeated_lines(documents(spark, texts)).collect()}
+    assert rows == {
+        0: texts[0],
+        1: "Other words come first. And others follow.",
+        2: texts[2],
+        3: "At the end: so it goes. ",
+    }
+    lines = {r.doc_id: r.text for r in remove_repeated_lines(documents(spark, texts), unit_ends=["\n"]).collect()}
+    assert lines == dict(enumerate(texts))
 
 
 def test_repeated_rows_and_empty_tables(spark):

@@ -1,12 +1,17 @@
-"""Removing lines and passages that occur earlier in the corpus.
+"""Removing passages that occur earlier in the corpus.
 
-Lines are normalised and hashed, digests are grouped over the whole corpus, and
-the earliest occurrence (smallest document id, then position) stays.  Only
-digests travel; the texts are shuffled once, to meet their own removals.
+Lines are cut at sentence ends too, since a copied passage often sits in the
+middle of a paragraph.  These units are normalised and hashed, digests are
+grouped over the whole corpus, and the earliest occurrence (smallest document
+id, then position) stays.  Only digests travel; the texts are shuffled once, to
+meet their own removals.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -16,23 +21,31 @@ from webtraffic.llm.tokens import in_text_batches
 from webtraffic.session import staged
 
 MIN_WORDS = 30
+UNIT_ENDS = ("\n", ". ", "! ", "? ")
 
 
 def remove_repeated_lines(
-    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", separator: str = "\n", min_words: int = MIN_WORDS
+    docs: DataFrame,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    unit_ends: Sequence[str] = UNIT_ENDS,
+    min_words: int = MIN_WORDS,
 ) -> DataFrame:
-    """Remove repeated runs of lines, keeping each line's earliest occurrence.
+    """Remove repeated runs of lines and sentences, keeping each one's earliest occurrence.
 
-    Lines are compared in lower case with runs of white space as one space;
-    blank ones are ignored.  Short lines also repeat by chance, so lines go only
-    in runs of consecutive repeated lines that hold ``min_words`` words or more
-    together.  ``separator`` may be a blank line to compare paragraphs.
+    A unit ends after any of ``unit_ends``: pass ``["\\n"]`` to compare whole
+    lines, or ``["\\n\\n"]`` for paragraphs.  Units are compared in lower case
+    with runs of white space as one space; blank ones are ignored.  Short ones
+    also repeat by chance, so they go only in runs of consecutive repeated units
+    that hold ``min_words`` words or more together.
 
-    All columns stay.  ``text`` loses the removed lines, and ``removed`` lists
+    All columns stay.  ``text`` loses the removed units, and ``removed`` lists
     their character ranges ``[start, end)`` in the original text.  Null texts
     stay null.  Rows that repeat exactly count as one and stay alike; ids may
     be null, such rows rank first.
     """
+    # Matches between characters, so the units joined are the text again.
+    ends = "|".join(f"(?<={re.escape(end)})" for end in unit_ends)
     keyed = in_text_batches(docs).withColumn("_text_key", F.xxhash64(text))
     line = F.col("_line")
     normal = F.lower(F.trim(F.regexp_replace(line, r"\s+", " ")))
@@ -40,7 +53,7 @@ def remove_repeated_lines(
         keyed.select(
             F.col(doc_id).alias("_id"),
             "_text_key",
-            F.posexplode(F.split(text, f"\\Q{separator}\\E")).alias("_at", "_line"),
+            F.posexplode(F.split(text, ends)).alias("_at", "_line"),
         )
         .select("_id", "_text_key", "_at", normal.alias("_line"))
         .where(line != "")
@@ -63,7 +76,7 @@ def remove_repeated_lines(
 
     @F.pandas_udf("text string, removed array<array<int>>")
     def cut(texts: pd.Series, again: pd.Series) -> pd.DataFrame:
-        rows = [_cut(t, a, separator, min_words) for t, a in zip(texts, again)]
+        rows = [_cut(t, a, ends, min_words) for t, a in zip(texts, again)]
         return pd.DataFrame(rows, columns=["text", "removed"])
 
     left, right = keyed.alias("d"), staged(later, "line-removals").alias("r")
@@ -78,23 +91,22 @@ def remove_repeated_lines(
     )
 
 
-def _cut(text: str | None, again: np.ndarray | None, separator: str, min_words: int) -> tuple:
-    """Drop the long enough runs of the line numbers ``again`` from one text."""
+def _cut(text: str | None, again: np.ndarray | None, ends: str, min_words: int) -> tuple:
+    """Drop the long enough runs of the unit numbers ``again`` from one text."""
     if text is None or again is None:
         return text, []
-    lines, repeated = text.split(separator), set(again.tolist())
-    runs, run, words = [], [], 0
-    for i, line in enumerate([*lines, "end"]):
-        if i in repeated or (run and not line.strip()):
+    units, repeated = re.split(ends, text), set(again.tolist())
+    starts = np.cumsum([0] + [len(unit) for unit in units]).tolist()
+    removed, run, words = [], [], 0
+    for i, unit in enumerate([*units, "end"]):
+        if i in repeated or (run and not unit.strip()):
             run.append(i)
-            words += len(line.split())
+            words += len(unit.split())
             continue
         if run and words >= min_words:
             while run[-1] not in repeated:
                 run.pop()
-            runs.append((run[0], run[-1]))
+            removed.append([starts[run[0]], starts[run[-1] + 1]])
         run, words = [], 0
-    starts = np.cumsum([0] + [len(line) + len(separator) for line in lines])
-    gone = {i for first, last in runs for i in range(first, last + 1)}
-    kept = separator.join(line for i, line in enumerate(lines) if i not in gone)
-    return kept, [[int(starts[a]), int(min(starts[b + 1], len(text)))] for a, b in runs]
+    kept = zip([0] + [end for _, end in removed], [start for start, _ in removed] + [len(text)])
+    return "".join(text[start:end] for start, end in kept), removed
