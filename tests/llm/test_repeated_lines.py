@@ -54,6 +54,23 @@ def test_passages_inside_paragraphs_go(spark):
     assert lines == dict(enumerate(texts))
 
 
+def test_passages_that_begin_inside_sentences_go(spark):
+    rng = random.Random(14)
+    passages = [prose(rng, 51) for _ in range(30)]
+    texts = [f"{prose(rng, 20)} {p} {prose(rng, 20)}." for p in passages]
+    own = [(prose(rng, 15), prose(rng, 25)) for _ in passages]
+    texts += [f"{a} {p.replace(' ', chr(10), 3)} {b}." for (a, b), p in zip(own, passages)]
+    texts.append("ta " * 200)
+    rows = {r.doc_id: r.text for r in remove_repeated_lines(documents(spark, texts)).collect()}
+    for i, (before, after) in enumerate(own):
+        assert rows[i] == texts[i]
+        left = rows[30 + i].split()
+        assert left[:15] == before.split() and left[-25:] == f"{after}.".split()
+        assert len(left) <= 40 + 21
+    # The earliest occurrence stays whole where copies overlap it.
+    assert 30 <= len(rows[60].split()) < 200
+
+
 def test_repeated_rows_and_empty_tables(spark):
     rng = random.Random(9)
     docs = documents(spark, [prose(rng, 50)])

@@ -1,77 +1,97 @@
 """Removing passages that occur earlier in the corpus.
 
-Lines are cut at sentence ends too, since a copied passage often sits in the
-middle of a paragraph.  These units are normalised and hashed, digests are
-grouped over the whole corpus, and the earliest occurrence (smallest document
-id, then position) stays.  Only digests travel; the texts are shuffled once, to
-meet their own removals.
+A copied passage may begin and end anywhere, so two kinds of passages are
+hashed: lines and sentences, and windows of consecutive words.  Which windows are
+taken depends only on their own words and those next to them, so copies share
+them wherever they stand.  Digests are grouped over the whole corpus, and the
+earliest occurrence (smallest document id, then position) stays.  Only digests
+travel; the texts are shuffled once, to meet their own removals.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructType
 
-from webtraffic.llm.tokens import in_text_batches
+from webtraffic.llm.tokens import batches_of, in_text_batches
 from webtraffic.session import staged
 
 MIN_WORDS = 30
 UNIT_ENDS = ("\n", ". ", "! ", "? ")
+# Of so many consecutive windows, at least one is taken.
+REACH = 16
+KNOWN_WORDS = 500_000
+# Both are 3 modulo 4, so that swapped words change the digest.
+_MULTIPLIERS = (0x94D049BB133111EB, 0xD6E8FEB86659FD93)
+_WORD = re.compile(r"\S+")
 
 
 def remove_repeated_lines(
     docs: DataFrame,
     doc_id: str = "doc_id",
     text: str = "text",
-    unit_ends: Sequence[str] = UNIT_ENDS,
+    unit_ends: Sequence[str] | None = None,
     min_words: int = MIN_WORDS,
 ) -> DataFrame:
-    """Remove repeated runs of lines and sentences, keeping each one's earliest occurrence.
+    """Remove repeated passages of ``min_words`` words or more, keeping each one's earliest occurrence.
 
-    A unit ends after any of ``unit_ends``: pass ``["\\n"]`` to compare whole
-    lines, or ``["\\n\\n"]`` for paragraphs.  Units are compared in lower case
-    with runs of white space as one space; blank ones are ignored.  Short ones
-    also repeat by chance, so they go only in runs of consecutive repeated units
-    that hold ``min_words`` words or more together.
+    Words are compared in lower case, whatever white space is between them.  Lines
+    and sentences also repeat by chance, so they go only in runs of consecutive
+    repeated ones that hold ``min_words`` words or more together.  A passage
+    that begins or ends inside a sentence is always found from ``min_words +
+    REACH - 1`` words on; up to ``REACH - 1`` words may stay at such an end.
 
-    All columns stay.  ``text`` loses the removed units, and ``removed`` lists
+    With ``unit_ends``, only whole units that end after any of these strings are
+    compared: pass ``["\\n"]`` for lines, or ``["\\n\\n"]`` for paragraphs.
+
+    All columns stay.  ``text`` loses the removed passages, and ``removed`` lists
     their character ranges ``[start, end)`` in the original text.  Null texts
     stay null.  Rows that repeat exactly count as one and stay alike; ids may
     be null, such rows rank first.
     """
     # Matches between characters, so the units joined are the text again.
-    ends = "|".join(f"(?<={re.escape(end)})" for end in unit_ends)
+    ends = "|".join(f"(?<={re.escape(end)})" for end in (UNIT_ENDS if unit_ends is None else unit_ends))
+    window = min_words if unit_ends is None else 0
     keyed = in_text_batches(docs).withColumn("_text_key", F.xxhash64(text))
-    line = F.col("_line")
-    normal = F.lower(F.trim(F.regexp_replace(line, r"\s+", " ")))
-    lines = staged(
-        keyed.select(
-            F.col(doc_id).alias("_id"),
-            "_text_key",
-            F.posexplode(F.split(text, ends)).alias("_at", "_line"),
-        )
-        .select("_id", "_text_key", "_at", normal.alias("_line"))
-        .where(line != "")
-        .select("_id", "_text_key", "_at", F.xxhash64(line).alias("_h1"), F.xxhash64(F.lit(1), line).alias("_h2")),
-        "line-digests",
-    )
+    source = keyed.where(F.col(text).isNotNull()).select(F.col(doc_id).alias("_id"), "_text_key", F.col(text).alias("_text"))
+    schema = StructType(source.schema.fields[:2])
+    for name, kind in [("_at", IntegerType()), ("_end", IntegerType()), ("_h1", LongType()), ("_h2", LongType())]:
+        schema = schema.add(name, kind)
+
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = _WordHashes()
+        for batch in batches:
+            texts = pd.Series(batch.column(2).to_pylist(), dtype=object)
+            for part in batches_of(texts):
+                row, *values = _passages(texts.iloc[part].tolist(), ends, window, known)
+                row = pa.array(row + part.start)
+                columns = [batch.column(0).take(row), batch.column(1).take(row), *map(pa.array, values)]
+                yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+
+    passages = staged(source.mapInArrow(digests, schema), "passage-digests")
     place = F.struct("_id", "_text_key", "_at")
     repeated = staged(
-        lines.groupBy("_h1", "_h2").agg(F.min(place).alias("_first"), F.max(place).alias("_last"))
+        passages.groupBy("_h1", "_h2").agg(F.min(place).alias("_first"), F.max(place).alias("_last"))
         .where("_first != _last")
         .drop("_last"),
-        "repeated-lines",
+        "repeated-passages",
     )
+    # A passage that overlaps its own earliest occurrence leaves that one whole.
+    own = F.col("_id").eqNullSafe(F.col("_first._id")) & (F.col("_text_key") == F.col("_first._text_key"))
+    start = F.when(own, F.greatest("_at", F.col("_first._at") + F.col("_end") - F.col("_at"))).otherwise(F.col("_at"))
     later = (
-        lines.join(repeated, ["_h1", "_h2"])
+        passages.join(repeated, ["_h1", "_h2"])
         .where(~place.eqNullSafe(F.col("_first")))
         .groupBy("_id", "_text_key")
-        .agg(F.collect_set("_at").alias("_again"))
+        .agg(F.collect_set(F.array(start, F.col("_end"))).alias("_again"))
     )
 
     @F.pandas_udf("text string, removed array<array<int>>")
@@ -79,7 +99,7 @@ def remove_repeated_lines(
         rows = [_cut(t, a, ends, min_words) for t, a in zip(texts, again)]
         return pd.DataFrame(rows, columns=["text", "removed"])
 
-    left, right = keyed.alias("d"), staged(later, "line-removals").alias("r")
+    left, right = keyed.alias("d"), staged(later, "passage-removals").alias("r")
     same = F.col(f"d.{doc_id}").eqNullSafe(F.col("r._id")) & F.col("d._text_key").eqNullSafe(F.col("r._text_key"))
     joined = left.join(right, same, "left").select("d.*", "r._again").drop("_text_key")
     return (
@@ -91,22 +111,83 @@ def remove_repeated_lines(
     )
 
 
+class _WordHashes(dict):
+    """64-bit hashes of words, each computed once."""
+
+    def __missing__(self, word: str) -> int:
+        self[word] = value = int.from_bytes(blake2b(word.encode(), digest_size=8).digest(), "little")
+        return value
+
+
+def _passages(texts: list[str], ends: str, window: int, known: _WordHashes) -> tuple[np.ndarray, ...]:
+    """Text number, word range ``[start, end)`` and two digests of each unit and each taken window."""
+    if len(known) > KNOWN_WORDS:
+        known.clear()
+    words, unit_stops, unit_texts, text_starts = [], [], [], []
+    for i, text in enumerate(texts):
+        text_starts.append(len(words))
+        for unit in re.split(ends, text):
+            if found := unit.lower().split():
+                words += map(known.__getitem__, found)
+                unit_stops.append(len(words))
+                unit_texts.append(i)
+    first = np.array(words, np.uint64)
+    second = (first ^ (first >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+    sums, inverses = zip(*(_prefix_sums(h, m) for h, m in zip((first, second), _MULTIPLIERS)))
+
+    def digest(k: int, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return (sums[k][end] - sums[k][start]) * inverses[k][start]
+
+    stop, row = np.array(unit_stops, np.int64), np.array(unit_texts, np.int64)
+    start = np.r_[0, stop][:-1]
+    text_starts = np.array(text_starts, np.int64)
+    if window and len(first) >= window + REACH - 1:
+        every = np.arange(len(first) - window + 1)
+        taken = _least(digest(0, every, every + window), REACH)
+        # Windows are chosen among neighbours of the same text.
+        owner = np.repeat(np.arange(len(texts)), np.diff(np.r_[text_starts, len(first)]))
+        taken = np.unique(taken[owner[: len(taken)] == owner[window + REACH - 2 :]])
+        start, stop, row = np.r_[start, taken], np.r_[stop, taken + window], np.r_[row, owner[taken]]
+    offset = text_starts[row]
+    h1, h2 = (digest(k, start, stop).view(np.int64) for k in (0, 1))
+    return row, (start - offset).astype(np.int32), (stop - offset).astype(np.int32), h1, h2
+
+
+def _prefix_sums(hashes: np.ndarray, multiplier: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sums of the hashes times rising powers, and the powers' inverses modulo 2**64."""
+    powers, inverses = (np.full(len(hashes) + 1, m, np.uint64) for m in (multiplier, pow(multiplier, -1, 1 << 64)))
+    powers[0] = inverses[0] = 1
+    sums = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * np.multiply.accumulate(powers)[:-1], out=sums[1:])
+    return sums, np.multiply.accumulate(inverses)
+
+
+def _least(values: np.ndarray, reach: int) -> np.ndarray:
+    """Place of the last smallest value among each ``reach`` consecutive ones."""
+    n = len(values) - reach + 1
+    least, at = values[:n].copy(), np.arange(n)
+    for j in range(1, reach):
+        lower = np.flatnonzero(values[j : n + j] <= least)
+        least[lower] = values[lower + j]
+        at[lower] = lower + j
+    return at
+
+
 def _cut(text: str | None, again: np.ndarray | None, ends: str, min_words: int) -> tuple:
-    """Drop the long enough runs of the unit numbers ``again`` from one text."""
+    """Drop the long enough runs of words that the word ranges ``again`` cover from one text."""
     if text is None or again is None:
         return text, []
-    units, repeated = re.split(ends, text), set(again.tolist())
-    starts = np.cumsum([0] + [len(unit) for unit in units]).tolist()
-    removed, run, words = [], [], 0
-    for i, unit in enumerate([*units, "end"]):
-        if i in repeated or (run and not unit.strip()):
-            run.append(i)
-            words += len(unit.split())
-            continue
-        if run and words >= min_words:
-            while run[-1] not in repeated:
-                run.pop()
-            removed.append([starts[run[0]], starts[run[-1] + 1]])
-        run, words = [], 0
+    # A word reaches to the next one; the first and last of a unit take its outer white space.
+    starts, stops, at = [], [], 0
+    for unit in re.split(ends, text):
+        if found := [at + match.start() for match in _WORD.finditer(unit)]:
+            starts += [at, *found[1:]]
+            stops += [*found[1:], at + len(unit)]
+        at += len(unit)
+    covered = np.zeros(len(starts) + 2, np.int8)
+    for start, end in again:
+        covered[start + 1 : end + 1] = 1
+    edges = np.flatnonzero(np.diff(covered)).reshape(-1, 2).tolist()
+    removed = [[starts[start], stops[end - 1]] for start, end in edges if end - start >= min_words]
     kept = zip([0] + [end for _, end in removed], [start for start, _ in removed] + [len(text)])
     return "".join(text[start:end] for start, end in kept), removed
