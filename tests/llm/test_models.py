@@ -125,3 +125,23 @@ def test_main_text_of_odd_pages(spark):
     assert rows[0].main == "A & B\nOne long sentence about things, with words.\nSecond été, also long enough to read, really."
     assert rows[1].main == rows[2].main == ""
     assert all(r.main is not None and r.hits == "kept" for r in rows)
+
+
+def test_elements_left_open_lose_no_text():
+    """Made-up pages that leave out end tags, or whose head holds a script with an unpaired quote."""
+    article = "<div><p>First words.</p><p>Second words.</p></div>"
+    pages = [
+        f"<head><meta charset=utf-8><title>T</title><body>{article}",
+        f"<head><title>T</title>{article}",
+        f"<head><script>if (i<n) s = i<n ? 'a : b</script><title>It's</title></head><body>{article}</body>",
+        f"<head><title>T</title></head><body><div><button>Menu</div>{article}<button>More</button></body>",
+        f"<body><button>Menu{article}<button><div>More</div></button></body>",
+        f"<body><select><option>One{article}</body>",
+        f"<body><svg><path d='M0'>{article}</body>",
+        f"<body><div><svg><style>a<b '</style><title>x</title></div>{article}<svg></svg></body>",
+    ]
+    for page in pages:
+        nodes = dom.parse(page)
+        assert dom.blocks(nodes, [True] * len(nodes)) == ["First words.", "Second words."], page
+    nodes = dom.parse("<head> Words <b>of</b> a body")
+    assert dom.blocks(nodes, [True]) == ["Words of a body"]

@@ -21,8 +21,10 @@ BLOCKS = frozenset(
     "caption".split()
 )
 # Elements whose content is never text to read.
-SILENT = frozenset("script style head title template svg noscript iframe object select button textarea math canvas audio video".split())
+SILENT = frozenset("script style title template svg noscript iframe object select button textarea math canvas audio video".split())
 _RAW = frozenset("script style title textarea iframe noscript".split())
+# Elements that can stand in a head; any other one, or text, ends it.
+_IN_HEAD = frozenset("html head base basefont bgsound link meta noscript script style template title".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # An open element ends when one of these starts inside its nearest container.
 _ENDS = {
@@ -84,7 +86,10 @@ def parse(page: str) -> list[Node]:
     """Block nodes of a page in page order, the root first; broken markup never fails."""
     root = Node("html", "", None)
     nodes, open_nodes, at = [root], [root], 0
-    silent, link = None, 0
+    silent, link, in_head = None, 0, False
+    # Blocks opened inside the silent element, and whether it has an end of its own.
+    inner, ended = [], True
+    endless: set[str] = set()
 
     def text(raw: str) -> None:
         if raw and silent is None:
@@ -99,7 +104,10 @@ def parse(page: str) -> list[Node]:
     position = 0
     while match := _TOKEN.search(page, position):
         position = match.end()
-        text(page[at : match.start()])
+        between = page[at : match.start()]
+        in_head = in_head and (silent is not None or not between.strip())
+        if not in_head:
+            text(between)
         at = position
         tag = match[2] or match[5]
         if tag is None:
@@ -109,14 +117,37 @@ def parse(page: str) -> list[Node]:
         if silent is not None:
             if closes and tag == silent:
                 silent = None
+                continue
+            if tag in _RAW and not closes and not attributes.endswith("/"):
+                position = at = _end_of(tag, page, position, endless) or position
+                continue
+            if tag not in BLOCKS:
+                continue
+            if ended:
+                if not closes:
+                    inner += [tag] if tag not in _VOID else []
+                    continue
+                if tag in inner:
+                    while inner.pop() != tag:
+                        pass
+                    continue
+                if all(node.tag != tag for node in open_nodes[1:]):
+                    continue
+            # The element was left open: its parent closes, or the next block begins.
+            silent = None
+        if tag == "head":
+            in_head = not closes
             continue
+        in_head = in_head and tag in _IN_HEAD
         if tag in SILENT:
             if not closes and not attributes.endswith("/"):
-                silent = tag
+                end = _end_of(tag, page, position, endless)
                 if tag in _RAW:
-                    end = re.compile(f"</{tag}\\s*>", re.I).search(page, position)
-                    position = at = end.end() if end else len(page)
-                    silent = None
+                    position = at = end or len(page)
+                else:
+                    silent, inner, ended = tag, [], end is not None
+            continue
+        if in_head:
             continue
         if tag not in BLOCKS:
             open_nodes[-1].tags += 1
@@ -159,6 +190,22 @@ def parse(page: str) -> list[Node]:
     return nodes
 
 
+def _end_of(tag: str, page: str, position: int, endless: set[str]) -> int | None:
+    """Where the element that was opened before ``position`` ends, if it is closed.
+
+    A button can't hold a button, nor a select a select, so the next one's start
+    shows that this one was left open.  ``endless`` gathers tags that don't
+    occur again, so that the rest of the page is searched once for each.
+    """
+    if tag in endless:
+        return None
+    opens = f"<{tag}[\\s>]|" if tag in ("button", "select") else ""
+    end = re.compile(f"{opens}</{tag}\\s*>", re.I).search(page, position)
+    if end is None:
+        endless.add(tag)
+    return end.end() if end and end[0][1] == "/" else None
+
+
 def features(nodes: list[Node]) -> np.ndarray:
     """One row per node: hints of the node and of its ancestors, densities, depth and siblings."""
     inherited: dict[int, int] = {}
