@@ -104,6 +104,13 @@ def test_nearest_vectors_against_all_pairs(spark):
     assert neighbours.nearest(table.limit(0), asked).count() == 0
 
 
+def test_repeated_rows_hide_no_equal_vectors(spark):
+    rows = [(1, [1.0, 2.0])] * 8 + [(2, [1.0, 2.0]), (3, [1.0, 2.0]), (4, [2.0, 1.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = neighbours.nearest(table, table.where("vec_id = 1"), k=3).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == [2, 3, 4]
+
+
 def test_main_text_of_held_out_layouts():
     rng = random.Random(12)
     pages = [sample_pages.page(rng) for _ in range(150)]

@@ -163,6 +163,7 @@ def nearest(
     copies = Window.partitionBy("embedding").orderBy("vec_id")
     distinct = staged(
         usable(vectors, vec_id, embedding)
+        .distinct()
         .withColumn("copy", F.row_number().over(copies))
         .where(F.col("copy") <= k + 1)
         .groupBy("embedding")
