@@ -22,7 +22,7 @@ def _expected(text, items):
         for i in range(len(words) - n + 1 if n else 0):
             if tuple(words[i : i + n]) in windows:
                 hit.update(range(i, i + n))
-                found.add(item_id)
+                found.update([item_id] if item_id is not None else [])
     return len(words), hit, sorted(found)
 
 
@@ -30,7 +30,7 @@ def _expected(text, items):
 def test_hits_equal_a_plain_search(spark, pass_bytes):
     rng = random.Random(7)
     items = [(i, prose(rng, 25)) for i in range(12)] + [(20, None), (21, " - "), (22, "ta ta ta"), (23, "Solo!")]
-    items.append((24, items[0][1]))
+    items += [(24, items[0][1]), (None, items[1][1]), (None, prose(rng, 25))]
     texts = odd_texts(rng)
     for _ in range(40):
         item = _words(rng.choice(items[:12])[1])
@@ -38,7 +38,7 @@ def test_hits_equal_a_plain_search(spark, pass_bytes):
         words = prose(rng, 40).split()
         words[20:20] = item[start : start + length]
         texts.append(rng.choice([" ", "-", ".\n"]).join(words).title())
-    texts += ["solo", "ta, ta; TA", items[3][1] + " " + items[4][1]]
+    texts += ["solo", "ta, ta; TA", items[3][1] + " " + items[4][1], items[-1][1], items[-1][1] + " " + items[2][1]]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     found = benchmark_hits(documents(spark, texts).withColumnRenamed("hits", "other"), benchmark, pass_bytes=pass_bytes)
     cut = {r.doc_id: r.text for r in without_spans(found).collect()}

@@ -48,14 +48,16 @@ def _hashes(ids: np.ndarray, n: int) -> np.ndarray:
 class WindowSet:
     """The benchmark's distinct windows by length, each with the items it occurs in."""
 
-    def __init__(self, items: list[tuple[int, str]], window: int):
+    def __init__(self, items: list[tuple[int | None, str]], window: int):
         self.word_ids: dict[bytes, int] = {}
         by_length: dict[int, dict[tuple, set]] = {}
         for item_id, text in items:
             ids = [self.word_ids.setdefault(w, len(self.word_ids)) for w in words_of(text)]
             n = min(window, len(ids))
             for start in range(len(ids) - n + 1 if n else 0):
-                by_length.setdefault(n, {}).setdefault(tuple(ids[start : start + n]), set()).add(item_id)
+                owners = by_length.setdefault(n, {}).setdefault(tuple(ids[start : start + n]), set())
+                if item_id is not None:
+                    owners.add(item_id)
         self.lengths = []
         for n, windows in sorted(by_length.items()):
             grid = np.array(list(windows), np.int64).reshape(-1, n)
@@ -148,7 +150,6 @@ def benchmark_hits(
             rows = []
             for part in batches_of(texts):
                 rows += _scan(texts.iloc[part].tolist(), windows.value)
-            rows = [(n, spans, [i for i in owners if i is not None]) for n, spans, owners in rows]
             return pd.DataFrame(rows, columns=["n_words", "spans", "items"])
 
         column = name if k == 0 else "_more_hits"
