@@ -55,6 +55,14 @@ def test_languages_of_held_out_texts(spark):
     assert {r.lang_pred for r in language.with_languages(docs, nothing).collect()} == {"und"}
 
 
+def test_language_samples_take_each_text_once(spark):
+    rng = random.Random(15)
+    texts = [prose(rng, 20) for _ in range(5)]
+    known = spark.createDataFrame([("aa", t) for t in texts * 200] + [("bb", texts[0])], "lang string, text string")
+    sample = language.sample_words(known, documents=10)
+    assert sorted(sample["lang"]) == ["aa"] * 5 + ["bb"]
+
+
 def test_gradients_equal_finite_differences():
     rng = np.random.default_rng(1)
     layer = language.Direction(rng, 3)

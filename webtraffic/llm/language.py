@@ -120,17 +120,18 @@ def _log_softmax(logits: np.ndarray) -> np.ndarray:
 
 
 def sample_words(docs: DataFrame, lang: str = "lang", text: str = "text", documents: int = SAMPLE_DOCUMENTS) -> pd.DataFrame:
-    """Words of about ``documents`` texts per language, picked by a hash of the text.
+    """Words of about ``documents`` distinct texts per language, picked by a hash of the text.
 
     Each text gives at most ``SAMPLE_WORDS`` words, evenly spread over all of it,
     so the sample is bounded however large the corpus and its texts are.
     """
     known = docs.select(F.col(lang).alias("lang"), F.col(text).alias("text")).where("lang is not null and text is not null")
-    counts = {r.lang: r["count"] for r in known.groupBy("lang").count().collect()}
+    texts = known.select("lang", F.xxhash64("text").alias("key")).distinct()
+    counts = {r.lang: r["count"] for r in texts.groupBy("lang").count().collect()}
     if not counts:
         return pd.DataFrame({"lang": [], "words": []})
     shares = F.create_map(*[F.lit(x) for name, n in counts.items() for x in (name, min(1.0, documents / n))])
-    picked = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < shares[F.col("lang")] * 1_000_003)
+    picked = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < shares[F.col("lang")] * 1_000_003).distinct()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
