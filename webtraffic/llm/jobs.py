@@ -10,7 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webtraffic.llm import decontaminate, language, main_text, neighbours, packing, quality, repeated_lines, sharding, simhash, tokens
+from webtraffic.llm import (
+    collocations, decontaminate, fill_in_middle, language, main_text, neighbours, packing, quality, repeated_lines,
+    sharding, simhash, sketches, tokens,
+)
 from webtraffic.session import staged
 
 SHARDS = 24
@@ -120,3 +123,26 @@ def extract_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every web page, without menus, adverts, comments and other surroundings."""
     pages = main_text.with_main_text(table(spark, tables_dir, "pages").select("page_id", "url", "html"))
     return pages.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def move_middles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fill-in-the-middle form of every document, with checksums of the output and of the text rebuilt from it."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    output, form = F.col("fim.output"), F.col("fim.form")
+    return fill_in_middle.with_middle_last(docs).select(
+        "doc_id", "fim.n", "fim.form", "fim.prefix_chars", "fim.middle_chars",
+        F.sha2(output.cast("binary"), 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restored(output, form).cast("binary"), 256).alias("restored_sha256"),
+    )
+
+
+def find_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's 2000 phrases whose words occur together most often beyond chance."""
+    phrases = collocations.frequent_phrases(table(spark, tables_dir, "documents").select("doc_id", "text", "lang"))
+    return collocations.collocations(phrases).withColumnRenamed("group", "lang")
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share four fifths of their four-word shingles, and the one to keep of each."""
+    groups = sketches.near_duplicate_sets(table(spark, tables_dir, "documents"), words=4)
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
