@@ -27,7 +27,7 @@ NO_GROUP = "und"
 MIN_COUNT = 100
 MAX_WORDS = 5
 TOP = 2000
-HELD_ROWS = 1 << 20  # fingerprints a task adds up before it sends them on
+HELD_ROWS = 1 << 21  # fingerprints a task adds up before it sends them on
 MAX_FILTER_BITS = 27
 CHECK_BITS = 20
 SPREAD = 64
@@ -82,6 +82,8 @@ class _Phrases:
 
 def _spelled(text: str, words: Words, start: np.ndarray, n: int) -> list[str]:
     """The sequences of ``n`` words of one text that begin at these words, joined by spaces."""
+    if not len(start):
+        return []
     data = text.encode().lower()
     return [b" ".join(data[words.start[j] : words.end[j]] for j in range(i, i + n)).decode() for i in start.tolist()]
 
@@ -139,7 +141,7 @@ def _frequent(
             if n_held > HELD_ROWS:
                 held = [_summed(held)]
                 n_held = len(held[0][0])
-                if n_held > HELD_ROWS // 2:
+                if n_held > HELD_ROWS * 3 // 4:
                     yield sent(held[0])
                     held, n_held = [], 0
         if held:
@@ -165,23 +167,24 @@ def _texts_of(docs: DataFrame, found: DataFrame, max_words: int, hash_bits: int)
         found.groupBy("pointer").agg(F.collect_list(F.struct("hash", "count", "check")).alias("wanted")), "phrase-pointers"
     )
 
+    columns = ["group", "phrase", "words", "count", "hash", "same"]
+
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for text, group, asked in zip(batch["text"], batch["group"], batch["wanted"]):
-                asked = pd.DataFrame({name: [row[name] for row in asked] for name in ("hash", "count", "check")})
-                phrases, rows = _Phrases([text], [group], hash_bits), []
+            rows = []
+            for text, group, wanted in zip(batch["text"], batch["group"], batch["wanted"]):
+                asked = {row["hash"]: (row["count"], row["check"]) for row in wanted}
+                phrases, hashes_asked = _Phrases([text], [group], hash_bits), np.array(list(asked), np.int64)
                 for n in range(max_words + 1):
                     start = phrases.starts(n)
                     hashes, first = np.unique(phrases.hashes(start, n).view(np.int64), return_index=True)
-                    here = np.isin(hashes, asked["hash"])
+                    here = np.isin(hashes, hashes_asked)
                     start = start[first[here]]
-                    rows.append(pd.DataFrame({
-                        "hash": hashes[here], "phrase": _spelled(text, phrases.words, start, n), "words": n,
-                        "own": phrases.checks(start, n),
-                    }))
-                rows = pd.concat(rows).merge(asked, on="hash")
-                same = rows["own"] * rows["count"] == rows["check"]
-                yield _plain(rows.assign(group=group, same=same)[["group", "phrase", "words", "count", "hash", "same"]])
+                    found = zip(hashes[here].tolist(), _spelled(text, phrases.words, start, n), phrases.checks(start, n).tolist())
+                    for value, phrase, own in found:
+                        count, check = asked[value]
+                        rows.append((group, phrase, n, count, value, own * count == check))
+            yield _plain(pd.DataFrame(rows, columns=columns))
 
     small = BROADCAST_MAX_ROWS if found.count() <= BROADCAST_MAX_ROWS else 0
     joined = lookup_join(docs, wanted.withColumnRenamed("pointer", "_pointer"), "pointer", "_pointer", "inner", small)
