@@ -113,3 +113,20 @@ def test_first_whole_line_of_a_request_stays(spark):
         (3, "south", 1, None), (5, "north", None, None), (6, "south", None, None),
     ]
     assert [r.line_id for r in bad.collect()] == [1]
+
+
+def test_recording_reads_only_the_blocks_of_ids_it_touches(spark, tmp_path):
+    path, block = str(tmp_path / "store"), 1 << store.ID_BLOCK_BITS
+    stored = [hit(n * block + i) for n in range(9) for i in range(3)]
+    store.append_hits(spark.createDataFrame(stored[:15], HITS), path)
+    assert store.merge_hits(spark, path, spark.createDataFrame(stored[15:], HITS)).count() == 12
+    # One id is stored already, with other values, and one is new.
+    batch = spark.createDataFrame([hit(2 * block, agent="late"), hit(8 * block + 7), hit(None)], HITS)
+    ids = store.stored_ids(spark, path, batch)
+    folders = spark.read.parquet(f"{path}/_ids").where("request_id is not null").select("folder").distinct()
+    assert sorted(r.folder for r in folders.collect()) == list(range(9))
+    plan = ids._jdf.queryExecution().executedPlan().toString()
+    assert "IN (2,8)" in plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert [r.request_id for r in ids.collect()] == [2 * block]
+    assert sorted(str(r.request_id) for r in store.merge_hits(spark, path, batch).collect()) == [str(8 * block + 7), "None"]
+    assert read_hits(spark, path).count() == len(stored) + 2

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webtraffic.operators import approx, audit, ingest, portfolio, reports
+from webtraffic.operators import approx, audit, ingest, paths, portfolio, reports, trends, visits
 from webtraffic.plans import dashboard, settings
 from webtraffic.schema import EXPORT_DAYS
 from webtraffic.session import new_work_dir, staged
@@ -482,3 +482,38 @@ def impersonating_crawlers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_referer_hosts(spark: SparkSession, tables_dir: str, limit: int = 25) -> DataFrame:
     """The ``limit`` most frequent referrer hosts among human hits of every domain."""
     return reports.top_referer_hosts(_hits(spark, tables_dir), limit, BY_DOMAIN)
+
+
+def visit_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each visitor's hits of a day grouped into visits."""
+    return visits.visit_sessions(_hits(spark, tables_dir))
+
+
+def request_pace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quantiles of the seconds between requests, per browser user agent."""
+    return visits.request_pace(_hits(spark, tables_dir))
+
+
+def shared_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of domains that the same people typed in on the same day."""
+    return visits.shared_visitors(_hits(spark, tables_dir))
+
+
+def path_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The path prefixes that show a former site's structure, per domain."""
+    return paths.path_tree(_hits(spark, tables_dir))
+
+
+def traffic_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The weeks in which each domain's type-in traffic changed for good."""
+    return trends.traffic_shifts(_hits(spark, tables_dir))
+
+
+def recording_gaps(spark: SparkSession, tables_dir: str, min_visitors: int = 10) -> DataFrame:
+    """Stretches without any hit on domains that had visitors before."""
+    return trends.recording_gaps(_hits(spark, tables_dir), min_visitors)
+
+
+def next_year_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected type-in visitors of each portfolio domain in the next renewal year."""
+    return trends.next_year_visitors(_hits(spark, tables_dir), _domains(spark, tables_dir))

@@ -7,14 +7,24 @@ loses stored rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from functools import reduce
+from operator import or_
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from webtraffic.operators.reports import daily_visitors
-from webtraffic.schema import HIT_COLUMNS, HITS
-from webtraffic.session import new_work_dir
+from webtraffic.schema import HIT_COLUMNS
+from webtraffic.session import staged
 from webtraffic.sources.tables import read_hits
 
+# The id index: blocks of about a million consecutive ids, dealt to so many folders.
+ID_BLOCK_BITS = 20
+ID_FOLDERS = 1024
+# Up to so many folders, the range of ids in each is tested as well.
+ID_RANGES = 64
+
 
 def append_hits(hits: DataFrame, path: str) -> None:
     """Append hits to the store, creating it on first write; no de-duplication.
@@ -44,30 +54,66 @@ def merge_hits(spark: SparkSession, store_path: str, new_hits: DataFrame) -> Dat
     """Insert new hits whose request id is not yet stored; return the rows added.
 
     Stored rows are never updated or deleted, so a rerun with the same input
-    adds nothing.  The new hits are staged first; only stored ids inside the
-    staged id range can match, so the store is scanned for its
-    ``request_id`` column with that range pushed down, and Parquet row-group
-    statistics skip files outside it.  The rows to add are staged as well:
-    that fixes them before the store changes (re-evaluating the anti-join
-    afterwards would find them already stored) and cuts the lineage of the
-    append.
+    adds nothing, and an id that is stored already is skipped even if its
+    values differ.  The new hits are staged first, and stored ids are looked up
+    in the blocks of ids they touch (``stored_ids``).  The rows to add are
+    staged as well: that fixes them before the store changes (re-evaluating the
+    anti-join afterwards would find them already stored) and cuts the lineage
+    of the append.
     """
-    incoming_path = new_work_dir(spark, "hit-staging")
-    new_hits.select(*HIT_COLUMNS).write.parquet(incoming_path)
-    incoming = spark.read.schema(HITS).parquet(incoming_path).select(*HIT_COLUMNS)
-    low, high = incoming.agg(F.min("request_id"), F.max("request_id")).first()
-    rid = F.col("request_id")
-    stored_ids = read_hits(spark, store_path, missing_ok=True).select("request_id").where(rid.isNotNull())
-    if low is not None:
-        stored_ids = stored_ids.where(rid.between(low, high))
-    fresh = incoming.join(stored_ids, "request_id", "left_anti").select(*HIT_COLUMNS)
-    added_path = new_work_dir(spark, "hit-staging")
-    fresh.write.parquet(added_path)
-    added = spark.read.schema(HITS).parquet(added_path).select(*HIT_COLUMNS)
+    incoming = staged(new_hits.select(*HIT_COLUMNS), "hit-staging")
+    stored = stored_ids(spark, store_path, incoming)
+    added = staged(incoming.join(stored, "request_id", "left_anti").select(*HIT_COLUMNS), "hit-staging")
     append_hits(added, store_path)
     return added
 
 
+def _id_folder(request_id: str) -> Column:
+    """The folder of the id index that holds an id: consecutive ids share one."""
+    return F.expr(f"cast(pmod(shiftright({request_id}, {ID_BLOCK_BITS}), {ID_FOLDERS}) as int)")
+
+
+def index_ids(spark: SparkSession, store_path: str) -> str:
+    """Bring the store's id index up to date and return its folder.
+
+    The index lies in the store's own folder, where readers of hits skip it.  It
+    lists the data files it covers, so files that any writer added since, also
+    one that failed right after, are read once, for their ids only.  Should this
+    function fail halfway, the next call lists some ids twice, which changes
+    no lookup.
+    """
+    ids_path, files_path = f"{store_path}/_ids", f"{store_path}/_indexed_files"
+    spark.createDataFrame([], "request_id long, folder int").write.mode("ignore").partitionBy("folder").parquet(ids_path)
+    spark.createDataFrame([], "file string").write.mode("ignore").parquet(files_path)
+    covered = {row.file for row in spark.read.schema("file string").parquet(files_path).collect()}
+    files = [f for f in read_hits(spark, store_path, missing_ok=True).inputFiles() if f not in covered]
+    if files:
+        ids = spark.read.schema("request_id long").parquet(*([unquote(f) for f in files] if covered else [store_path]))
+        ids = ids.where("request_id is not null").withColumn("folder", _id_folder("request_id"))
+        ids.hint("rebalance", "folder").sortWithinPartitions("folder", "request_id").write.mode("append").partitionBy(
+            "folder"
+        ).parquet(ids_path)
+        spark.createDataFrame([(f,) for f in files], "file string").coalesce(1).write.mode("append").parquet(files_path)
+    return ids_path
+
+
+def stored_ids(spark: SparkSession, store_path: str, hits: DataFrame) -> DataFrame:
+    """Request ids of the store that ``hits`` may hold too.
+
+    Reads only the index folders of their ids, and there the range between the
+    smallest and the largest.  A late request thus costs one more folder, not
+    the ids of the whole store.
+    """
+    ids = spark.read.schema("request_id long, folder int").parquet(index_ids(spark, store_path))
+    touched = hits.where("request_id is not null").groupBy(_id_folder("request_id").alias("folder")).agg(
+        F.min("request_id").alias("low"), F.max("request_id").alias("high")
+    ).collect()
+    ids = ids.where(F.col("folder").isin([row.folder for row in touched]))
+    if 0 < len(touched) <= ID_RANGES:
+        ids = ids.where(reduce(or_, [F.col("request_id").between(row.low, row.high) for row in touched]))
+    return ids.select("request_id")
+
+
 def erase_domain(spark: SparkSession, store_path: str, domain: str, out_path: str) -> DataFrame:
     """Write the next version of the store without one domain's rows.
 

@@ -123,8 +123,15 @@ def start_daily_visitor_stream(
         "uniques",
         "bot_hits",
     )
+    return start_table_stream(daily, out_path, checkpoint_path, available_now, interval)
+
+
+def start_table_stream(
+    rows: DataFrame, out_path: str, checkpoint_path: str, available_now: bool = False, interval: str | None = None
+) -> StreamingQuery:
+    """Append each finished row to a Parquet table exactly once."""
     writer = (
-        daily.writeStream.format("parquet")
+        rows.writeStream.format("parquet")
         .outputMode("append")
         .option("path", out_path)
         .option("checkpointLocation", checkpoint_path)
