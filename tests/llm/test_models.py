@@ -1,6 +1,8 @@
 import random
+import time
 
 import numpy as np
+import pandas as pd
 
 from tests.llm.odd_rows import documents, odd_texts, prose
 from webtraffic.llm import language, main_text, neighbours, quality, sample_pages, dom
@@ -160,3 +162,32 @@ def test_elements_left_open_lose_no_text():
         assert dom.blocks(nodes, [True] * len(nodes)) == ["First words.", "Second words."], page
     nodes = dom.parse("<head> Words <b>of</b> a body")
     assert dom.blocks(nodes, [True]) == ["Words of a body"]
+
+
+def test_markup_hides_no_text():
+    """Made-up pages with stray quotation marks, empty comments and formulas."""
+    pages = {
+        "<p title=it's>First words.</p><p>It isn't here.</p>": ["First words.", "It isn't here."],
+        "<p>One</p><!--><p>Two</p><!-- no --><p>Three</p>": ["One", "Two", "Three"],
+        "<p>Let <math><mi>x</mi><annotation>\\x</annotation></math> be 1.</p>": ["Let x be 1."],
+        "<p title='a > b' data-x=\"1>2\">Text</p>": ["Text"],
+        "<p>if i<n then stop": ["if i<n then stop"],
+        "<p>Cut off</p><p class=\"a b": ["Cut off"],
+        "<p>Cut off</p><!-- <p": ["Cut off"],
+    }
+    for page, text in pages.items():
+        nodes = dom.parse(page)
+        assert dom.blocks(nodes, [True] * len(nodes)) == text, page
+
+
+def test_broken_pages_take_no_longer_than_whole_ones():
+    for page in ("i<n " * 250_000, '<i =">" ' * 120_000, "<!--" * 250_000, "<p a='" * 150_000 + ">"):
+        start = time.perf_counter()
+        dom.parse(page)
+        assert time.perf_counter() - start < 3, page[:10]
+
+
+def test_texts_without_letters_have_no_language(spark):
+    model = language.train(pd.DataFrame({"lang": ["a", "b"], "words": [[b"one"], [b"two"]]}), steps=2)
+    rows = language.with_languages(documents(spark, ["\u00bd 2\u00b2", "12 %", None, "\u00bd x"]), model).orderBy("doc_id").collect()
+    assert [r.lang_pred == "und" for r in rows] == [True, True, True, False]

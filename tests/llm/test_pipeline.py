@@ -44,3 +44,12 @@ def test_stages_drop_and_cut_what_they_should(spark, tmp_path):
     pieces = corpus_pipeline.run(spark, str(tmp_path))
     packed = pieces.groupBy("doc_id").agg(F.sum("length").alias("n"), F.max("doc_tokens").alias("all"))
     assert packed.where("n != all").count() == 0 and packed.count() == kept.count()
+
+    # Rows given twice change nothing.
+    twice = tmp_path / "twice"
+    docs.union(docs).write.parquet(str(twice / "documents.parquet"))
+    for name in ("labels", "benchmark"):
+        spark.read.parquet(str(tmp_path / f"{name}.parquet")).write.parquet(str(twice / f"{name}.parquet"))
+    assert corpus_pipeline.run(spark, str(twice)).agg(F.sum("length")).first() == pieces.agg(F.sum("length")).first()
+    docs.limit(0).write.mode("overwrite").parquet(str(twice / "documents.parquet"))
+    assert corpus_pipeline.run(spark, str(twice)).count() == 0

@@ -76,3 +76,40 @@ def test_repeated_rows_and_empty_tables(spark):
     docs = documents(spark, [prose(rng, 50)])
     assert {r.text for r in remove_repeated_lines(docs.union(docs)).collect()} == {docs.first().text}
     assert remove_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_lines_of_different_texts_are_no_passage(spark):
+    rng = random.Random(15)
+    one, two = prose(rng, 25), prose(rng, 25)
+    texts = [f"{one}\n{prose(rng, 9)}", f"{two}\n{prose(rng, 9)}", f"{one}\n{two}\nend", f"x\n{one}\n{two}"]
+    rows = {r.doc_id: r.text for r in remove_repeated_lines(documents(spark, texts)).collect()}
+    assert rows == {0: texts[0], 1: texts[1], 2: texts[2], 3: "x\n"}
+
+
+def test_passages_without_spaces_go(spark):
+    rng = random.Random(16)
+
+    def made_up(n):
+        return "".join(chr(rng.randrange(0x4E00, 0x9FA0)) for _ in range(n))
+
+    passage = "\u3002".join(made_up(40) for _ in range(15))
+    texts = [made_up(50) + passage + made_up(50), made_up(70) + "\u3002" + passage + "\u3002" + made_up(70)]
+    rows = {r.doc_id: r.text for r in remove_repeated_lines(documents(spark, texts)).collect()}
+    assert rows[0] == texts[0] and 140 <= len(rows[1]) <= 145 + 2 * 16
+
+
+def test_every_window_finds_what_a_plain_search_finds(spark):
+    rng = random.Random(17)
+    parts = [prose(rng, n) for n in (12, 20, 30, 31, 45)]
+    texts = [" ".join(rng.choice([*parts, prose(rng, rng.randint(1, 9))]) for _ in range(rng.randint(1, 8))) for _ in range(25)]
+    seen, wanted = set(), []
+    for text in texts:
+        words, gone = text.split(), set()
+        for i in range(len(words) - 29):
+            window = tuple(words[i : i + 30])
+            gone |= set(range(i, i + 30)) if window in seen else set()
+            seen.add(window)
+        wanted.append([w for i, w in enumerate(words) if i not in gone])
+    docs = documents(spark, texts)
+    rows = sorted(remove_repeated_lines(docs, reach=1).collect())
+    assert [r.text.split() for r in rows] == wanted

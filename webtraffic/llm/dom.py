@@ -7,10 +7,15 @@ import re
 
 import numpy as np
 
-_TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|<[!?/][^>]*>""",
-    re.S,
-)
+_COMMENT, _OTHER = r"<!--(?:-?>|.*?(?:--!?>|\Z))", r"<[!?/][^>]*>"
+_TAG = r"<(/?)([a-zA-Z][^\s/>]*)([^>]*)>"
+# Only a quotation mark right after an equals sign hides a > from the tag's end.
+_QUOTING_TAG = r"""<(/?)([a-zA-Z][^\s/>]*)((?:=\s*(?:"[^"]*"|'[^']*')|[^>])*+)>"""
+_TOKEN = re.compile(f"{_COMMENT}|{_QUOTING_TAG}|{_TAG}|{_OTHER}", re.S)
+# The same for pages with a quotation that never ends.
+_PLAIN_TOKEN = re.compile(f"{_COMMENT}|{_TAG}|{_OTHER}()()()", re.S)
+# What a page that breaks off may end with: a comment, or a tag with attributes.
+_BROKEN_OFF = re.compile(r"<!--.*|<[a-zA-Z][\w-]*\s+[\w:-]+\s*=[^<]*\Z|</[a-zA-Z]*\Z", re.S)
 _ATTRIBUTE = re.compile(r"""\b(?:class|id|role|data-main)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -21,7 +26,8 @@ BLOCKS = frozenset(
     "caption".split()
 )
 # Elements whose content is never text to read.
-SILENT = frozenset("script style title template svg noscript iframe object select button textarea math canvas audio video".split())
+SILENT = frozenset("script style title template svg noscript iframe object select button textarea canvas audio video "
+                   "annotation annotation-xml".split())
 _RAW = frozenset("script style title textarea iframe noscript".split())
 # Elements that can stand in a head; any other one, or text, ends it.
 _IN_HEAD = frozenset("html head base basefont bgsound link meta noscript script style template title".split())
@@ -101,16 +107,19 @@ def parse(page: str) -> list[Node]:
             node.linked += size if link else 0
             node.marks += sum(map(raw.count, ".,;:!?"))
 
-    position = 0
-    while match := _TOKEN.search(page, position):
+    # No tag ends after the last >, and nothing is searched for there.
+    position, token, last = 0, _TOKEN, page.rfind(">") + 1
+    while match := token.search(page, position, last):
         position = match.end()
+        if match[5]:
+            token = _PLAIN_TOKEN
         between = page[at : match.start()]
         in_head = in_head and (silent is not None or not between.strip())
         if not in_head:
             text(between)
         at = position
         tag = match[2] or match[5]
-        if tag is None:
+        if not tag:
             continue
         tag, closes = tag.lower(), bool(match[1] or match[4])
         attributes = match[3] or match[6] or ""
@@ -179,7 +188,7 @@ def parse(page: str) -> list[Node]:
         nodes.append(node)
         if tag not in _VOID:
             open_nodes.append(node)
-    text(page[at:])
+    text(page[at:last] + _BROKEN_OFF.sub("", page[max(at, last) :], count=1))
     for node in reversed(nodes[1:]):
         parent = node.parent
         parent.length += node.length

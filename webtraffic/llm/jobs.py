@@ -89,16 +89,17 @@ def _fold(doc_id: str, folds: int) -> Column:
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds
 
 
-def quality_model(spark: SparkSession, documents: DataFrame, tables_dir: str) -> tuple[quality.QualityModel, DataFrame]:
-    """A model learned from four fifths of the labelled documents, and all documents' statistics."""
-    stats = staged(quality.with_statistics(documents.select("doc_id", "text")).drop("text"), "document-statistics")
+def quality_model(spark: SparkSession, stats: DataFrame, tables_dir: str) -> quality.QualityModel:
+    """A model learned from four fifths of the labelled documents, given their statistics."""
     labels = table(spark, tables_dir, "labels").select("doc_id", F.col("quality").alias("label"))
-    return quality.fit(stats.where(_fold("doc_id", 5) != 0).join(labels, "doc_id")), stats
+    return quality.fit(stats.where(_fold("doc_id", 5) != 0).join(labels, "doc_id"))
 
 
 def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of every document, learned from the labelled documents outside the held-out fifth."""
-    model, stats = quality_model(spark, table(spark, tables_dir, "documents"), tables_dir)
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    stats = staged(quality.with_statistics(docs).drop("text"), "document-statistics")
+    model = quality_model(spark, stats, tables_dir)
     held_out = F.coalesce(_fold("doc_id", 5) == 0, F.lit(False))
     return quality.with_scores(stats, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted")

@@ -9,7 +9,6 @@ which gives the same pooled values as running it along the whole text.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,11 +23,9 @@ UNDETERMINED = "und"
 HIDDEN = 12
 WORD_BYTES = 24
 SAMPLE_DOCUMENTS = 400  # per language
-SAMPLE_WORDS = 200  # per document, spread over the whole text
 STEPS = 1500
 BATCH = 512
 KNOWN_WORDS = 500_000
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -120,11 +117,7 @@ def _log_softmax(logits: np.ndarray) -> np.ndarray:
 
 
 def sample_words(docs: DataFrame, lang: str = "lang", text: str = "text", documents: int = SAMPLE_DOCUMENTS) -> pd.DataFrame:
-    """Words of about ``documents`` distinct texts per language, picked by a hash of the text.
-
-    Each text gives at most ``SAMPLE_WORDS`` words, evenly spread over all of it,
-    so the sample is bounded however large the corpus and its texts are.
-    """
+    """All words of about ``documents`` distinct texts per language, picked by a hash of the text."""
     known = docs.select(F.col(lang).alias("lang"), F.col(text).alias("text")).where("lang is not null and text is not null")
     texts = known.select("lang", F.xxhash64("text").alias("key")).distinct()
     counts = {r.lang: r["count"] for r in texts.groupBy("lang").count().collect()}
@@ -132,14 +125,8 @@ def sample_words(docs: DataFrame, lang: str = "lang", text: str = "text", docume
         return pd.DataFrame({"lang": [], "words": []})
     shares = F.create_map(*[F.lit(x) for name, n in counts.items() for x in (name, min(1.0, documents / n))])
     picked = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < shares[F.col("lang")] * 1_000_003).distinct()
-
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            words = [words_of(t) for t in batch["text"]]
-            words = [w[:: max(1, -(-len(w) // SAMPLE_WORDS))] for w in words]
-            yield pd.DataFrame({"lang": batch["lang"], "words": words})
-
-    return picked.mapInPandas(cut, "lang string, words array<binary>").toPandas()
+    sample = picked.toPandas()
+    return pd.DataFrame({"lang": sample["lang"], "words": [words_of(t) for t in sample["text"]]})
 
 
 def train(sample: pd.DataFrame, steps: int = STEPS, seed: int = 42) -> LanguageModel:
@@ -201,7 +188,7 @@ def with_languages(docs: DataFrame, model: LanguageModel, text: str = "text") ->
         for texts in batches:
             rows = []
             for part in batches_of(texts):
-                lists = [words_of(t) if model.languages and t and _LETTER.search(t) else [] for t in texts.iloc[part]]
+                lists = [words_of(t) if model.languages and t and any(map(str.isalpha, t)) else [] for t in texts.iloc[part]]
                 if len(number) > KNOWN_WORDS:
                     number, sums = {}, sums[:0]
                 new = list(set().union(*lists).difference(number))

@@ -25,13 +25,16 @@ from webtraffic.llm.tokens import batches_of, in_text_batches
 from webtraffic.session import staged
 
 MIN_WORDS = 30
-UNIT_ENDS = ("\n", ". ", "! ", "? ")
-# Of so many consecutive windows, at least one is taken.
+UNIT_ENDS = ("\n", ". ", "! ", "? ", "。", "！", "？")
 REACH = 16
 KNOWN_WORDS = 500_000
 # Both are 3 modulo 4, so that swapped words change the digest.
 _MULTIPLIERS = (0x94D049BB133111EB, 0xD6E8FEB86659FD93)
 _WORD = re.compile(r"\S+")
+# Scripts written without spaces: each of their characters counts as a word.
+_UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+_ANY_UNSPACED = re.compile(f"[{_UNSPACED}]")
+_CHARACTER_OR_WORD = re.compile(f"[{_UNSPACED}]|[^\\s{_UNSPACED}]+")
 
 
 def remove_repeated_lines(
@@ -40,14 +43,20 @@ def remove_repeated_lines(
     text: str = "text",
     unit_ends: Sequence[str] | None = None,
     min_words: int = MIN_WORDS,
+    reach: int = REACH,
 ) -> DataFrame:
     """Remove repeated passages of ``min_words`` words or more, keeping each one's earliest occurrence.
 
-    Words are compared in lower case, whatever white space is between them.  Lines
-    and sentences also repeat by chance, so they go only in runs of consecutive
-    repeated ones that hold ``min_words`` words or more together.  A passage
-    that begins or ends inside a sentence is always found from ``min_words +
-    REACH - 1`` words on; up to ``REACH - 1`` words may stay at such an end.
+    Words are compared in lower case, whatever white space is between them; in
+    scripts without spaces every character is one.  Lines and sentences also
+    repeat by chance, so they go only where they follow each other in one earlier
+    text too and hold ``min_words`` words or more together, or where part of them
+    belongs to such a passage.
+
+    Of ``reach`` consecutive windows at least one is compared.  A passage that
+    begins or ends inside a sentence is thus always found from ``min_words +
+    reach - 1`` words on, and up to ``reach - 1`` words may stay at such an end.
+    A reach of 1 compares every window and misses nothing, for more work.
 
     With ``unit_ends``, only whole units that end after any of these strings are
     compared: pass ``["\\n"]`` for lines, or ``["\\n\\n"]`` for paragraphs.
@@ -71,7 +80,7 @@ def remove_repeated_lines(
         for batch in batches:
             texts = pd.Series(batch.column(2).to_pylist(), dtype=object)
             for part in batches_of(texts):
-                row, *values = _passages(texts.iloc[part].tolist(), ends, window, known)
+                row, *values = _passages(texts.iloc[part].tolist(), ends, window, reach, known)
                 row = pa.array(row + part.start)
                 columns = [batch.column(0).take(row), batch.column(1).take(row), *map(pa.array, values)]
                 yield pa.RecordBatch.from_arrays(columns, names=schema.names)
@@ -90,8 +99,10 @@ def remove_repeated_lines(
     later = (
         passages.join(repeated, ["_h1", "_h2"])
         .where(~place.eqNullSafe(F.col("_first")))
+        # Ranges copied from one text, as far behind their source, belong together.
+        .withColumn("_source", F.xxhash64("_first._id", "_first._text_key", F.col("_first._at") - F.col("_at")))
         .groupBy("_id", "_text_key")
-        .agg(F.collect_set(F.array(start, F.col("_end"))).alias("_again"))
+        .agg(F.collect_set(F.array("_source", start.cast("long"), F.col("_end").cast("long"))).alias("_again"))
     )
 
     @F.pandas_udf("text string, removed array<array<int>>")
@@ -119,15 +130,20 @@ class _WordHashes(dict):
         return value
 
 
-def _passages(texts: list[str], ends: str, window: int, known: _WordHashes) -> tuple[np.ndarray, ...]:
+def _word_pattern(text: str) -> re.Pattern:
+    return _CHARACTER_OR_WORD if not text.isascii() and _ANY_UNSPACED.search(text) else _WORD
+
+
+def _passages(texts: list[str], ends: str, window: int, reach: int, known: _WordHashes) -> tuple[np.ndarray, ...]:
     """Text number, word range ``[start, end)`` and two digests of each unit and each taken window."""
     if len(known) > KNOWN_WORDS:
         known.clear()
     words, unit_stops, unit_texts, text_starts = [], [], [], []
     for i, text in enumerate(texts):
         text_starts.append(len(words))
+        word = _word_pattern(text)
         for unit in re.split(ends, text):
-            if found := unit.lower().split():
+            if found := unit.lower().split() if word is _WORD else word.findall(unit.lower()):
                 words += map(known.__getitem__, found)
                 unit_stops.append(len(words))
                 unit_texts.append(i)
@@ -141,12 +157,12 @@ def _passages(texts: list[str], ends: str, window: int, known: _WordHashes) -> t
     stop, row = np.array(unit_stops, np.int64), np.array(unit_texts, np.int64)
     start = np.r_[0, stop][:-1]
     text_starts = np.array(text_starts, np.int64)
-    if window and len(first) >= window + REACH - 1:
+    if window and len(first) >= window + reach - 1:
         every = np.arange(len(first) - window + 1)
-        taken = _least(digest(0, every, every + window), REACH)
+        taken = _least(digest(0, every, every + window), reach)
         # Windows are chosen among neighbours of the same text.
         owner = np.repeat(np.arange(len(texts)), np.diff(np.r_[text_starts, len(first)]))
-        taken = np.unique(taken[owner[: len(taken)] == owner[window + REACH - 2 :]])
+        taken = np.unique(taken[owner[: len(taken)] == owner[window + reach - 2 :]])
         start, stop, row = np.r_[start, taken], np.r_[stop, taken + window], np.r_[row, owner[taken]]
     offset = text_starts[row]
     h1, h2 = (digest(k, start, stop).view(np.int64) for k in (0, 1))
@@ -173,20 +189,38 @@ def _least(values: np.ndarray, reach: int) -> np.ndarray:
     return at
 
 
+def _runs(ranges: np.ndarray) -> list[list[int]]:
+    """Word ranges ``(source, start, end)`` joined where those of one source touch or overlap."""
+    runs, last = [], None
+    for source, start, end in sorted(map(tuple, ranges)):
+        if source == last and start <= runs[-1][1]:
+            runs[-1][1] = max(runs[-1][1], end)
+        elif start < end:
+            runs.append([start, end])
+            last = source
+    return runs
+
+
 def _cut(text: str | None, again: np.ndarray | None, ends: str, min_words: int) -> tuple:
     """Drop the long enough runs of words that the word ranges ``again`` cover from one text."""
     if text is None or again is None:
         return text, []
     # A word reaches to the next one; the first and last of a unit take its outer white space.
-    starts, stops, at = [], [], 0
+    starts, stops, at, word = [], [], 0, _word_pattern(text)
     for unit in re.split(ends, text):
-        if found := [at + match.start() for match in _WORD.finditer(unit)]:
+        if found := [at + match.start() for match in word.finditer(unit)]:
             starts += [at, *found[1:]]
             stops += [*found[1:], at + len(unit)]
         at += len(unit)
     covered = np.zeros(len(starts) + 2, np.int8)
-    for start, end in again:
-        covered[start + 1 : end + 1] = 1
+    for start, end in _runs(again):
+        if end - start >= min_words:
+            covered[start + 1 : end + 1] = 1
+    # A repeated line or sentence that goes in part goes whole.
+    before = np.cumsum(covered)
+    for _, start, end in again:
+        if start < end and before[end] > before[start]:
+            covered[start + 1 : end + 1] = 1
     edges = np.flatnonzero(np.diff(covered)).reshape(-1, 2).tolist()
     removed = [[starts[start], stops[end - 1]] for start, end in edges if end - start >= min_words]
     kept = zip([0] + [end for _, end in removed], [start for start, _ in removed] + [len(text)])
