@@ -12,12 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webtraffic.llm import decontaminate, jobs, packing, quality, repeated_lines, simhash
+from webtraffic.operators.joins import lookup_join
 from webtraffic.session import staged
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the quality model, learned from the ``labels`` table, rejects."""
-    model, _ = jobs.quality_model(spark, docs, tables_dir)
+    labelled = jobs.table(spark, tables_dir, "labels").select(F.col("doc_id").alias("_labelled")).distinct()
+    sample = lookup_join(docs.select("doc_id", "text"), labelled, "doc_id", "_labelled", "left_semi")
+    model = jobs.quality_model(spark, quality.with_statistics(sample).drop("text"), tables_dir)
     scored = quality.with_scores(quality.with_statistics(docs, name="_statistics"), model, "_statistics", "_score")
     return scored.where(F.col("_score") >= jobs.QUALITY_THRESHOLD).select(docs.columns)
 
@@ -25,8 +28,10 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of each group of near-duplicates, keep the document with the smallest id.
 
-    Rows that share an id stay or go together, and rows without an id stay.
+    Rows with the same id and text count as one, and one of them stays.  Rows
+    that share an id only stay or go together, and rows without an id stay.
     """
+    docs = _once(docs)
     groups = simhash.near_duplicate_groups(docs)
     copies = groups.where("doc_id != component_id").select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
@@ -70,3 +75,11 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _measured(docs: DataFrame) -> DataFrame:
     """Bring ``n_chars`` in line with the changed text."""
     return docs.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def _once(docs: DataFrame) -> DataFrame:
+    """One row per id and text.  Whole texts are shuffled only if any row repeats."""
+    keyed = docs.withColumn("_text_key", F.xxhash64("text"))
+    if keyed.groupBy("doc_id", "_text_key").count().where("count > 1").isEmpty():
+        return docs
+    return staged(keyed.dropDuplicates(["doc_id", "_text_key"]).select(docs.columns), "distinct-documents")
