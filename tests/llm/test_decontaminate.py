@@ -1,10 +1,11 @@
 import random
 import re
+import tracemalloc
 
 import pytest
 
 from tests.llm.odd_rows import documents, odd_texts, prose
-from webtraffic.llm.decontaminate import benchmark_hits, without_spans
+from webtraffic.llm.decontaminate import WindowSet, benchmark_hits, without_spans
 
 
 def _words(text):
@@ -58,3 +59,16 @@ def test_empty_tables(spark):
     benchmark = spark.createDataFrame([], "item_id long, text string")
     assert [(r.hits.n_words, r.hits.spans) for r in benchmark_hits(docs, benchmark).collect()] == [(1, []), (0, [])]
     assert benchmark_hits(docs.limit(0), benchmark).count() == 0
+
+
+def test_a_large_benchmark_is_indexed_in_bounded_memory():
+    rng = random.Random(4)
+    words = [prose(rng, 1) for _ in range(5000)]
+    items = [(i, " ".join(rng.choices(words, k=100))) for i in range(10_000)]
+    size = sum(len(text.encode()) for _, text in items)
+    tracemalloc.start()
+    found = WindowSet(items, 10)
+    held, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert sum(len(hashes) for _, hashes, _ in found.lengths) == 10_000 * 91
+    assert held < 6 * size and peak < 20 * size

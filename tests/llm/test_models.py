@@ -114,6 +114,14 @@ def test_nearest_vectors_against_all_pairs(spark):
     assert neighbours.nearest(table.limit(0), asked).count() == 0
 
 
+def test_tiny_and_huge_vectors_are_neighbours_like_others(spark):
+    rows = [(1, [1.0, 2.0]), (2, [1e-200, 2.1e-200]), (3, [1e200, 3e200]), (4, [2.0, 1.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = neighbours.nearest(table, table.where("vec_id = 1"), k=3).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == [2, 3, 4]
+    assert abs(found[0].score - 5.2 / (5 * (1 + 2.1**2)) ** 0.5) < 1e-12
+
+
 def test_repeated_rows_hide_no_equal_vectors(spark):
     rows = [(1, [1.0, 2.0])] * 8 + [(2, [1.0, 2.0]), (3, [1.0, 2.0]), (4, [2.0, 1.0])]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")

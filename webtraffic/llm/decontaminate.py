@@ -9,12 +9,14 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from webtraffic.llm.rolling import BASES, Windows, byte_classes, hashed_words
 from webtraffic.llm.tokens import batches_of, in_text_batches
 from webtraffic.session import staged
 
@@ -22,82 +24,77 @@ WINDOW_WORDS = 10
 # Benchmark text held by every task at once; a larger benchmark is applied in several passes.
 PASS_BYTES = 32 << 20
 
-# ASCII letters in lower case, digits and all non-ASCII bytes are word bytes; the rest separates.
-_TO_WORDS = bytes(
-    c if c >= 0x80 or 0x30 <= c <= 0x39 or 0x61 <= c <= 0x7A else c + 32 if 0x41 <= c <= 0x5A else 0x20
-    for c in range(256)
-)
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
-_MULTIPLIER = np.uint64(6364136223846793005)
+# Words end at ASCII characters other than letters and digits.
+_CLASSES = byte_classes(bytes(c for c in range(128) if not chr(c).isalnum()))
 
 
-def words_of(text: str | None) -> list[bytes]:
-    """Normalised words: A-Z in lower case, split at ASCII characters other than letters and digits."""
-    return (text or "").encode().translate(_TO_WORDS).split()
+class _Text(NamedTuple):
+    """Word hashes of a list of texts, and the texts the words belong to."""
 
+    hashes: np.ndarray
+    text: np.ndarray
 
-def _hashes(ids: np.ndarray, n: int) -> np.ndarray:
-    """A hash of each ``n`` consecutive word ids."""
-    out = np.zeros(len(ids) - n + 1, np.uint64)
-    mixed = (ids.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
-    for j in range(n):
-        out = out * _MULTIPLIER + mixed[j : len(ids) - n + 1 + j]
-    return out
+    @classmethod
+    def of(cls, texts: list[str | None]) -> _Text:
+        words = hashed_words(texts, _CLASSES)
+        return cls(words.hashes[0], words.text.astype(np.int32))
+
+    def windows(self, n: int) -> np.ndarray:
+        """First words of all windows of ``n`` words within a text."""
+        return np.flatnonzero(self.text[: max(0, len(self.text) - n + 1)] == self.text[n - 1 :])
 
 
 class WindowSet:
-    """The benchmark's distinct windows by length, each with the items it occurs in."""
+    """Hashes of all benchmark windows by length, in order, with their places in the benchmark.
+
+    Windows are hashed in one go and never copied: a benchmark takes about four times its size.
+    """
 
     def __init__(self, items: list[tuple[int | None, str]], window: int):
-        self.word_ids: dict[bytes, int] = {}
-        by_length: dict[int, dict[tuple, set]] = {}
-        for item_id, text in items:
-            ids = [self.word_ids.setdefault(w, len(self.word_ids)) for w in words_of(text)]
-            n = min(window, len(ids))
-            for start in range(len(ids) - n + 1 if n else 0):
-                owners = by_length.setdefault(n, {}).setdefault(tuple(ids[start : start + n]), set())
-                if item_id is not None:
-                    owners.add(item_id)
-        self.lengths = []
-        for n, windows in sorted(by_length.items()):
-            grid = np.array(list(windows), np.int64).reshape(-1, n)
-            hashes = np.array([_hashes(row, n)[0] for row in grid], np.uint64)
-            order = np.argsort(hashes, kind="stable")
-            owners = [sorted(found) for found in windows.values()]
-            self.lengths.append((n, hashes[order], grid[order], [owners[i] for i in order]))
-
-    def find(self, ids: np.ndarray) -> Iterator[tuple[int, int, list]]:
-        """Start, length and items of every window that occurs in ``ids`` (-1: no benchmark word)."""
-        for n, hashes, grid, owners in self.lengths:
-            if len(ids) < n:
-                continue
-            found = _hashes(ids, n)
-            at = np.searchsorted(hashes, found)
-            hits = np.flatnonzero(hashes[np.minimum(at, len(hashes) - 1)] == found)
-            for start in hits.tolist():
-                row = at[start]
+        self.words = _Text.of([text for _, text in items])
+        self.known = np.array([item is not None for item, _ in items], bool)
+        self.items = np.array([item or 0 for item, _ in items], np.int64)
+        # An item of fewer words is one window.
+        size = np.minimum(np.bincount(self.words.text, minlength=len(items)), window)
+        hashed, self.lengths = Windows(self.words.hashes, BASES[1]), []
+        for n in np.unique(size[size > 0]).tolist():
+            start = self.words.windows(n)
+            start = start[size[self.words.text[start]] == n]
+            hashes = hashed(start, start + n)
+            order = np.argsort(hashes)
+            self.lengths.append((n, hashes[order], start[order].astype(np.int32)))
+
+    def find(self, words: _Text) -> Iterator[tuple[int, int, np.ndarray]]:
+        """Start, length and items of every window that occurs in ``words``."""
+        hashed = Windows(words.hashes, BASES[1])
+        for n, hashes, places in self.lengths:
+            start = words.windows(n)
+            found = hashed(start, start + n)
+            low = np.searchsorted(hashes, found)
+            hits = np.flatnonzero(hashes[np.minimum(low, len(hashes) - 1)] == found)
+            high = np.searchsorted(hashes, found[hits], "right")
+            for at, first, last in zip(start[hits].tolist(), low[hits].tolist(), high.tolist()):
+                place = places[first:last]
                 # Different windows may share a hash.
-                while row < len(hashes) and hashes[row] == found[start]:
-                    if np.array_equal(grid[row], ids[start : start + n]):
-                        yield start, n, owners[row]
-                    row += 1
+                same = self.words.hashes[place[:, None] + np.arange(n)] == words.hashes[at : at + n]
+                owners = self.words.text[place[same.all(axis=1)]]
+                if len(owners):
+                    yield at, n, self.items[owners[self.known[owners]]]
 
 
 def _scan(texts: list, windows: WindowSet) -> Iterator[tuple[int, list, list]]:
     """Words, hit word ranges ``[start, end)`` and item ids of each text."""
-    lists = [words_of(t) for t in texts]
-    lookup = windows.word_ids.get
-    # One -1 after each text keeps windows from running into the next one.
-    ids = np.array([lookup(w, -1) for words in lists for w in [*words, b" "]], np.int64)
-    starts = np.cumsum([0] + [len(words) + 1 for words in lists])
-    spans: list[list] = [[] for _ in texts]
-    items: list[set] = [set() for _ in texts]
-    for start, n, owners in windows.find(ids):
-        k = int(np.searchsorted(starts, start, "right")) - 1
-        spans[k].append((start - int(starts[k]), start - int(starts[k]) + n))
-        items[k].update(owners)
-    for words, found, owners in zip(lists, spans, items):
-        yield len(words), _merged(found), sorted(owners)
+    words = _Text.of(texts)
+    ends = np.searchsorted(words.text, np.arange(len(texts)), "right").tolist()
+    spans, items = ([[] for _ in texts] for _ in range(2))
+    for start, n, owners in windows.find(words):
+        k = int(words.text[start])
+        first = ends[k - 1] if k else 0
+        spans[k].append((start - first, start - first + n))
+        items[k].append(owners)
+    for first, end, found, owners in zip([0, *ends], ends, spans, items):
+        yield end - first, _merged(found), np.unique(np.concatenate(owners)).tolist() if owners else []
 
 
 def _merged(spans: list) -> list[list[int]]:

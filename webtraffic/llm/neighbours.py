@@ -125,7 +125,13 @@ def _link_back(units: np.ndarray, edges: np.ndarray, batch: np.ndarray) -> None:
         edges[rows] = merged[:, :MAX_DEGREE]
 
 
+def _scaled(vectors: np.ndarray) -> np.ndarray:
+    """Vectors times a power of two each, so that the squares of tiny or huge values stay within doubles."""
+    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+
+
 def _units(vectors: np.ndarray) -> np.ndarray:
+    vectors = _scaled(vectors)
     return (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
 
 
@@ -195,7 +201,7 @@ def nearest(
         out = []
         if len(nodes) and len(wanted):
             nodes = nodes.sort_values("at")
-            own, asked = np.stack(nodes["embedding"].to_numpy()), np.stack(wanted["embedding"].to_numpy())
+            own, asked = (_scaled(np.stack(rows["embedding"].to_numpy())) for rows in (nodes, wanted))
             units, edges, ids = _units(own), np.stack(nodes["edges"].to_numpy()), nodes["ids"].tolist()
             norms, entries = np.linalg.norm(own, axis=1), np.flatnonzero(nodes["entry"].to_numpy())
             for start in range(0, len(asked), INSERT_ROWS):
