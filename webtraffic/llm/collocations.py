@@ -242,7 +242,8 @@ def frequent_phrases(
     trying that out.
     """
     group_name = F.coalesce(F.col(group), F.lit(NO_GROUP))
-    pointer = F.xxhash64(doc_id, text)
+    # Four bytes: a pointer that several documents share only means that all of them are read.
+    pointer = F.hash(doc_id, text).cast("long") + 2**31
     source = in_text_batches(docs).where(F.col(text).isNotNull()).select(
         F.col(text).alias("text"), group_name.alias("group"), pointer.alias("pointer")
     )
