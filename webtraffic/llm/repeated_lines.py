@@ -66,8 +66,7 @@ def remove_repeated_lines(
     stay null.  Rows that repeat exactly count as one and stay alike; ids may
     be null, such rows rank first.
     """
-    # Matches between characters, so the units joined are the text again.
-    ends = "|".join(f"(?<={re.escape(end)})" for end in (UNIT_ENDS if unit_ends is None else unit_ends))
+    ends = re.compile("|".join(map(re.escape, UNIT_ENDS if unit_ends is None else unit_ends)))
     window = min_words if unit_ends is None else 0
     keyed = in_text_batches(docs).withColumn("_text_key", F.xxhash64(text))
     source = keyed.where(F.col(text).isNotNull()).select(F.col(doc_id).alias("_id"), "_text_key", F.col(text).alias("_text"))
@@ -87,22 +86,21 @@ def remove_repeated_lines(
 
     passages = staged(source.mapInArrow(digests, schema), "passage-digests")
     place = F.struct("_id", "_text_key", "_at")
-    repeated = staged(
-        passages.groupBy("_h1", "_h2").agg(F.min(place).alias("_first"), F.max(place).alias("_last"))
-        .where("_first != _last")
-        .drop("_last"),
-        "repeated-passages",
-    )
+    # Most digests occur once, so the places of the others are compared only then.
+    digest = ["_h1", "_h2"]
+    often = staged(passages.groupBy(*digest).count().where("count > 1").select(*digest), "repeated-digests")
+    copies = staged(passages.join(often, digest), "repeated-passages")
+    repeated = copies.groupBy(*digest).agg(F.min(place).alias("_first"), F.max(place).alias("_last")).where("_first != _last")
     # A passage that overlaps its own earliest occurrence leaves that one whole.
     own = F.col("_id").eqNullSafe(F.col("_first._id")) & (F.col("_text_key") == F.col("_first._text_key"))
     start = F.when(own, F.greatest("_at", F.col("_first._at") + F.col("_end") - F.col("_at"))).otherwise(F.col("_at"))
     later = (
-        passages.join(repeated, ["_h1", "_h2"])
+        copies.join(repeated.drop("_last"), digest)
         .where(~place.eqNullSafe(F.col("_first")))
         # Ranges copied from one text, as far behind their source, belong together.
-        .withColumn("_source", F.xxhash64("_first._id", "_first._text_key", F.col("_first._at") - F.col("_at")))
+        .withColumn("_source", F.hash("_first._id", "_first._text_key", F.col("_first._at") - F.col("_at")))
         .groupBy("_id", "_text_key")
-        .agg(F.collect_set(F.array("_source", start.cast("long"), F.col("_end").cast("long"))).alias("_again"))
+        .agg(F.collect_set(F.array("_source", start, F.col("_end"))).alias("_again"))
     )
 
     @F.pandas_udf("text string, removed array<array<int>>")
@@ -130,11 +128,20 @@ class _WordHashes(dict):
         return value
 
 
+def _units(text: str, ends: re.Pattern) -> Iterator[str]:
+    """Parts of a text, each up to and with one of the ends."""
+    at = 0
+    for match in ends.finditer(text):
+        yield text[at : match.end()]
+        at = match.end()
+    yield text[at:]
+
+
 def _word_pattern(text: str) -> re.Pattern:
     return _CHARACTER_OR_WORD if not text.isascii() and _ANY_UNSPACED.search(text) else _WORD
 
 
-def _passages(texts: list[str], ends: str, window: int, reach: int, known: _WordHashes) -> tuple[np.ndarray, ...]:
+def _passages(texts: list[str], ends: re.Pattern, window: int, reach: int, known: _WordHashes) -> tuple[np.ndarray, ...]:
     """Text number, word range ``[start, end)`` and two digests of each unit and each taken window."""
     if len(known) > KNOWN_WORDS:
         known.clear()
@@ -142,7 +149,7 @@ def _passages(texts: list[str], ends: str, window: int, reach: int, known: _Word
     for i, text in enumerate(texts):
         text_starts.append(len(words))
         word = _word_pattern(text)
-        for unit in re.split(ends, text):
+        for unit in _units(text, ends):
             if found := unit.lower().split() if word is _WORD else word.findall(unit.lower()):
                 words += map(known.__getitem__, found)
                 unit_stops.append(len(words))
@@ -189,10 +196,10 @@ def _least(values: np.ndarray, reach: int) -> np.ndarray:
     return at
 
 
-def _runs(ranges: np.ndarray) -> list[list[int]]:
+def _runs(ranges: list[list[int]]) -> list[list[int]]:
     """Word ranges ``(source, start, end)`` joined where those of one source touch or overlap."""
     runs, last = [], None
-    for source, start, end in sorted(map(tuple, ranges)):
+    for source, start, end in sorted(ranges):
         if source == last and start <= runs[-1][1]:
             runs[-1][1] = max(runs[-1][1], end)
         elif start < end:
@@ -201,18 +208,19 @@ def _runs(ranges: np.ndarray) -> list[list[int]]:
     return runs
 
 
-def _cut(text: str | None, again: np.ndarray | None, ends: str, min_words: int) -> tuple:
+def _cut(text: str | None, again: np.ndarray | None, ends: re.Pattern, min_words: int) -> tuple:
     """Drop the long enough runs of words that the word ranges ``again`` cover from one text."""
     if text is None or again is None:
         return text, []
     # A word reaches to the next one; the first and last of a unit take its outer white space.
     starts, stops, at, word = [], [], 0, _word_pattern(text)
-    for unit in re.split(ends, text):
+    for unit in _units(text, ends):
         if found := [at + match.start() for match in word.finditer(unit)]:
             starts += [at, *found[1:]]
             stops += [*found[1:], at + len(unit)]
         at += len(unit)
     covered = np.zeros(len(starts) + 2, np.int8)
+    again = np.stack(again).tolist()
     for start, end in _runs(again):
         if end - start >= min_words:
             covered[start + 1 : end + 1] = 1
