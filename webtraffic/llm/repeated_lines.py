@@ -212,6 +212,10 @@ def _cut(text: str | None, again: np.ndarray | None, ends: re.Pattern, min_words
     """Drop the long enough runs of words that the word ranges ``again`` cover from one text."""
     if text is None or again is None:
         return text, []
+    again = np.stack(again).tolist()
+    runs = [(start, end) for start, end in _runs(again) if end - start >= min_words]
+    if not runs:
+        return text, []
     # A word reaches to the next one; the first and last of a unit take its outer white space.
     starts, stops, at, word = [], [], 0, _word_pattern(text)
     for unit in _units(text, ends):
@@ -220,10 +224,8 @@ def _cut(text: str | None, again: np.ndarray | None, ends: re.Pattern, min_words
             stops += [*found[1:], at + len(unit)]
         at += len(unit)
     covered = np.zeros(len(starts) + 2, np.int8)
-    again = np.stack(again).tolist()
-    for start, end in _runs(again):
-        if end - start >= min_words:
-            covered[start + 1 : end + 1] = 1
+    for start, end in runs:
+        covered[start + 1 : end + 1] = 1
     # A repeated line or sentence that goes in part goes whole.
     before = np.cumsum(covered)
     for _, start, end in again:
