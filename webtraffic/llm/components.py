@@ -33,8 +33,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Returns ``node`` and ``component`` for nodes that have an edge to another
     node.  In each round every node points to its smallest neighbour if that is
     smaller, pointers are followed to their ends, and edges are redrawn between
-    the ends.  At least half of the connected nodes go each time, so rounds grow
-    with the logarithm of the graph.  Each step is written as a table: nothing
+    the ends.  Every node with a smaller neighbour goes each time; a star whose
+    centre has the largest id loses only that at first, and all others then.  Each step is written as a table: nothing
     is recomputed after an executor is lost, and joins on a node with very many
     edges are split while they run.
     """
