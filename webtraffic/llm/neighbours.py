@@ -4,7 +4,9 @@ Distinct vectors are dealt into shards, and each shard gets a directed graph.
 A vector joins its graph by a greedy search for its neighbourhood; relaxed
 distance pruning then keeps near but diverse edges, so that a later search can
 both cross the graph and settle.  Queries run a beam search over every shard,
-and the best of all shards are ranked by exact cosine.
+and the best of all shards are ranked by exact cosine.  A query skips no shard,
+since vectors without clusters have their neighbours in any of them; larger
+shards mean fewer searches, and need more memory and time in a task.
 """
 
 from __future__ import annotations
@@ -20,43 +22,51 @@ DEGREE = 24
 MAX_DEGREE = 36
 RELAX = 1.2
 BUILD_BEAM = 48
-SEARCH_BEAM = 160
+SEARCH_BEAM = 192
 ENTRIES = 32
+STEP_ROWS = 4
 INSERT_ROWS = 1024
-SHARD_ROWS = 16_384
+SHARD_ROWS = 32_768
 QUERY_ROWS = 8_192
 _FAR = np.float32(np.inf)
 
 
 def beam_search(units: np.ndarray, edges: np.ndarray, entries: np.ndarray, queries: np.ndarray, beam: int) -> tuple:
-    """Rows and distances of the ``beam`` nearest rows that each query reaches, nearest first (-1: none)."""
-    width = max(beam, len(entries))
-    rows = np.full((len(queries), width), -1, np.int64)
-    far = np.full((len(queries), width), _FAR, np.float32)
+    """Rows and distances of the ``beam`` nearest rows that each query reaches, nearest first (-1: none).
+
+    Each step follows the edges of the ``STEP_ROWS`` nearest rows not followed
+    yet, for all queries at once.
+    """
+    each = np.arange(len(queries))[:, None]
+    seen = np.zeros((len(queries), len(units)), bool)
+    seen[:, entries] = True
+    rows = np.full((len(queries), max(beam, len(entries))), -1, np.int32)
+    far = np.full(rows.shape, _FAR, np.float32)
     rows[:, : len(entries)] = entries
     far[:, : len(entries)] = 1 - queries @ units[entries].T
-    order = far.argsort(axis=1, kind="stable")[:, :beam]
-    rows, far = np.take_along_axis(rows, order, 1), np.take_along_axis(far, order, 1)
-    visited = np.zeros(rows.shape, bool)
-    active = np.arange(len(queries))
+    waiting = far.copy()
     while True:
-        waiting = ~visited[active] & (rows[active] >= 0)
-        active, waiting = active[waiting.any(axis=1)], waiting[waiting.any(axis=1)]
-        if not len(active):
-            return rows, far
-        next_one = waiting.argmax(axis=1)
-        visited[active, next_one] = True
-        held = rows[active]
-        found = edges[held[np.arange(len(active)), next_one]]
-        distance = 1 - np.matmul(units[found], queries[active][:, :, None])[:, :, 0]
-        distance[(found < 0) | (found[:, :, None] == held[:, None, :]).any(axis=2)] = _FAR
-        far_all = np.concatenate([far[active], distance], axis=1)
-        order = far_all.argsort(axis=1, kind="stable")[:, :beam]
-        far[active] = np.take_along_axis(far_all, order, 1)
-        all_rows = np.concatenate([held, np.where(distance < _FAR, found, -1)], axis=1)
-        rows[active] = np.take_along_axis(all_rows, order, 1)
-        seen = np.concatenate([visited[active], np.zeros(found.shape, bool)], axis=1)
-        visited[active] = np.take_along_axis(seen, order, 1)
+        follow = np.argpartition(waiting, STEP_ROWS - 1, axis=1)[:, :STEP_ROWS]
+        some = waiting[each, follow] < _FAR
+        if not some.any():
+            break
+        waiting[each, follow] = _FAR
+        found = np.where(some[:, :, None], edges[rows[each, follow]], -1).reshape(len(queries), -1)
+        found.sort(axis=1)
+        new = (found >= 0) & ~seen[each, found]
+        new[:, 1:] &= found[:, 1:] != found[:, :-1]
+        query, place = np.nonzero(new)
+        reached = found[query, place]
+        seen[query, reached] = True
+        distance = np.full(found.shape, _FAR, np.float32)
+        distance[query, place] = 1 - np.einsum("ij,ij->i", units[reached], queries[query])
+        all_far = np.concatenate([far, distance], axis=1)
+        kept = np.argpartition(all_far, beam - 1, axis=1)[:, :beam]
+        far = all_far[each, kept]
+        rows = np.concatenate([rows, found], axis=1)[each, kept]
+        waiting = np.concatenate([waiting, distance], axis=1)[each, kept]
+    order = far.argsort(axis=1, kind="stable")[:, :beam]
+    return np.where(far < _FAR, rows, -1)[each, order], far[each, order]
 
 
 def robust_prune(units: np.ndarray, points: np.ndarray, candidates: np.ndarray) -> np.ndarray:
@@ -86,7 +96,7 @@ def build_graph(units: np.ndarray, seed: int = 42) -> tuple[np.ndarray, np.ndarr
     """Edges (-1 pads) and entry rows of a graph over unit vectors, inserted in growing batches."""
     n = len(units)
     order = np.random.default_rng(seed).permutation(n)
-    edges = np.full((n, MAX_DEGREE), -1, np.int64)
+    edges = np.full((n, MAX_DEGREE), -1, np.int32)
     entries, done = order[:ENTRIES], min(n, 2 * ENTRIES)
     first = order[:done]
     edges[first, :DEGREE] = robust_prune(units, first, np.tile(first, (done, 1)))
