@@ -200,6 +200,8 @@ def nearest(
     sharded = distinct.select(
         F.size("embedding").alias("size"), F.pmod(F.xxhash64("embedding"), F.lit(shards)).alias("shard"), "embedding", "ids"
     )
+    # A stated number of partitions, so that small shards don't share a task.
+    sharded = sharded.repartition(2 * shards, "size", "shard")
     graph = staged(
         sharded.groupBy("size", "shard").applyInPandas(
             link, "size int, shard long, embedding array<double>, ids array<long>, at long, edges array<long>, entry boolean"
