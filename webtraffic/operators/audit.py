@@ -60,6 +60,25 @@ def restated_hits(hits: DataFrame) -> DataFrame:
     return restated.where(known).distinct().unionByName(restated.where(~known))
 
 
+def listing_changes(published: DataFrame, corrected: DataFrame) -> DataFrame:
+    """Days whose published export figures differ from corrected ones, with both.
+
+    Takes two exports (``reports.daily_export``).  Days on which all three
+    figures agree are left out; one that only a single export holds counts as
+    changed, with nulls for the other.  Both exports are laid together and grouped, so a
+    null domain or day matches itself.
+    """
+    figures = {"direct": "direct_unique_visitors", "visitors": "unique_visitors", "bot_hits": "filtered_bot_hits"}
+    pairs = [(f"published_{name}", f"corrected_{name}") for name in figures]
+    both = published.select("domain", "day", *[F.col(c).alias(f"published_{n}") for n, c in figures.items()]).unionByName(
+        corrected.select("domain", "day", *[F.col(c).alias(f"corrected_{n}") for n, c in figures.items()]),
+        allowMissingColumns=True,
+    )
+    days = both.groupBy("domain", "day").agg(*[F.max(c).alias(c) for pair in pairs for c in pair])
+    same = [F.col(before).eqNullSafe(F.col(after)) for before, after in pairs]
+    return days.where(~(same[0] & same[1] & same[2]))
+
+
 def lost_requests(requests: DataFrame, domains: DataFrame, hits: DataFrame) -> DataFrame:
     """Per domain and day, how many requests the hit store never recorded.
 

@@ -96,7 +96,11 @@ def totals(hits: DataFrame, as_of=None, by: By = ()) -> DataFrame:
     The weekly rate counts direct hits, not unique visitors, and its span ends
     at the report date, so it decays while a domain gets no traffic.
     """
-    counts = traffic_counts(hits, by)
+    return headline(traffic_counts(hits, by), as_of, by)
+
+
+def headline(counts: DataFrame, as_of=None, by: By = ()) -> DataFrame:
+    """Traffic counts with the days measured and the direct hits per week."""
     days = days_measured(F.col("first_day"), as_of)
     return counts.select(
         *by,
@@ -208,9 +212,14 @@ def daily_share_of_peak(
     The peak is taken over the returned days only.  Rows come newest first
     per group unless ``ordered`` is false (for callers that reshape them).
     """
-    recent = _newest_days(daily_visitors(hits, by), limit, by)
+    shares = share_of_peak_day(daily_visitors(hits, by), limit, by)
+    return shares.orderBy(*by, F.desc("day")) if ordered else shares
+
+
+def share_of_peak_day(daily: DataFrame, limit: int = 90, by: By = ("domain",)) -> DataFrame:
+    """The newest days of a daily table with their uniques as a percentage of the peak day, unordered."""
     peak = _peak_uniques(by)
-    shares = recent.select(
+    return _newest_days(daily, limit, by).select(
         *by,
         "day",
         "direct_uniques",
@@ -219,7 +228,6 @@ def daily_share_of_peak(
         percent_of_peak(F.col("direct_uniques"), peak).alias("direct_pct"),
         percent_of_peak(F.col("uniques"), peak).alias("uniques_pct"),
     )
-    return shares.orderBy(*by, F.desc("day")) if ordered else shares
 
 
 def direct_referred_split(
@@ -254,7 +262,8 @@ def top_values(
     """Most frequent exact values of a stored column among human hits.
 
     Rows are counted with repeats; ties are broken by ascending value (UTF-8
-    byte order), so the cut is deterministic.
+    byte order), so the cut is deterministic.  Rows with a number of hits in
+    ``copies`` count that often.
     """
     if limit is not None and limit < 1:
         raise ValueError("limit must be positive")
@@ -263,7 +272,7 @@ def top_values(
     rows = human_hits(hits)
     if where is not None:
         rows = rows.where(where)
-    counts = rows.groupBy(*by, F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("hits"))
+    counts = rows.groupBy(*by, F.col(column).alias("value")).agg(_count_hits(hits, F.lit(True)).alias("hits"))
     order = [F.desc("hits"), F.asc("value")]
     if not by and not with_rank:
         ranked = counts.orderBy(*order)

@@ -50,7 +50,11 @@ def dashboard_report(hits: DataFrame, as_of=None, days: int = 90, top: int = 25)
     day), referers and paths (``top`` each) and hours.  All five read the same
     ``hits`` frame, so they describe one snapshot of the store.
     """
-    report = traffic_report(hits, as_of, days, top)
+    return melted(traffic_report(hits, as_of, days, top))
+
+
+def melted(report: dict[str, DataFrame]) -> DataFrame:
+    """The five sections of a report as rows of (section, domain, item, metric, value)."""
     sections = [
         _melt(
             report["totals"],

@@ -10,10 +10,12 @@ are not passed (see ``settings``).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webtraffic.operators import approx, audit, ingest, paths, portfolio, reports, trends, visits
+from webtraffic.operators import approx, archive, audit, ingest, paths, portfolio, reports, trends, visits
 from webtraffic.plans import dashboard, settings
 from webtraffic.schema import EXPORT_DAYS
 from webtraffic.session import new_work_dir, staged
@@ -31,6 +33,8 @@ from webtraffic.sources.tables import (
 )
 
 BY_DOMAIN = ("domain",)
+# Single hits are kept for this long before counts replace them.
+KEEP_DAYS = 365
 
 
 def _hits(spark, d):
@@ -250,6 +254,38 @@ def restate_hit_history(spark: SparkSession, tables_dir: str, out_path: str | No
     return store.write_version(audit.restated_hits(_hits(spark, tables_dir)), out_path or new_work_dir(spark, "hit-store"))
 
 
+def archive_old_hits(
+    spark: SparkSession,
+    tables_dir: str,
+    cutoff: str | None = None,
+    as_of: str | None = None,
+    archive_path: str | None = None,
+    out_path: str | None = None,
+    earlier: str | None = None,
+) -> DataFrame:
+    """Every dashboard figure after counts replaced the hits of days before ``cutoff``, by default a year back."""
+    as_of = settings.as_of(spark, as_of)
+    before = dt.date.fromisoformat(cutoff) if cutoff else as_of - dt.timedelta(days=KEEP_DAYS)
+    archived, remaining = store.archive_hits(
+        spark, table_path(tables_dir, "hits"), before,
+        archive_path or new_work_dir(spark, "hit-archive"), out_path or new_work_dir(spark, "hit-store"), earlier,
+    )
+    counts = archive.combined(archived, archive.counted(remaining))
+    return dashboard.melted(archive.archive_report(counts, as_of))
+
+
+def correct_listings(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Published daily figures that today's bot rule changes; each changed domain gets a corrected CSV in ``path``."""
+    hits = _hits(spark, tables_dir).where("domain is not null")
+    corrected = staged(reports.daily_export(audit.restated_hits(hits), BY_DOMAIN, EXPORT_DAYS), "corrected-export")
+    changes = audit.listing_changes(reports.daily_export(hits, BY_DOMAIN, EXPORT_DAYS), corrected)
+    changes = staged(changes, "listing-changes")
+    if not changes.isEmpty():
+        changed = changes.select("domain").distinct()
+        export.write_daily_csv(corrected.join(changed, "domain", "left_semi"), path or new_work_dir(spark, "corrected-listings"))
+    return changes
+
+
 def record_and_report(
     spark: SparkSession,
     tables_dir: str,

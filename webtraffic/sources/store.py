@@ -7,6 +7,7 @@ loses stored rows.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 from operator import or_
 from urllib.parse import unquote
@@ -14,6 +15,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from webtraffic.operators import archive
 from webtraffic.operators.reports import daily_visitors
 from webtraffic.schema import HIT_COLUMNS
 from webtraffic.session import staged
@@ -138,6 +140,32 @@ def compact(spark: SparkSession, store_path: str, out_path: str) -> DataFrame:
     return write_version(read_hits(spark, store_path), out_path)
 
 
+def archive_hits(
+    spark: SparkSession, store_path: str, cutoff: dt.date, archive_path: str, out_path: str, earlier: str | None = None
+) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Replace a store's hits of days before ``cutoff`` by counts; returns the archive and the remaining hits.
+
+    The counts, with those of the ``earlier`` archive if one is named, are
+    written to ``archive_path`` first, and only then the store without the
+    archived days to ``out_path``.  Both are new versions, so a run that failed
+    is repeated with new paths and counts nothing twice.  The old visitor data
+    is gone once the owner deletes the old store.  Hits without a day stay.
+    """
+    hits, old = read_hits(spark, store_path), F.col("day") < F.lit(cutoff)
+    counts = archive.counted(hits.where(old))
+    if earlier:
+        counts = archive.combined(read_archive(spark, earlier), counts)
+    for name, table in counts.items():
+        table.write.parquet(f"{archive_path}/{name}")
+    remaining = write_version(hits.where(F.col("day").isNull() | ~old), out_path)
+    return read_archive(spark, archive_path), remaining
+
+
+def read_archive(spark: SparkSession, path: str) -> dict[str, DataFrame]:
+    """The tables of an archive written by ``archive_hits``."""
+    return {name: spark.read.parquet(f"{path}/{name}") for name in archive.KEYS}
+
+
 def touched_days(fresh: DataFrame) -> DataFrame:
     """The (domain, day) keys that new hits add rows to."""
     return fresh.select("domain", "day").distinct()
