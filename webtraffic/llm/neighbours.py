@@ -22,7 +22,7 @@ DEGREE = 24
 MAX_DEGREE = 36
 RELAX = 1.2
 BUILD_BEAM = 48
-SEARCH_BEAM = 192
+SEARCH_BEAM = 256
 ENTRIES = 32
 STEP_ROWS = 4
 INSERT_ROWS = 1024
