@@ -32,27 +32,33 @@ def counted(hits: DataFrame) -> dict[str, DataFrame]:
     """The archive tables of ``hits``; a null domain or day is a group like others."""
     human = reports.human_hits(hits)
     copies = F.count(F.lit(1)).alias("copies")
-    flags = hits.groupBy(*KEYS["days"]).agg(
-        F.count(F.lit(1)).alias("hits"), F.count_if("is_direct").alias("direct")
-    )
     return {
-        "days": _summed([reports.daily_visitors(hits, DOMAIN), flags], KEYS["days"]),
+        "days": counted_days(hits),
         "hours": hits.groupBy("domain", utc_hour(F.col("ts")).cast("int").alias("hour"), "is_bot").agg(copies),
         "paths": human.groupBy(*KEYS["paths"]).agg(copies),
         "referers": human.where("referer != ''").groupBy(*KEYS["referers"]).agg(copies),
     }
 
 
+def counted_days(hits: DataFrame) -> DataFrame:
+    """The ``days`` table of ``hits``, which must hold all hits of their days."""
+    flags = hits.groupBy(*KEYS["days"]).agg(
+        F.count(F.lit(1)).alias("hits"), F.count_if("is_direct").alias("direct")
+    )
+    return summed([reports.daily_visitors(hits, DOMAIN), flags], KEYS["days"])
+
+
 def combined(*archives: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """One archive with the counts of several, which must describe different hits.
 
     A day should lie in one archive only: without pseudonyms, people who appear
     in two parts of a day count twice.
     """
-    return {name: _summed([archive[name] for archive in archives], keys) for name, keys in KEYS.items()}
+    return {name: summed([archive[name] for archive in archives], keys) for name, keys in KEYS.items()}
 
 
-def _summed(tables: list[DataFrame], keys: list[str]) -> DataFrame:
+def summed(tables: list[DataFrame], keys: list[str]) -> DataFrame:
+    """Tables of counts added up by ``keys``."""
     rows = tables[0]
     for table in tables[1:]:
         rows = rows.unionByName(table, allowMissingColumns=True)

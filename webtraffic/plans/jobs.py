@@ -19,10 +19,11 @@ from webtraffic.operators import approx, archive, audit, ingest, paths, portfoli
 from webtraffic.plans import dashboard, settings
 from webtraffic.schema import EXPORT_DAYS
 from webtraffic.session import new_work_dir, staged
-from webtraffic.sources import export, store
+from webtraffic.sources import export, site_tables, store
 from webtraffic.sources.log_lines import dedupe_log_lines as keep_first_lines
 from webtraffic.sources.log_lines import parse_log_lines as parse_lines
 from webtraffic.sources import tables
+from webtraffic.streaming import dashboard as live
 from webtraffic.streaming import requests as streams
 from webtraffic.sources.tables import (
     read_domains,
@@ -239,6 +240,35 @@ def stream_request_log(
     return read_hits(spark, store_path)
 
 
+def live_dashboard(
+    spark: SparkSession,
+    tables_dir: str,
+    store_path: str,
+    quarantine_path: str,
+    figures_path: str,
+    checkpoint_path: str,
+    salt: str | None = None,
+    as_of: str | None = None,
+) -> DataFrame:
+    """Record request files that arrived since the last run and bring every dashboard figure up to date with them."""
+    as_of = settings.as_of(spark, as_of)
+    arriving = streams.read_request_stream(spark, table_path(tables_dir, "requests"))
+    queries = live.start_live_dashboard(
+        arriving, _domains(spark, tables_dir), settings.salt(spark, salt), store_path, quarantine_path,
+        figures_path, checkpoint_path, available_now=True,
+    )
+    for query in queries:
+        query.awaitTermination()
+    return live.live_dashboard(spark, figures_path, as_of)
+
+
+def import_site_tables(
+    spark: SparkSession, tables_dir: str, delivery_path: str, store_path: str, format: str = "json"
+) -> DataFrame:
+    """Add delivered hit tables of single-domain installations to a portfolio store; returns the rows added."""
+    return site_tables.import_site_tables(spark, delivery_path, _domains(spark, tables_dir), store_path, format)
+
+
 def erase_domain_hits(spark: SparkSession, tables_dir: str, domain: str, out_path: str) -> DataFrame:
     """Write the hit store without one domain's rows to ``out_path``."""
     return store.erase_domain(spark, table_path(tables_dir, "hits"), domain, out_path)

@@ -41,6 +41,24 @@ HITS = T.StructType(
     ]
 )
 
+# The hit table of a single-domain installation; ``site`` is its number in the portfolio.
+SITE_HITS = T.StructType(
+    [
+        T.StructField("site", T.LongType()),
+        T.StructField("id", T.LongType()),
+        T.StructField("ts", T.LongType()),
+        T.StructField("day", T.StringType()),
+        T.StructField("visitor", T.StringType()),
+        T.StructField("host", T.StringType()),
+        T.StructField("path", T.StringType()),
+        T.StructField("referer", T.StringType()),
+        T.StructField("user_agent", T.StringType()),
+        T.StructField("language", T.StringType()),
+        T.StructField("is_bot", T.IntegerType()),
+        T.StructField("is_direct", T.IntegerType()),
+    ]
+)
+
 HIT_COLUMNS = [f.name for f in HITS.fields]
 REQUEST_COLUMNS = [f.name for f in REQUESTS.fields]
 

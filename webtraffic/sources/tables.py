@@ -30,19 +30,23 @@ def _conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     )
 
 
-def read_fixed(spark: SparkSession, path: str, schema: T.StructType, format: str = "parquet") -> DataFrame:
+def read_fixed(
+    spark: SparkSession, path: str, schema: T.StructType, format: str = "parquet", multiline: bool = False
+) -> DataFrame:
     """Read ``path`` in ``format`` with a fixed schema, never inferring types.
 
     Parquet and JSON lines take the schema directly, so absent columns read as
     null.  CSV is read with a header and every field as text, then cast by
     column name, so a file without an optional column still lines up.  In
     CSV an empty field is null and a quoted empty field is an empty string.
+    Only with ``multiline`` may a quoted field hold line breaks; one task then
+    reads a whole file.
     """
     if format == "csv":
         # An unquoted empty field is null and a quoted one ("") is an empty
         # string, as Spark writes them; the null marker must not be "", or
         # both would read as null.
-        raw = spark.read.options(**CSV_OPTIONS, nullValue="\u0000", inferSchema=False).csv(path)
+        raw = spark.read.options(**CSV_OPTIONS, nullValue="\u0000", inferSchema=False, multiLine=multiline).csv(path)
         return _conform(raw, schema)
     if format == "json":
         return _conform(spark.read.schema(schema).json(path), schema)
@@ -77,11 +81,16 @@ def read_requests(
 
 def read_hits(spark: SparkSession, path: str, missing_ok: bool = False) -> DataFrame:
     """The hit store; with ``missing_ok`` a store not yet written reads as empty."""
+    return read_or_empty(spark, path, HITS) if missing_ok else read_fixed(spark, path, HITS)
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A Parquet table in a fixed schema, without rows if it was never written."""
     try:
-        return read_fixed(spark, path, HITS)
+        return read_fixed(spark, path, schema)
     except AnalysisException as err:
-        if missing_ok and "PATH_NOT_FOUND" in (err.getCondition() or str(err)):
-            return spark.createDataFrame([], HITS)
+        if "PATH_NOT_FOUND" in (err.getCondition() or str(err)):
+            return spark.createDataFrame([], schema)
         raise
 
 

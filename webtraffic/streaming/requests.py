@@ -47,6 +47,14 @@ def _trigger(writer, available_now: bool, interval: str | None):
     return writer.trigger(processingTime=interval or "1 minute")
 
 
+def start_batches(
+    rows: DataFrame, write, checkpoint_path: str, available_now: bool = False, interval: str | None = None
+) -> StreamingQuery:
+    """Start a query that passes each micro-batch and its id to ``write``."""
+    writer = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_path)
+    return _trigger(writer, available_now, interval).start()
+
+
 def read_hit_stream(spark: SparkSession, store_path: str) -> DataFrame:
     """Hits as they are added to an existing hit store, each once."""
     return spark.readStream.schema(HITS).parquet(store_path)
