@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webtraffic.llm import (
-    collocations, decontaminate, fill_in_middle, language, main_text, neighbours, packing, quality, repeated_lines,
-    sharding, simhash, sketches, tokens,
+    collocations, decontaminate, fill_in_middle, language, main_text, neighbours, packing, passages, quality,
+    repeated_lines, sharding, simhash, sketches, tokens,
 )
 from webtraffic.session import staged
 
@@ -72,6 +72,11 @@ def remove_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repeated_lines.remove_repeated_lines(docs)
 
 
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every line and sentence that several documents hold, short ones included, wherever it stands."""
+    return passages.repeated_passages(table(spark, tables_dir, "documents"))
+
+
 def shard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's place in 24 shards of equal row counts and equal source mixture."""
     text = bytes_of(F.col("text"))
