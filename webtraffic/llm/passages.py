@@ -39,6 +39,8 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         .select("doc_id", "position", "passage", F.size(F.split("_plain", " ")).alias("n_words"), F.unhex(F.md5("_plain")).alias("_digest"))
         .where(F.col("n_words") >= min_words)
     )
+    # Read several times below, so the texts are split only once.
+    units = staged(units, "passages")
     holders = units.select("_digest", "doc_id").distinct().groupBy("_digest").agg(
         F.count(F.lit(1)).alias("documents"), F.min("doc_id").alias("first_doc_id")
     )
