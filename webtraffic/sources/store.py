@@ -52,20 +52,27 @@ def write_quarantine(rows: DataFrame, path: str) -> None:
     rows.write.mode("append").parquet(path)
 
 
-def merge_hits(spark: SparkSession, store_path: str, new_hits: DataFrame) -> DataFrame:
+def merge_hits(spark: SparkSession, store_path: str, new_hits: DataFrame, written: bool = False) -> DataFrame:
     """Insert new hits whose request id is not yet stored; return the rows added.
 
     Stored rows are never updated or deleted, so a rerun with the same input
     adds nothing, and an id that is stored already is skipped even if its
-    values differ.  The new hits are staged first, and stored ids are looked up
-    in the blocks of ids they touch (``stored_ids``).  The rows to add are
-    staged as well: that fixes them before the store changes (re-evaluating the
-    anti-join afterwards would find them already stored) and cuts the lineage
-    of the append.
+    values differ.  The new hits are staged first, unless they are read from a
+    ``written`` table already, and stored ids are looked up in the blocks of
+    ids they touch (``stored_ids``).  Only ids are compared with the store.
+    Those found there are staged: that fixes the rows to add before the store
+    changes, and as they are mostly few, whole hits need no shuffle to leave
+    them out.
     """
-    incoming = staged(new_hits.select(*HIT_COLUMNS), "hit-staging")
+    incoming = new_hits.select(*HIT_COLUMNS)
+    if not written:
+        incoming = staged(incoming, "hit-staging")
     stored = stored_ids(spark, store_path, incoming)
-    added = staged(incoming.join(stored, "request_id", "left_anti").select(*HIT_COLUMNS), "hit-staging")
+    known = staged(incoming.select("request_id").join(stored, "request_id", "left_semi"), "known-ids")
+    if known.count() == incoming.count():
+        added = incoming.limit(0)
+    else:
+        added = incoming.join(known, "request_id", "left_anti").select(*HIT_COLUMNS)
     append_hits(added, store_path)
     return added
 
