@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from webtraffic.operators import ingest, reports
 from webtraffic.schema import HITS, LOG_LINES, REQUESTS
 from webtraffic.sources import store
-from webtraffic.sources.export import read_daily_csv, write_daily_csv
+from webtraffic.sources.export import EXPORT_SCHEMA, read_daily_csv, write_daily_csv
 from webtraffic.sources.log_lines import parse_log_lines
 from webtraffic.sources.tables import read_hits, read_requests
 
@@ -197,3 +197,11 @@ def test_broken_json_request_lines_are_quarantined_with_their_text(spark, tmp_pa
     assert sorted(r._corrupt_record for r in bad.collect()) == sorted(
         ['{"request_id": 2, "ts": "2025-03-01T00:00:00Z", "dom', "not json at all"]
     )
+
+
+def test_several_tasks_create_the_files_of_a_small_export(spark, tmp_path):
+    rows = [(f"{n}.example", dt.date(2024, 3, 1), n, n, 0) for n in range(30)]
+    write_daily_csv(spark.createDataFrame(rows, EXPORT_SCHEMA), str(tmp_path / "export"))
+    files = [f.name for f in (tmp_path / "export").rglob("*.csv")]
+    assert len(files) == 30 and len({name.split("-")[1] for name in files}) > 1
+    assert sorted(map(tuple, read_daily_csv(spark, str(tmp_path / "export")).collect())) == sorted(rows)
