@@ -2,7 +2,9 @@
 
 An installation numbers its hits 1, 2, 3, ... and delivers its table now and
 then, each time with the rows of before and new ones.  Folders named
-``site=<number>`` hold the files of one site each; the portfolio table gives the domain.
+``site=<number>`` hold the files of one site each, or every row names its site
+in ``site``; the portfolio table gives the domain.  Many small sites should be
+delivered in the second form: opening a file takes longer than reading it.
 """
 
 from __future__ import annotations
