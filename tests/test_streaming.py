@@ -57,6 +57,21 @@ def test_late_files_and_late_copies_are_recorded_once(spark, tmp_path):
     assert _rows(read_hits(spark, out)) == _rows(ingest.ingest_hits(base, domains_df(spark), SALT))
 
 
+def test_requests_of_one_file_are_dealt_out_before_the_recording_rule(spark, tmp_path, arriving, monkeypatch):
+    _, deliver = arriving
+    plans = []
+    monkeypatch.setattr(
+        streams, "merge_hits", lambda _, path, hits: plans.append(hits._jdf.queryExecution().executedPlan().toString())
+    )
+    out, bad, ckpt = (str(tmp_path / n) for n in ("hits", "bad", "ckpt"))
+    for q in streams.start_hit_stream(deliver(0), domains_df(spark), SALT, out, bad, ckpt, available_now=True):
+        q.awaitTermination()
+    [plan] = plans
+    # The one shuffle of requests lies below the bot rule and also serves to tell copies apart.
+    assert plan.count("Exchange hashpartitioning(request_id") == 1
+    assert plan.index("Generate explode") < plan.index("Exchange hashpartitioning(request_id")
+
+
 @pytest.fixture
 def recording(spark, tmp_path, arriving):
     """Records one more slice into a hit store and returns the store as a stream."""

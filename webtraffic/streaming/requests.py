@@ -78,8 +78,10 @@ def start_hit_stream(
     validate_salt(salt)
 
     def record(batch: DataFrame, batch_id: int) -> None:
+        # One task reads a large file, so its requests are dealt to all tasks before the costly recording rule.
+        dealt = batch.repartition("request_id")
         # Copies of a request give equal hits, also when they were received at different times.
-        merge_hits(batch.sparkSession, hits_path, build_hits(batch, domains, salt).distinct())
+        merge_hits(batch.sparkSession, hits_path, build_hits(dealt, domains, salt).distinct())
 
     hit_writer = requests.writeStream.foreachBatch(record).option("checkpointLocation", f"{checkpoint_path}/hits")
     bad_writer = (
