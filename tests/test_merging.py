@@ -1,5 +1,9 @@
 """How much a merge into the hit store moves, on hits made up for the tests."""
 
+import datetime as dt
+
+import pytest
+
 from tests.test_store_upkeep import hit, rows
 from webtraffic.schema import HITS
 from webtraffic.session import work_root
@@ -30,3 +34,21 @@ def test_a_written_table_is_merged_without_another_copy(spark, tmp_path):
     assert store.merge_hits(spark, path, new, written=True).count() == 2
     assert store.merge_hits(spark, path, new, written=True).count() == 0
     assert rows(read_hits(spark, path)) == rows(new)
+
+
+@pytest.mark.parametrize("most", [0, 10])
+def test_hits_are_not_shuffled_to_leave_stored_ones_out(spark, tmp_path, monkeypatch, most):
+    monkeypatch.setattr(store, "BROADCAST_MAX_IDS", most)
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # As if the ids were too many for Spark to broadcast them by itself.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        path, other = str(tmp_path / "store"), dt.date(2024, 5, 1)
+        store.append_hits(spark.createDataFrame([hit(1), hit(None)], HITS), path)
+        new = [hit(2), hit(None), hit(3, day=other), hit(None, day=other)]
+        added = store.merge_hits(spark, path, spark.createDataFrame([hit(1), *new], HITS))
+        assert rows(added) == rows(spark.createDataFrame(new, HITS))
+        plan = added._jdf.queryExecution().executedPlan().toString()
+        assert "Union" in plan if most == 0 else "SortMergeJoin" not in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)

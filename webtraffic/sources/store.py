@@ -24,6 +24,8 @@ from webtraffic.sources.tables import read_hits
 # The id index: blocks of about a million consecutive ids, dealt to so many folders.
 ID_BLOCK_BITS = 20
 ID_FOLDERS = 1024
+# Up to so many stored ids among new hits are sent to every executor, so the hits themselves need no shuffle.
+BROADCAST_MAX_IDS = 1_000_000
 # Up to so many folders, the range of ids in each is tested as well.
 ID_RANGES = 64
 
@@ -60,19 +62,27 @@ def merge_hits(spark: SparkSession, store_path: str, new_hits: DataFrame, writte
     values differ.  The new hits are staged first, unless they are read from a
     ``written`` table already, and stored ids are looked up in the blocks of
     ids they touch (``stored_ids``).  Only ids are compared with the store.
-    Those found there are staged: that fixes the rows to add before the store
-    changes, and as they are mostly few, whole hits need no shuffle to leave
-    them out.
+    Those found there are staged, which fixes the rows to add before the store
+    changes.  Few of them are broadcast, and of many only the days they lie in
+    are joined, so most whole hits need no shuffle to leave them out.
     """
     incoming = new_hits.select(*HIT_COLUMNS)
     if not written:
         incoming = staged(incoming, "hit-staging")
     stored = stored_ids(spark, store_path, incoming)
-    known = staged(incoming.select("request_id").join(stored, "request_id", "left_semi"), "known-ids")
-    if known.count() == incoming.count():
+    known = staged(incoming.select("request_id", "day").join(stored, "request_id", "left_semi"), "known-ids")
+    # At most one row per calendar day.
+    repeated = {row.day: row["count"] for row in known.groupBy("day").count().collect()}
+    ids = known.select("request_id")
+    if sum(repeated.values()) == incoming.count():
         added = incoming.limit(0)
+    elif sum(repeated.values()) <= BROADCAST_MAX_IDS:
+        added = incoming.join(F.broadcast(ids), "request_id", "left_anti").select(*HIT_COLUMNS)
     else:
-        added = incoming.join(known, "request_id", "left_anti").select(*HIT_COLUMNS)
+        # Only hits of days that hold stored ones are shuffled.
+        mixed = F.col("day").isNull() | F.col("day").isin([day for day in repeated if day is not None])
+        rest = incoming.where(mixed).join(ids, "request_id", "left_anti").select(*HIT_COLUMNS)
+        added = incoming.where(~mixed).unionByName(rest)
     append_hits(added, store_path)
     return added
 
