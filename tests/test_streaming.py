@@ -169,3 +169,15 @@ def test_compacted_changelog_reads_the_same(spark, tmp_path, recording):
     assert _rows(streams.totals_from_changelog(spark, log, snapshot=snap)) == _rows(
         streams.totals_from_changelog(spark, log)
     )
+
+
+def test_state_has_no_more_partitions_than_cores(spark, tmp_path, recording):
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    cores = spark.sparkContext.defaultParallelism
+    spark.conf.set("spark.sql.shuffle.partitions", str(cores + 3))
+    try:
+        streams.start_totals_stream(recording(0), str(tmp_path / "t"), str(tmp_path / "tc"), available_now=True).awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(cores + 3)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    assert len([p for p in (tmp_path / "tc/state/0").iterdir() if p.name.isdigit()]) == cores

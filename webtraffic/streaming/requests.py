@@ -27,6 +27,7 @@ from webtraffic.operators.reports import fill_hours
 from webtraffic.operators.ingest import build_hits
 from webtraffic.functions.hashing import validate_salt
 from webtraffic.schema import HITS, REQUESTS
+from webtraffic.session import cores
 from webtraffic.sources.store import merge_hits
 
 CLOSE_DELAY_DAYS = 7
@@ -47,6 +48,23 @@ def _trigger(writer, available_now: bool, interval: str | None):
     return writer.trigger(processingTime=interval or "1 minute")
 
 
+def _start_stateful(rows: DataFrame, writer, available_now: bool, interval: str | None) -> StreamingQuery:
+    """Start a query that keeps state, in no more partitions than there are cores.
+
+    Each micro-batch writes files for every partition of every state, however
+    little changed in it, so the many partitions of a large batch shuffle would
+    take most of the time.  A checkpoint keeps the number it was begun with.
+    """
+    spark = rows.sparkSession
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    # The query copies the settings when it starts.
+    spark.conf.set("spark.sql.shuffle.partitions", str(min(int(usual), cores(spark) or int(usual))))
+    try:
+        return _trigger(writer, available_now, interval).start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
 def start_batches(
     rows: DataFrame, write, checkpoint_path: str, available_now: bool = False, interval: str | None = None
 ) -> StreamingQuery:
@@ -146,7 +164,7 @@ def start_table_stream(
         .option("path", out_path)
         .option("checkpointLocation", checkpoint_path)
     )
-    return _trigger(writer, available_now, interval).start()
+    return _start_stateful(rows, writer, available_now, interval)
 
 
 def _start_changelog(
@@ -162,7 +180,7 @@ def _start_changelog(
     writer = updates.writeStream.outputMode("update").foreachBatch(write_batch).option(
         "checkpointLocation", checkpoint_path
     )
-    return _trigger(writer, available_now, interval).start()
+    return _start_stateful(updates, writer, available_now, interval)
 
 
 def latest_versions(
