@@ -52,3 +52,16 @@ def test_hits_are_not_shuffled_to_leave_stored_ones_out(spark, tmp_path, monkeyp
         assert "Union" in plan if most == 0 else "SortMergeJoin" not in plan
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+
+
+@pytest.mark.parametrize("most", [0, 10])
+def test_copies_are_told_apart_by_id_and_then_as_whole_rows(spark, tmp_path, monkeypatch, most):
+    monkeypatch.setattr(store, "BROADCAST_MAX_IDS", most)
+    table = str(tmp_path / "new")
+    new = [hit(1), hit(1), hit(1, agent="other"), hit(2), hit(None), hit(None), hit(None, agent="other")]
+    spark.createDataFrame(new, HITS).write.parquet(table)
+    written = spark.read.schema(HITS).parquet(table)
+    single = store.without_copies(written)
+    assert rows(single) == rows(written.distinct())
+    # Hits with an id of their own are not shuffled.
+    assert "Exchange hashpartitioning" not in single._jdf.queryExecution().executedPlan().toString()

@@ -24,8 +24,8 @@ from webtraffic.sources.tables import read_hits
 # The id index: blocks of about a million consecutive ids, dealt to so many folders.
 ID_BLOCK_BITS = 20
 ID_FOLDERS = 1024
-# Up to so many stored ids among new hits are sent to every executor, so the hits themselves need no shuffle.
-BROADCAST_MAX_IDS = 1_000_000
+# Up to so many ids (some 200 MB) are sent to every executor, so the hits themselves need no shuffle.
+BROADCAST_MAX_IDS = 4_000_000
 # Up to so many folders, the range of ids in each is tested as well.
 ID_RANGES = 64
 
@@ -87,6 +87,23 @@ def merge_hits(spark: SparkSession, store_path: str, new_hits: DataFrame, writte
     return added
 
 
+def without_copies(hits: DataFrame) -> DataFrame:
+    """Equal hits once, like ``distinct``, for ``hits`` read from a written table.
+
+    Only ids are compared.  Most hits have an id of their own and need no
+    shuffle; the few others are told apart as whole rows and written, so
+    that later steps don't repeat that.
+    """
+    unclear = hits.groupBy("request_id").count().where("count > 1 and request_id is not null").select("request_id")
+    unclear = staged(unclear, "repeated-ids")
+    if unclear.count() > BROADCAST_MAX_IDS:
+        return staged(hits.distinct(), "distinct-hits")
+    ids = F.broadcast(unclear)
+    repeated = hits.join(ids, "request_id", "left_semi").unionByName(hits.where("request_id is null")).distinct()
+    single = hits.where("request_id is not null").join(ids, "request_id", "left_anti")
+    return single.unionByName(staged(repeated, "distinct-hits")).select(*hits.columns)
+
+
 def _id_folder(request_id: str) -> Column:
     """The folder of the id index that holds an id: consecutive ids share one."""
     return F.expr(f"cast(pmod(shiftright({request_id}, {ID_BLOCK_BITS}), {ID_FOLDERS}) as int)")
