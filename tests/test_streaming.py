@@ -72,6 +72,28 @@ def test_requests_of_one_file_are_dealt_out_before_the_recording_rule(spark, tmp
     assert plan.index("Generate explode") < plan.index("Exchange hashpartitioning(request_id")
 
 
+def test_requests_of_many_files_are_recorded_without_dealing_them_out(spark, tmp_path, monkeypatch):
+    log = requests_df(spark)
+    source, out, bad, ckpt = (str(tmp_path / n) for n in ("source", "hits", "bad", "ckpt"))
+    for _ in range(2):  # Every request arrives twice, in files of its own.
+        log.repartition(3).write.mode("append").parquet(source)
+    monkeypatch.setattr(streams, "cores", lambda _: 2)
+    monkeypatch.setattr(streams, "LARGE_BATCH", 1)
+    plans, merge = [], streams.merge_hits
+
+    def merged(session, path, hits, written=False):
+        plans.append((written, hits._jdf.queryExecution().executedPlan().toString()))
+        return merge(session, path, hits, written)
+
+    monkeypatch.setattr(streams, "merge_hits", merged)
+    arriving = streams.read_request_stream(spark, source)
+    for q in streams.start_hit_stream(arriving, domains_df(spark), SALT, out, bad, ckpt, available_now=True):
+        q.awaitTermination()
+    [(written, plan)] = plans
+    assert written and "Exchange hashpartitioning" not in plan
+    assert _rows(read_hits(spark, out)) == _rows(ingest.ingest_hits(log, domains_df(spark), SALT))
+
+
 @pytest.fixture
 def recording(spark, tmp_path, arriving):
     """Records one more slice into a hit store and returns the store as a stream."""

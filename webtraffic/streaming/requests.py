@@ -27,11 +27,13 @@ from webtraffic.operators.reports import fill_hours
 from webtraffic.operators.ingest import build_hits
 from webtraffic.functions.hashing import validate_salt
 from webtraffic.schema import HITS, REQUESTS
-from webtraffic.session import cores
-from webtraffic.sources.store import merge_hits
+from webtraffic.session import cores, staged
+from webtraffic.sources.store import merge_hits, without_copies
 
 CLOSE_DELAY_DAYS = 7
 CLOSE_DELAY = f"{CLOSE_DELAY_DAYS} days"
+# For fewer requests, shuffling them costs less than the small tables that comparing ids alone takes.
+LARGE_BATCH = 100_000
 
 
 def read_request_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -78,6 +80,15 @@ def read_hit_stream(spark: SparkSession, store_path: str) -> DataFrame:
     return spark.readStream.schema(HITS).parquet(store_path)
 
 
+def _evenly_filed(batch: DataFrame) -> bool:
+    """Whether a large micro-batch comes in files that keep every core about equally busy."""
+    usable = cores(batch.sparkSession)
+    if usable is None:
+        return False
+    files = batch.groupBy(F.input_file_name()).count().agg(F.sum("count").alias("all"), F.max("count").alias("most")).first()
+    return (files["all"] or 0) >= LARGE_BATCH and files["most"] * usable <= 2 * files["all"]
+
+
 def start_hit_stream(
     requests: DataFrame,
     domains: DataFrame,
@@ -96,10 +107,15 @@ def start_hit_stream(
     validate_salt(salt)
 
     def record(batch: DataFrame, batch_id: int) -> None:
-        # One task reads a large file, so its requests are dealt to all tasks before the costly recording rule.
-        dealt = batch.repartition("request_id")
+        spark = batch.sparkSession
         # Copies of a request give equal hits, also when they were received at different times.
-        merge_hits(batch.sparkSession, hits_path, build_hits(dealt, domains, salt).distinct())
+        if _evenly_filed(batch):
+            hits = without_copies(staged(build_hits(batch, domains, salt), "new-hits"))
+            merge_hits(spark, hits_path, hits, written=True)
+        else:
+            # One task reads a large file, so its requests are dealt to all tasks before the costly recording rule.
+            dealt = batch.repartition("request_id")
+            merge_hits(spark, hits_path, build_hits(dealt, domains, salt).distinct())
 
     hit_writer = requests.writeStream.foreachBatch(record).option("checkpointLocation", f"{checkpoint_path}/hits")
     bad_writer = (
